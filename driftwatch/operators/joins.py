@@ -1,0 +1,25 @@
+"""Joins against dimension-like tables, broadcast only behind a size check.
+
+The inventory and the policy catalog are small next to snapshot facts, but "small"
+must be proven: the dimension is counted first (Parquet answers from footers) and
+broadcast only under ``max_rows``. Above it the join is a shuffle join, where adaptive
+execution splits the partition of a hot device.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged."""
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str] | Column, how: str = "inner",
+                   max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    return fact.join(bounded_broadcast(dim, max_rows), on, how)

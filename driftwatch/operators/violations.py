@@ -67,3 +67,32 @@ def violation_open_span(staging: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("occurrences"),
                  hours_between(F.max("collected_at"), F.min("collected_at")).alias("avg_hours_open"))
             .orderBy(F.desc_nulls_last("avg_hours_open"), "rule_id", "hostname"))
+
+
+def rule_pass_rate_daily(staging: DataFrame, dispatch: dict[str, list], fallback_vendor: str) -> DataFrame:
+    """Per UTC day, vendor and applicable rule: snapshots checked, violated, failure rate.
+
+    Rules that never fired still get a row. Applicability follows ``dispatch``: a vendor
+    listed there uses its own rules, every other vendor the fallback vendor's.
+    """
+    from driftwatch.functions.timecols import utc_date
+
+    spark = staging.sparkSession
+    listed = [v for v in dispatch if v != fallback_vendor]
+    applicable = spark.createDataFrame(
+        [(v, r.rule_id) for v, rules in dispatch.items() for r in rules],
+        "rule_class string, rule_id string")
+    rule_class = F.lit(fallback_vendor)
+    for v in listed:
+        rule_class = F.when(F.col("vendor") == F.lit(v), F.lit(v)).otherwise(rule_class)
+    dated = staging.select(utc_date("collected_at").alias("report_date"), "vendor", "violations")
+    checked = (dated.groupBy("report_date", "vendor").agg(F.count(F.lit(1)).alias("checked"))
+               .withColumn("rule_class", rule_class))
+    violated = (dated.select("report_date", "vendor", F.explode("violations.rule_id").alias("rule_id"))
+                .groupBy("report_date", "vendor", "rule_id").agg(F.count(F.lit(1)).alias("violated")))
+    # The applicable-rule table has one row per rule in the catalog.
+    grid = checked.join(F.broadcast(applicable), "rule_class")
+    return (grid.join(violated, ["report_date", "vendor", "rule_id"], "left")
+            .select("report_date", "vendor", "rule_id", F.col("checked").cast("long"),
+                    F.coalesce("violated", F.lit(0)).cast("long").alias("violated"))
+            .withColumn("fail_rate", F.col("violated") / F.col("checked")))

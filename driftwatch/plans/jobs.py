@@ -24,6 +24,8 @@ from driftwatch.operators import anomaly as AN
 from driftwatch.operators import quality as Q
 from driftwatch.operators import rollups as RU
 from driftwatch.operators import staging as ST
+from driftwatch.sources import landing as LD
+from driftwatch.sources import tables as TB
 from driftwatch.sources.store import Store
 
 STAGING = "stg_compliance"
@@ -32,6 +34,17 @@ FLEET_DAILY = "analytics_fleet_daily"
 DEVICE_DAILY = "analytics_device_daily"
 ALERTS = "anomaly_alerts"
 OUTBOX = "notification_outbox"
+RAW = "raw_snapshots"
+LANDING_REJECTS = "landing_rejects"
+AUDIT = "audit_logs"
+DEVICES = "devices"
+
+RAW_STORED = T.StructType(TB.RAW_SNAPSHOTS.fields + [T.StructField("collected_date", T.DateType())])
+LANDING_REJECTS_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
 
 ALERTS_STORED = T.StructType(AN.ALERTS.fields + [T.StructField("alert_id", T.LongType())])
 OUTBOX_SCHEMA = T.StructType([
@@ -70,6 +83,28 @@ def transform_job(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: Stor
     return TransformResult(staged=fresh.count(), rejected=rej.count())
 
 
+def ingest_job(landed: DataFrame, devices: DataFrame, store: Store) -> int:
+    """Append raw snapshots for landed files that match a supported device.
+
+    Ids are a hash of the file path, so files already ingested are skipped on rerun; the
+    rows are partitioned by collection date. Rejected files are listed with a reason.
+    """
+    matched = LD.match_devices(landed, devices)
+    existing = store.read(RAW, RAW_STORED).select("id")
+    new = (LD.ingested_rows(matched).join(existing, "id", "left_anti")
+           .withColumn("collected_date", utc_date("collected_at")))
+    new = new.checkpoint(eager=True)
+    store.append(new, RAW, ["collected_date"])
+    old = store.read(LANDING_REJECTS, LANDING_REJECTS_SCHEMA).select("file_path")
+    rej = LD.rejected_files(matched).join(old, "file_path", "left_anti").checkpoint(eager=True)
+    store.append(rej, LANDING_REJECTS)
+    return new.count()
+
+
+def raw_table(store: Store) -> DataFrame:
+    return store.read(RAW, RAW_STORED).select(*[f.name for f in TB.RAW_SNAPSHOTS.fields])
+
+
 def staged_table(store: Store) -> DataFrame:
     return store.read(STAGING, ST.STAGING_STORED).select(*ST.STAGING_COLUMNS)
 

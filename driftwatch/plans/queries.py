@@ -17,6 +17,10 @@ from driftwatch.functions import rules as R
 from driftwatch.functions.rounding import round_half_up
 from driftwatch.functions.timecols import as_of_date, utc_date, utc_ts
 from driftwatch.operators import alerts as AL
+from driftwatch.operators import changes as CH
+from driftwatch.operators import commands as CM
+from driftwatch.operators import episodes as EP
+from driftwatch.operators import remediation as RM
 from driftwatch.operators import anomaly as AN
 from driftwatch.operators import quality as Q
 from driftwatch.operators import rollups as RU
@@ -26,6 +30,8 @@ from driftwatch.operators import views as V
 from driftwatch.operators import violations as VI
 from driftwatch.plans import jobs as J
 from driftwatch.session import fresh_work_dir
+from driftwatch.sources import csv_io as CSV
+from driftwatch.sources import landing as LD
 from driftwatch.sources import tables as TB
 from driftwatch.sources.store import Store
 
@@ -366,3 +372,120 @@ def fleet_posture_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     latest = V.latest_per_key(staging(spark, folder), "device_id", ["collected_at", "raw_snapshot_id"],
                               ["vendor", "score"])
     return V.fleet_posture(latest)
+
+
+# ------------------------------------------------------------- ingest and inventory
+
+def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed files into a new raw store; return the rows it appended."""
+    store = Store(spark, fresh_work_dir(spark, "ingest"))
+    J.ingest_job(TB.landed_configs(spark, folder), TB.devices(spark, folder), store)
+    return J.raw_table(store)
+
+
+def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    devices = TB.devices(spark, folder)
+    ingested = LD.ingested_rows(LD.match_devices(TB.landed_configs(spark, folder), devices))
+    return LD.ingest_summary(ingested, devices)
+
+
+def device_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return TB.devices(spark, folder).select("id", "hostname", "ip", "vendor", "platform")
+
+
+def device_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices named by id or by exact hostname anywhere in the change requests."""
+    devices = TB.devices(spark, folder).select("id", "hostname", "ip", "vendor", "platform", "port")
+    req = TB.device_requests(spark, folder)
+    ids = req.select(F.col("device_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
+    hosts = req.select("hostname").filter(F.col("hostname").isNotNull()).distinct()
+    by_id = devices.join(ids, "id", "left_semi")
+    by_host = devices.join(hosts, "hostname", "left_semi")
+    return by_id.unionByName(by_host).dropDuplicates(["id"])
+
+
+def inventory_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    path = fresh_work_dir(spark, "inventory-csv")
+    CSV.write_inventory_csv(TB.devices(spark, folder), path)
+    return CSV.read_inventory_csv(spark, path)
+
+
+def compliance_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    path = fresh_work_dir(spark, "compliance-csv")
+    CSV.write_compliance_csv(V.compliance_results(staging(spark, folder)), path)
+    return CSV.read_compliance_csv(spark, path)
+
+
+# ------------------------------------------------------------ command output
+
+def command_output_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return CM.extract_fields(TB.command_outputs(spark, folder))
+
+
+def reachability_check(spark: SparkSession, folder: str) -> DataFrame:
+    return CM.reachability(TB.command_outputs(spark, folder))
+
+
+# ----------------------------------------------------------------- remediation
+
+def remediation_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return RM.remediation_plan(staging(spark, folder), TB.devices(spark, folder),
+                               TB.policy_rules(spark, folder), TB.fix_templates(spark, folder))
+
+
+def remediation_plan_render(spark: SparkSession, folder: str) -> DataFrame:
+    return RM.render_plan(staging(spark, folder), TB.devices(spark, folder),
+                          TB.policy_rules(spark, folder), TB.fix_templates(spark, folder))
+
+
+def policy_catalog_check(spark: SparkSession, folder: str) -> DataFrame:
+    return RM.catalog_check(TB.policy_rules(spark, folder), TB.fix_templates(spark, folder))
+
+
+def open_violation_backlog(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return EP.open_violation_backlog(staging(spark, folder), TB.policy_rules(spark, folder), utc_ts(as_of))
+
+
+# ------------------------------------------------------------ sequences and changes
+
+def violation_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return EP.violation_timeline(staging(spark, folder))
+
+
+def mttr_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return EP.mttr_episodes(staging(spark, folder))
+
+
+def new_violation_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return EP.new_violation_alerts(staging(spark, folder))
+
+
+def config_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return CH.config_diff(TB.raw_snapshots(spark, folder)).select(
+        "device_id", "raw_snapshot_id", "previous_snapshot_id", "added", "removed", "changed")
+
+
+def config_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return CH.config_change_log(TB.raw_snapshots(spark, folder))
+
+
+def collection_gaps(spark: SparkSession, folder: str, threshold_hours: float = 24.0) -> DataFrame:
+    return CH.collection_gaps(TB.raw_snapshots(spark, folder), threshold_hours)
+
+
+def hostname_history(spark: SparkSession, folder: str) -> DataFrame:
+    return CH.hostname_history(TB.raw_snapshots(spark, folder), TB.devices(spark, folder))
+
+
+def stale_devices(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                  max_age_hours: float = 24.0) -> DataFrame:
+    return CH.stale_devices(TB.devices(spark, folder), TB.raw_snapshots(spark, folder), utc_ts(as_of), max_age_hours)
+
+
+def snapshot_device_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return CH.snapshot_device_mismatch(TB.raw_snapshots(spark, folder), TB.devices(spark, folder))
+
+
+def rule_pass_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return VI.rule_pass_rate_daily(staging(spark, folder), ST.builtin_dispatch(catalog(spark, folder)),
+                                   R.FALLBACK_VENDOR)
