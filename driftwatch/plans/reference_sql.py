@@ -298,3 +298,182 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM raw_snapshots) AS raw_rows,
        (SELECT CAST(count(*) AS BIGINT) FROM device_daily_all) AS device_daily_rows,
        (SELECT round(avg(score), 1) FROM staging) AS avg_score
 """
+
+# Sequences over each device's staged snapshots, ordered by collection time, then id.
+_DEVICE_SEQ = """
+, seq AS (
+  SELECT s.*, list_transform(violations, lambda v: v.rule_id) AS rule_ids,
+         lag(raw_snapshot_id) OVER w AS prev_id, lag(list_transform(violations, lambda v: v.rule_id)) OVER w AS prev_ids,
+         lead(list_transform(violations, lambda v: v.rule_id)) OVER w AS next_ids,
+         lead(collected_at) OVER w AS next_at,
+         row_number() OVER w AS rn
+  FROM staging s WHERE device_id IS NOT NULL
+  WINDOW w AS (PARTITION BY device_id ORDER BY collected_at, raw_snapshot_id)
+)
+"""
+
+VIOLATION_TIMELINE_SQL = STAGED_SQL + """
+SELECT device_id, rule_id, raw_snapshot_id, collected_at,
+       lag(collected_at) OVER w AS prev_violation, lead(collected_at) OVER w AS next_violation
+FROM exploded WHERE device_id IS NOT NULL
+WINDOW w AS (PARTITION BY device_id, rule_id ORDER BY collected_at, raw_snapshot_id)
+"""
+
+NEW_VIOLATION_ALERTS_SQL = STAGED_SQL + _DEVICE_SEQ + """
+SELECT s.device_id, s.raw_snapshot_id, v.rule_id, v.severity, s.collected_at, s.prev_id AS previous_snapshot_id
+FROM seq s, LATERAL (SELECT unnest(s.violations) AS v) u(v)
+WHERE s.prev_id IS NOT NULL AND NOT list_contains(s.prev_ids, v.rule_id)
+"""
+
+# Gaps and islands: an episode is a constant (snapshot number - sighting number) per device and rule.
+_EPISODES = _DEVICE_SEQ + """
+, sight AS (
+  SELECT s.device_id, s.rn, s.collected_at, s.next_at, v.rule_id, v.severity,
+         s.rn - row_number() OVER (PARTITION BY s.device_id, v.rule_id ORDER BY s.rn) AS island
+  FROM seq s, LATERAL (SELECT unnest(s.violations) AS v) u(v)
+), episodes AS (
+  SELECT device_id, rule_id, any_value(severity) AS severity, min(collected_at) AS opened_at,
+         max(collected_at) AS last_seen,
+         CASE WHEN bool_or(next_at IS NULL) THEN NULL ELSE max(next_at) END AS resolved_at
+  FROM sight GROUP BY device_id, rule_id, island
+)
+"""
+
+MTTR_EPISODES_SQL = STAGED_SQL + _EPISODES + """
+SELECT rule_id, CAST(count(*) AS BIGINT) AS episodes,
+       CAST(count(resolved_at) AS BIGINT) AS resolved,
+       CAST(count(*) - count(resolved_at) AS BIGINT) AS open_episodes,
+       avg((epoch_us(resolved_at) - epoch_us(opened_at)) / 3600000000.0) AS mean_hours
+FROM episodes GROUP BY rule_id
+"""
+
+CONFIG_DIFF_SQL = """
+WITH snaps AS (
+  SELECT id, any_value(device_id) AS device_id, any_value(collected_at) AS collected_at,
+         list_distinct(list_filter(list_transform(string_split(any_value(raw_config), chr(10)),
+                                                  lambda l: regexp_replace(l, chr(13) || '$', '')),
+                                   lambda l: l <> '')) AS lines
+  FROM raw_snapshots WHERE device_id IS NOT NULL AND raw_config IS NOT NULL GROUP BY id
+), seq AS (
+  SELECT *, lag(id) OVER w AS prev_id, lag(lines) OVER w AS prev_lines
+  FROM snaps WINDOW w AS (PARTITION BY device_id ORDER BY collected_at, id)
+)
+SELECT device_id, id AS raw_snapshot_id, prev_id AS previous_snapshot_id,
+       list_sort(list_filter(lines, lambda l: NOT list_contains(prev_lines, l))) AS added,
+       list_sort(list_filter(prev_lines, lambda l: NOT list_contains(lines, l))) AS removed,
+       len(list_filter(lines, lambda l: NOT list_contains(prev_lines, l))) > 0
+         OR len(list_filter(prev_lines, lambda l: NOT list_contains(lines, l))) > 0 AS changed
+FROM seq WHERE prev_id IS NOT NULL
+"""
+
+COLLECTION_GAPS_SQL = """
+WITH c AS (SELECT DISTINCT device_id, collected_at FROM raw_snapshots WHERE device_id IS NOT NULL),
+n AS (SELECT device_id, collected_at, lead(collected_at) OVER (PARTITION BY device_id ORDER BY collected_at) AS nxt FROM c)
+SELECT device_id, collected_at AS gap_start, nxt AS gap_end,
+       (epoch_us(nxt) - epoch_us(collected_at)) / 3600000000.0 AS gap_hours
+FROM n WHERE nxt IS NOT NULL AND (epoch_us(nxt) - epoch_us(collected_at)) > 24 * 3600000000
+"""
+
+HOSTNAME_HISTORY_SQL = """
+WITH r AS (SELECT id, any_value(device_id) AS device_id, any_value(hostname) AS hostname,
+                  any_value(collected_at) AS collected_at
+           FROM raw_snapshots WHERE device_id IS NOT NULL GROUP BY id)
+SELECT r.device_id, r.hostname, min(r.collected_at) AS first_seen, max(r.collected_at) AS last_seen,
+       CAST(count(*) AS BIGINT) AS snapshots, coalesce(any_value(d.hostname) = r.hostname, false) AS is_current
+FROM r LEFT JOIN devices d ON d.id = r.device_id
+GROUP BY r.device_id, r.hostname
+"""
+
+STALE_DEVICES_SQL = """
+WITH last AS (SELECT device_id, max(collected_at) AS last_collected FROM raw_snapshots
+              WHERE device_id IS NOT NULL AND collected_at <= TIMESTAMPTZ '2025-03-03 00:00:00+00' GROUP BY device_id)
+SELECT d.id, d.hostname, d.vendor, l.last_collected,
+       (epoch_us(TIMESTAMPTZ '2025-03-03 00:00:00+00') - epoch_us(l.last_collected)) / 3600000000.0 AS hours_since
+FROM devices d LEFT JOIN last l ON l.device_id = d.id
+WHERE l.last_collected IS NULL OR l.last_collected < TIMESTAMPTZ '2025-03-02 00:00:00+00'
+"""
+
+SNAPSHOT_DEVICE_MISMATCH_SQL = """
+WITH r AS (SELECT id, any_value(device_id) AS device_id, any_value(hostname) AS hostname, any_value(vendor) AS vendor
+           FROM raw_snapshots GROUP BY id),
+j AS (SELECT r.*, d.id AS dev_id, d.hostname AS dev_host, d.vendor AS dev_vendor FROM r LEFT JOIN devices d ON d.id = r.device_id)
+SELECT id, device_id, 'no_device_id' AS issue FROM j WHERE device_id IS NULL
+UNION ALL SELECT id, device_id, 'unknown_device' FROM j WHERE device_id IS NOT NULL AND dev_id IS NULL
+UNION ALL SELECT id, device_id, 'hostname_differs' FROM j WHERE dev_id IS NOT NULL AND hostname IS DISTINCT FROM dev_host
+UNION ALL SELECT id, device_id, 'vendor_differs' FROM j WHERE dev_id IS NOT NULL AND vendor IS DISTINCT FROM dev_vendor
+"""
+
+REACHABILITY_CHECK_SQL = """
+WITH p AS (SELECT id, any_value(device_id) AS device_id,
+                  coalesce(contains(any_value(output), '!!!') OR contains(any_value(output), 'Success rate is 100'), false) AS ok
+           FROM command_outputs WHERE starts_with(command, 'ping ') GROUP BY id)
+SELECT device_id, CAST(count(*) AS BIGINT) AS pings, CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS reachable_pings,
+       bool_and(ok) AS reachable
+FROM p GROUP BY device_id
+"""
+
+DEVICE_LOOKUP_SQL = """
+SELECT id, hostname, ip, vendor, platform, port FROM devices
+WHERE id IN (SELECT device_id FROM device_requests WHERE device_id IS NOT NULL)
+   OR hostname IN (SELECT hostname FROM device_requests WHERE hostname IS NOT NULL)
+"""
+
+RULE_PASS_RATE_DAILY_SQL = STAGED_SQL + """
+, checked AS (
+  SELECT CAST(timezone('UTC', collected_at) AS DATE) AS report_date, vendor, count(*) AS checked
+  FROM staging GROUP BY 1, 2
+), grid AS (
+  SELECT c.*, b.rule_id FROM checked c JOIN builtin b
+    ON b.scope = CASE WHEN c.vendor = 'cisco' THEN 'cisco' ELSE '*' END
+), hits AS (
+  SELECT CAST(timezone('UTC', collected_at) AS DATE) AS report_date, vendor, rule_id, count(*) AS violated
+  FROM exploded GROUP BY 1, 2, 3
+)
+SELECT g.report_date, g.vendor, g.rule_id, CAST(g.checked AS BIGINT) AS checked,
+       CAST(coalesce(h.violated, 0) AS BIGINT) AS violated, coalesce(h.violated, 0) / g.checked AS fail_rate
+FROM grid g LEFT JOIN hits h USING (report_date, vendor, rule_id)
+"""
+
+OPEN_VIOLATION_BACKLOG_SQL = STAGED_SQL.replace(
+    "FROM raw_snapshots WHERE raw_config IS NOT NULL GROUP BY id",
+    "FROM raw_snapshots WHERE raw_config IS NOT NULL "
+    "AND collected_at < TIMESTAMPTZ '2025-03-03 00:00:00+00' GROUP BY id") + _EPISODES + """
+SELECT e.device_id, e.rule_id, e.severity, e.opened_at, e.last_seen,
+       (epoch_us(TIMESTAMPTZ '2025-03-03 00:00:00+00') - epoch_us(e.opened_at)) / 3600000000.0 AS hours_open,
+       p.remediation_template
+FROM episodes e LEFT JOIN policy_rules p USING (rule_id)
+WHERE e.resolved_at IS NULL
+"""
+
+REMEDIATION_PLAN_SQL = STAGED_SQL + """
+, latest AS (
+  SELECT * FROM staging WHERE device_id IS NOT NULL AND device_id IN (SELECT id FROM devices)
+  QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY collected_at DESC, raw_snapshot_id DESC) = 1
+), v AS (SELECT l.device_id, l.raw_snapshot_id, u.v.rule_id AS rule_id
+         FROM latest l, LATERAL (SELECT unnest(l.violations) AS v) u)
+SELECT v.device_id, v.raw_snapshot_id, v.rule_id, t.template_name,
+       CASE WHEN t.template_name IS NULL THEN 'manual' ELSE 'template' END AS action,
+       coalesce(t.needs_review, false) AS needs_review
+FROM v LEFT JOIN policy_rules p USING (rule_id)
+LEFT JOIN fix_templates t ON t.template_name = p.remediation_template
+"""
+
+INGEST_SUMMARY_SQL = """
+WITH f AS (
+  SELECT DISTINCT file_path FROM landed_configs
+), parsed AS (
+  SELECT regexp_extract(file_path, '(?:^|/)run-([0-9]+)/([^/]+)__([0-9]{8}T[0-9]{6}(?:\\.[0-9]{1,6})?)Z\\.cfg$', 1) AS run,
+         regexp_extract(file_path, '(?:^|/)run-([0-9]+)/([^/]+)__([0-9]{8}T[0-9]{6}(?:\\.[0-9]{1,6})?)Z\\.cfg$', 2) AS host
+  FROM f
+), ok AS (
+  SELECT p.run, d.id FROM parsed p JOIN devices d ON d.hostname = p.host
+  WHERE p.run <> '' AND d.vendor IN ('cisco', 'juniper')
+), tot AS (
+  SELECT count(*) FILTER (WHERE vendor IN ('cisco', 'juniper')) AS supported,
+         count(*) FILTER (WHERE vendor IS NULL OR vendor NOT IN ('cisco', 'juniper')) AS other FROM devices
+)
+SELECT run AS pipeline_run, CAST(count(DISTINCT id) AS BIGINT) AS succeeded,
+       CAST(any_value(tot.supported) - count(DISTINCT id) AS BIGINT) AS failed,
+       CAST(any_value(tot.other) AS BIGINT) AS skipped
+FROM ok, tot GROUP BY run
+"""

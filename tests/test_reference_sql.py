@@ -51,3 +51,28 @@ def test_query_matches_reference_sql(spark, request, which, name, fn, sql, drop)
 def test_staging_transform_job_matches_reference(spark, sf_small):
     df = q.staging_transform(spark, sf_small).drop("processed_at")
     assert_same(df, duck(sf_small), S.STAGING_TRANSFORM_SQL)
+
+
+MORE = [
+    ("violation_timeline", q.violation_timeline, S.VIOLATION_TIMELINE_SQL),
+    ("new_violation_alerts", q.new_violation_alerts, S.NEW_VIOLATION_ALERTS_SQL),
+    ("mttr_episodes", q.mttr_episodes, S.MTTR_EPISODES_SQL),
+    ("config_diff", q.config_diff, S.CONFIG_DIFF_SQL),
+    ("collection_gaps", q.collection_gaps, S.COLLECTION_GAPS_SQL),
+    ("hostname_history", q.hostname_history, S.HOSTNAME_HISTORY_SQL),
+    ("stale_devices", q.stale_devices, S.STALE_DEVICES_SQL),
+    ("snapshot_device_mismatch", q.snapshot_device_mismatch, S.SNAPSHOT_DEVICE_MISMATCH_SQL),
+    ("reachability_check", q.reachability_check, S.REACHABILITY_CHECK_SQL),
+    ("device_lookup", q.device_lookup, S.DEVICE_LOOKUP_SQL),
+    ("rule_pass_rate_daily", q.rule_pass_rate_daily, S.RULE_PASS_RATE_DAILY_SQL),
+    ("open_violation_backlog", q.open_violation_backlog, S.OPEN_VIOLATION_BACKLOG_SQL),
+    ("remediation_plan", q.remediation_plan, S.REMEDIATION_PLAN_SQL),
+    ("ingest_summary", q.ingest_summary, S.INGEST_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_sequence_queries_match_reference_sql(spark, request, which, name, fn, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(fn(spark, folder), duck(folder), sql)
