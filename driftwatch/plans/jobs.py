@@ -39,6 +39,14 @@ LANDING_REJECTS = "landing_rejects"
 AUDIT = "audit_logs"
 DEVICES = "devices"
 
+AUDIT_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("device_id", T.LongType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("actor", T.StringType()),
+    T.StructField("detail", T.StringType()),
+    T.StructField("created_at", T.TimestampType()),
+])
 RAW_STORED = T.StructType(TB.RAW_SNAPSHOTS.fields + [T.StructField("collected_date", T.DateType())])
 LANDING_REJECTS_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -101,6 +109,32 @@ def ingest_job(landed: DataFrame, devices: DataFrame, store: Store) -> int:
     return new.count()
 
 
+def inventory_apply_job(devices: DataFrame, requests: DataFrame, referenced: DataFrame,
+                        store: Store, version: str) -> DataFrame:
+    """Apply change requests; write the inventory as a new version, the audit rows and the
+    rejected requests. Returns the decided requests."""
+    from driftwatch.operators import inventory as INV
+
+    decided = INV.apply_requests(devices, requests, referenced)
+    inventory = INV.final_inventory(devices, decided).withColumn("version", F.lit(version))
+    store.append(inventory, DEVICES, ["version"])
+    existing = store.read(AUDIT, AUDIT_SCHEMA).select("request_id")
+    store.append(INV.audit_rows(decided).join(existing, "request_id", "left_anti"), AUDIT)
+    store.overwrite(decided.filter(~F.col("outcome").isin(*INV.ACCEPTED))
+                    .select("request_id", "action", "device_id", "hostname", "outcome", "requested_at"),
+                    f"request_rejects/version={version}")
+    return decided
+
+
+def inventory_version(store: Store, version: str) -> DataFrame:
+    return (store.spark.read.parquet(store.path(DEVICES)).filter(F.col("version") == version)
+            .select("id", "hostname", "ip", "vendor", "platform", "port"))
+
+
+def audit_table(store: Store) -> DataFrame:
+    return store.read(AUDIT, AUDIT_SCHEMA)
+
+
 def raw_table(store: Store) -> DataFrame:
     return store.read(RAW, RAW_STORED).select(*[f.name for f in TB.RAW_SNAPSHOTS.fields])
 

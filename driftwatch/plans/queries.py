@@ -20,6 +20,7 @@ from driftwatch.operators import alerts as AL
 from driftwatch.operators import changes as CH
 from driftwatch.operators import commands as CM
 from driftwatch.operators import episodes as EP
+from driftwatch.operators import inventory as INV
 from driftwatch.operators import remediation as RM
 from driftwatch.operators import anomaly as AN
 from driftwatch.operators import quality as Q
@@ -489,3 +490,51 @@ def snapshot_device_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def rule_pass_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
     return VI.rule_pass_rate_daily(staging(spark, folder), ST.builtin_dispatch(catalog(spark, folder)),
                                    R.FALLBACK_VENDOR)
+
+
+# ------------------------------------------------------------- inventory changes
+
+def _requests(spark: SparkSession, folder: str, action: str | None = None) -> DataFrame:
+    req = TB.device_requests(spark, folder)
+    return req if action is None else req.filter(F.col("action") == F.lit(action))
+
+
+def _referenced(spark: SparkSession, folder: str) -> DataFrame:
+    return INV.referenced_devices(TB.raw_snapshots(spark, folder), TB.command_outputs(spark, folder))
+
+
+def device_insert(spark: SparkSession, folder: str) -> DataFrame:
+    devices = TB.devices(spark, folder)
+    decided = INV.apply_requests(devices, _requests(spark, folder, "create"), _referenced(spark, folder))
+    ok = F.col("outcome") == "inserted"
+    return decided.select("request_id", "hostname", "outcome",
+                          F.when(ok, F.coalesce("port", F.lit(INV.DEFAULT_PORT))).cast("int").alias("port"))
+
+
+def device_update(spark: SparkSession, folder: str) -> DataFrame:
+    devices = TB.devices(spark, folder)
+    decided = INV.apply_requests(devices, _requests(spark, folder, "update"), _referenced(spark, folder))
+    after = (F.when((F.col("outcome") == "updated") & F.col("_renames"), F.col("hostname"))
+             .otherwise(F.col("_host_before")))
+    return decided.select("request_id", "device_id", "outcome", after.alias("hostname_after"))
+
+
+def device_delete(spark: SparkSession, folder: str) -> DataFrame:
+    devices = TB.devices(spark, folder)
+    decided = INV.apply_requests(devices, _requests(spark, folder, "delete"), _referenced(spark, folder))
+    return decided.select("request_id", "device_id", "outcome")
+
+
+def device_inventory_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every request in order into a new store; return the new inventory version."""
+    store = Store(spark, fresh_work_dir(spark, "inventory"))
+    J.inventory_apply_job(TB.devices(spark, folder), _requests(spark, folder), _referenced(spark, folder),
+                          store, version="1")
+    return J.inventory_version(store, "1")
+
+
+def audit_log_append(spark: SparkSession, folder: str) -> DataFrame:
+    store = Store(spark, fresh_work_dir(spark, "audit"))
+    J.inventory_apply_job(TB.devices(spark, folder), _requests(spark, folder), _referenced(spark, folder),
+                          store, version="1")
+    return J.audit_table(store)
