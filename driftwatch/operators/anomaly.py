@@ -129,25 +129,38 @@ def violation_spike_alerts(history: DataFrame, threshold: float = 2.0, min_days:
                     round_half_even_exact(F.col("_base_v"), 1).alias("avg_7day"))
 
 
-def replay_alerts(device_daily: DataFrame, first: dt.date, last: dt.date, days: int = 7,
+def alerts_by_run(device_daily: DataFrame, runs: list[dt.date], days: int = 7,
                   threshold: float = 2.0, min_days: int = 3) -> DataFrame:
-    """Alerts of every daily run with ``as_of`` = first..last at 00:00 UTC, each identity once.
+    """Alerts of the daily runs at ``runs`` (each 00:00 UTC), with a ``run_date`` column.
 
     A run at ``D 00:00`` sees daily rows dated ``D - days .. D - 1``, so each daily row is
-    copied into the (at most ``days``) runs whose window holds it and all runs are scored in
-    one aggregation. When several runs raise the same (device, type, report date), the
-    earliest run's row is kept, ``detected_at`` included.
+    copied into the (at most ``days``) listed runs whose window holds it, and all runs are
+    scored in one aggregation grouped by (device, run).
     """
-    runs = F.sequence(F.greatest(F.date_add("report_date", 1), F.lit(first)),
-                      F.least(F.date_add("report_date", days), F.lit(last)))
+    if not runs:
+        return device_daily.sparkSession.createDataFrame(
+            [], T.StructType(ALERTS.fields + [T.StructField("run_date", T.DateType())]))
+    first, last = min(runs), max(runs)
+    window = F.sequence(F.date_add("report_date", 1), F.date_add("report_date", days))
     copies = (device_daily
               .filter((F.col("report_date") >= F.lit(first - dt.timedelta(days=days)))
                       & (F.col("report_date") < F.lit(last)))
-              .withColumn("run_date", F.explode(runs)))
+              .withColumn("run_date", F.explode(window))
+              .filter(F.col("run_date").isin(sorted(set(runs)))))
     z = _zscores(copies, ["device_id", "run_date"], min_days)
     detected = F.timestamp_seconds(F.unix_date("run_date").cast("long") * F.lit(86400))
-    alerts = _alerts_from_z(z, threshold, detected)
-    return first_alert_per_identity(alerts)
+    return _alerts_from_z(z, threshold, detected).withColumn("run_date", F.to_date("detected_at"))
+
+
+def replay_alerts(device_daily: DataFrame, first: dt.date, last: dt.date, days: int = 7,
+                  threshold: float = 2.0, min_days: int = 3) -> DataFrame:
+    """Alerts of every daily run with ``as_of`` = first..last at 00:00 UTC, each identity once.
+
+    When several runs raise the same (device, type, report date), the earliest run's row is
+    kept, ``detected_at`` included.
+    """
+    runs = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    return first_alert_per_identity(alerts_by_run(device_daily, runs, days, threshold, min_days).drop("run_date"))
 
 
 def first_alert_per_identity(alerts: DataFrame) -> DataFrame:
