@@ -216,13 +216,19 @@ def notification_run(store: Store, k: int = 20, now: dt.datetime | None = None)
               .select(F.xxhash64("alert_ids").alias("message_id"), "alert_count", "payload",
                       "alert_ids", created.alias("created_at")))
     store.append(outbox, OUTBOX)
-    touched = sent.select("report_date").distinct()
-    part = alerts.join(F.broadcast(touched), "report_date", "left_semi")
-    updated = AL.acknowledge(part, sent).select(*[f.name for f in ALERTS_STORED.fields])
-    store.overwrite_partitions(updated, ALERTS, ["report_date"])
+    acknowledge_alerts(store, sent)
     return sent.select("rank", "device_id", "alert_type", "report_date", "hostname", "vendor")
 
 
+def acknowledge_alerts(store: Store, identities: DataFrame) -> None:
+    """Mark the listed alert identities acknowledged, rewriting only their report dates."""
+    alerts = store.read(ALERTS, ALERTS_STORED)
+    touched = identities.select("report_date").distinct()
+    part = alerts.join(touched, "report_date", "left_semi")
+    updated = AL.acknowledge(part, identities).select(*[f.name for f in ALERTS_STORED.fields])
+    store.overwrite_partitions(updated, ALERTS, ["report_date"])
+
+
 def quality_gate(raw: DataFrame, staging: DataFrame, fail: bool = True) -> DataFrame:
     """The four checks as rows; with ``fail`` the job raises after reporting all of them."""
     report = Q.gate_report(raw, staging)

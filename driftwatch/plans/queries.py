@@ -22,6 +22,8 @@ from driftwatch.operators import commands as CM
 from driftwatch.operators import episodes as EP
 from driftwatch.operators import inventory as INV
 from driftwatch.operators import remediation as RM
+from driftwatch.operators import report as REP
+from driftwatch.operators import similarity as SIM
 from driftwatch.operators import anomaly as AN
 from driftwatch.operators import quality as Q
 from driftwatch.operators import rollups as RU
@@ -538,3 +540,16 @@ def audit_log_append(spark: SparkSession, folder: str) -> DataFrame:
     J.inventory_apply_job(TB.devices(spark, folder), _requests(spark, folder), _referenced(spark, folder),
                           store, version="1")
     return J.audit_table(store)
+
+
+# ------------------------------------------------------------- similarity and report
+
+def similar_config_pairs(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
+    return SIM.similar_pairs(TB.raw_snapshots(spark, folder), threshold)
+
+
+def weekly_compliance_report(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The weekly report's four display tables as (section, row_no, cells)."""
+    as_of = utc_ts(as_of)
+    return REP.weekly_tables(weekly_fleet_summary(spark, folder, as_of), weekly_daily_trend(spark, folder, as_of),
+                             weekly_anomaly_count(spark, folder, as_of), worst_devices(spark, folder, as_of))
