@@ -101,11 +101,12 @@ def custom_rule(rule_id: str, vendor: str, severity: str, description: str,
 
         fn = predicate
 
-        @pandas_udf("boolean")
-        def _wrapped(texts: pd.Series) -> pd.Series:
+        def _wrapped(texts):
             return texts.map(lambda t: None if t is None else bool(fn(t)))
 
-        pred = _wrapped
+        # Real types, not the postponed strings of this module, so the UDF kind is inferred.
+        _wrapped.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+        pred = pandas_udf(_wrapped, "boolean")
     return Rule(rule_id, vendor, severity, description, "predicate", (), True, template, pred)
 
 
