@@ -188,39 +188,73 @@ def vendor_rule_sets(rules: Sequence[Rule], fallback_vendor: str = FALLBACK_VEND
     return by_vendor, by_vendor.get(fallback_vendor, [])
 
 
+class CompiledRules:
+    """Rules compiled for one vendor dispatch.
+
+    ``dispatch`` maps an exact vendor value to its rules; rows of any other vendor are
+    checked with ``fallback_vendor``'s rules. Evaluation is split in two steps so that
+    rows can be de-duplicated in between on plain columns:
+
+    * :meth:`flag` adds one boolean per rule, computed once per row and only for rows whose
+      vendor the rule applies to, plus ``violation_count`` and ``score`` read from the flags;
+    * :meth:`finish` turns the flags into the ordered ``violations`` list and drops them.
+    """
+
+    def __init__(self, dispatch: dict[str, list[Rule]], fallback_vendor: str = FALLBACK_VENDOR,
+                 vendor_col: str = "vendor", text_col: str = "raw_config"):
+        self.dispatch = dispatch
+        self.fallback_vendor = fallback_vendor
+        self.fallback = dispatch.get(fallback_vendor, [])
+        self.vendor = F.col(vendor_col)
+        self.rules = {r.rule_id: r for group in dispatch.values() for r in group}
+        self.flags = {rid: f"_fires_{i}" for i, rid in enumerate(sorted(self.rules))}
+        self.rs = RuleSet(list(self.rules.values()), text_col)
+        self.fired = {rid: F.col(name) for rid, name in self.flags.items()}
+
+    def _by_vendor(self, build: Callable[[Sequence[Rule]], Column]) -> Column:
+        out = build(self.fallback)
+        for v, group in self.dispatch.items():
+            if v != self.fallback_vendor:
+                out = F.when(self.vendor == F.lit(v), build(group)).otherwise(out)
+        return out
+
+    def flag(self, df: DataFrame) -> DataFrame:
+        own = [v for v in self.dispatch if v != self.fallback_vendor]
+        is_fallback = F.lit(True)
+        for v in own:
+            is_fallback = is_fallback & ~self.vendor.eqNullSafe(F.lit(v))
+        applies: dict[str, Column] = {}
+        for v, group in self.dispatch.items():
+            cond = is_fallback if v == self.fallback_vendor else self.vendor.eqNullSafe(F.lit(v))
+            for r in group:
+                applies[r.rule_id] = cond if r.rule_id not in applies else (applies[r.rule_id] | cond)
+        flagged = df.select("*", *[
+            F.when(applies[rid], self.rs.fires(self.rules[rid])).otherwise(F.lit(False)).alias(name)
+            for rid, name in self.flags.items()])
+        return flagged.select(
+            "*",
+            self._by_vendor(lambda g: RuleSet.count(g, self.fired)).cast("long").alias("violation_count"),
+            score_from_deductions(self._by_vendor(lambda g: RuleSet.deductions(g, self.fired))).alias("score"))
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        violations = self._by_vendor(lambda g: self.rs.violations(g, self.fired))
+        keep = [c for c in df.columns if c not in self.flags.values()]
+        return df.select(*keep, violations.alias("violations"))
+
+
 def evaluate(df: DataFrame, rules: Sequence[Rule], vendor_col: str = "vendor",
              text_col: str = "raw_config", fallback_vendor: str = FALLBACK_VENDOR,
              dispatch: dict[str, list[Rule]] | None = None) -> DataFrame:
     """Add ``violations``, ``violation_count`` and ``score`` for each row's vendor rule set.
 
-    ``dispatch`` maps an exact vendor value to its rules; rows of any other vendor are
-    checked with ``fallback_vendor``'s rules. Built from ``rules`` when not given.
-    The text column is kept; callers drop it before any shuffle.
+    ``dispatch`` maps an exact vendor value to its rules (built from ``rules`` when not
+    given); rows of any other vendor are checked with ``fallback_vendor``'s rules. The text
+    column is kept; callers drop it before any shuffle.
     """
     if dispatch is None:
-        dispatch, fallback = vendor_rule_sets(rules, fallback_vendor)
-    else:
-        fallback = dispatch.get(fallback_vendor, [])
-    rs = RuleSet(rules, text_col)
-    all_rules = {r.rule_id: r for group in list(dispatch.values()) + [fallback] for r in group}
-    fired = {rid: rs.fires(r) for rid, r in all_rules.items()}
-
-    vendor = F.col(vendor_col)
-    violations = rs.violations(fallback, fired)
-    deduction = RuleSet.deductions(fallback, fired)
-    count = RuleSet.count(fallback, fired)
-    for v, group in dispatch.items():
-        if v == fallback_vendor:
-            continue
-        violations = F.when(vendor == F.lit(v), rs.violations(group, fired)).otherwise(violations)
-        deduction = F.when(vendor == F.lit(v), RuleSet.deductions(group, fired)).otherwise(deduction)
-        count = F.when(vendor == F.lit(v), RuleSet.count(group, fired)).otherwise(count)
-    return df.select(
-        "*",
-        violations.alias("violations"),
-        count.cast("long").alias("violation_count"),
-        score_from_deductions(deduction).alias("score"),
-    )
+        dispatch, _ = vendor_rule_sets(rules, fallback_vendor)
+    compiled = CompiledRules(dispatch, fallback_vendor, vendor_col, text_col)
+    return compiled.finish(compiled.flag(df))
 
 
 def hit_columns(rules: Sequence[Rule], text_col: str = "raw_config") -> list[Column]:

@@ -35,12 +35,12 @@ def similar_pairs(raw: DataFrame, threshold: float = 0.9, bands: int = 16, rows:
     sets = latest_line_sets(raw).filter(F.size("lines") > 0).withColumn("set_key", F.xxhash64("lines"))
     reps = sets.groupBy("vendor", "set_key").agg(F.first("lines").alias("lines"))
     n = bands * rows
-    signature = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                            lambda i: F.array_min(F.transform("lines", lambda l: F.xxhash64(l, i))))
-    banded = (reps.select("vendor", "set_key", signature.alias("_sig"))
-              .select("vendor", "set_key", F.posexplode(F.transform(
-                  F.sequence(F.lit(0), F.lit(bands - 1)),
-                  lambda b: F.xxhash64(F.slice("_sig", b * rows + 1, rows)))).alias("band", "bucket")))
+    # Signatures as one hash aggregate over (set, line) rows: n seeded minimums per set.
+    signature = (reps.select("vendor", "set_key", F.explode("lines").alias("line"))
+                 .groupBy("vendor", "set_key")
+                 .agg(*[F.min(F.xxhash64("line", F.lit(i))).alias(f"_h{i}") for i in range(n)]))
+    band_keys = F.array(*[F.xxhash64(*[F.col(f"_h{b * rows + j}") for j in range(rows)]) for b in range(bands)])
+    banded = signature.select("vendor", "set_key", F.posexplode(band_keys).alias("band", "bucket"))
     a = banded.select("vendor", "band", "bucket", F.col("set_key").alias("key_a"))
     b = banded.select("vendor", "band", "bucket", F.col("set_key").alias("key_b"))
     candidates = (a.join(b, ["vendor", "band", "bucket"]).filter(F.col("key_a") < F.col("key_b"))

@@ -66,10 +66,16 @@ def score_rows(raw: DataFrame, dispatch: dict[str, list[R.Rule]]) -> DataFrame:
 
 
 def stage(raw: DataFrame, dispatch: dict[str, list[R.Rule]], processed_at=None) -> DataFrame:
-    """One staging row per distinct raw id with a non-null configuration."""
-    scored = score_rows(raw.select("id", "device_id", "hostname", "vendor", "raw_config", "collected_at"),
-                        dispatch)
-    dedup = scored.dropDuplicates(["id"])
+    """One staging row per distinct raw id with a non-null configuration.
+
+    Repeated raw ids are exact copies, so they are removed with a key-only hash
+    aggregate over the scored row's plain columns (rule flags, not the violation list),
+    and the violation lists are built after that shuffle.
+    """
+    compiled = R.CompiledRules(dispatch)
+    cols = ["id", "device_id", "hostname", "vendor", "raw_config", "collected_at"]
+    flagged = compiled.flag(raw.select(*cols).filter(F.col("raw_config").isNotNull())).drop("raw_config")
+    dedup = compiled.finish(flagged.distinct())
     processed = F.current_timestamp() if processed_at is None else processed_at
     return dedup.select(
         F.col("id").alias("raw_snapshot_id"), "device_id", "hostname", "vendor",

@@ -11,7 +11,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,31 +63,22 @@ OUTBOX_SCHEMA = T.StructType([
 ])
 
 
-@dataclass
-class TransformResult:
-    staged: int
-    rejected: int
-
-
 def transform_job(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: Store,
-                  since: dt.date | None = None) -> TransformResult:
+                  since: dt.date | None = None) -> None:
     """Stage every raw snapshot that has no staging row yet; reject null configurations.
 
-    ``since`` limits the scan to snapshots collected on or after that date (late rows
-    land within days, so incremental runs need not re-read all history). The new rows
-    are checkpointed before the append, so a retried task never re-scores differently.
+    ``since`` limits the scan to snapshots collected on or after that date (late rows land
+    within days, so incremental runs need not re-read all history). Scoring is
+    deterministic, so a retried task writes the same rows; the anti-join on staged ids
+    makes a rerun after a stop add nothing.
     """
     if since is not None:
         raw = raw.filter(F.col("collected_at") >= ts_lit(since))
     existing = store.read(STAGING, ST.STAGING_STORED)
-    fresh = ST.insert_new(existing, ST.stage(raw, dispatch))
-    fresh = ST.with_collected_date(fresh).checkpoint(eager=True)
+    fresh = ST.with_collected_date(ST.insert_new(existing, ST.stage(raw, dispatch)))
     store.append(fresh, STAGING, ["collected_date"])
-    old_rejects = store.read(REJECTS, ST.REJECTS)
-    rej = ST.rejects(raw).join(old_rejects.select("raw_snapshot_id"), "raw_snapshot_id", "left_anti")
-    rej = rej.checkpoint(eager=True)
-    store.append(rej, REJECTS)
-    return TransformResult(staged=fresh.count(), rejected=rej.count())
+    old_rejects = store.read(REJECTS, ST.REJECTS).select("raw_snapshot_id")
+    store.append(ST.rejects(raw).join(old_rejects, "raw_snapshot_id", "left_anti"), REJECTS)
 
 
 def ingest_job(landed: DataFrame, devices: DataFrame, store: Store) -> int:

@@ -182,8 +182,12 @@ def device_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_rollup_backfill(spark: SparkSession, folder: str, start: dt.date | None = None,
                           end: dt.date | None = None) -> DataFrame:
-    """Backfill both daily tables into a new store; return the device daily table."""
-    st = staging(spark, folder)
+    """Backfill both daily tables into a new store; return the device daily table.
+
+    Staging is scored once and checkpointed (narrow rows), then read by the span lookup
+    and both rollups.
+    """
+    st = staging(spark, folder).checkpoint(eager=True)
     if start is None or end is None:
         span = st.agg(F.min(utc_date("collected_at")).alias("lo"), F.max(utc_date("collected_at")).alias("hi")).first()
         start = start or span["lo"]
