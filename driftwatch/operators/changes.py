@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions.text import config_lines
 from driftwatch.functions.timecols import hours_between, ts_lit, utc_date
+from driftwatch.operators.joins import join_dimension
 from driftwatch.operators.sequence import with_neighbors
 
 
 def diff_snapshots(raw: DataFrame) -> DataFrame:
-    """The snapshots that config diffs compare: one per raw id, device and text present."""
+    """The snapshots that config diffs compare: raw rows with device and text (repeated ids
+    are removed where the diff windows them, see :func:`config_diff`)."""
     return (raw.filter(F.col("device_id").isNotNull() & F.col("raw_config").isNotNull())
-            .select("id", "device_id", "collected_at", "raw_config")
-            .dropDuplicates(["id"]))
+            .select("id", "device_id", "collected_at", "raw_config"))
 
 
 def config_diff(raw: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def config_diff(raw: DataFrame) -> DataFrame:
     snaps = diff_snapshots(raw).select("id", "device_id", "collected_at",
                                        config_lines(F.col("raw_config")).alias("lines"))
     n = with_neighbors(snaps, ["device_id"], ["collected_at", "id"], ["id", "lines"],
-                       next_prefix="_unused_")
+                       next_prefix="_unused_", drop_repeats_of="id", materialize=False)
     added = F.array_sort(F.array_except("lines", "prev_lines"))
     removed = F.array_sort(F.array_except("prev_lines", "lines"))
     return (n.filter(F.col("prev_id").isNotNull())
@@ -45,7 +46,8 @@ def config_diff(raw: DataFrame) -> DataFrame:
 
 def config_change_log(raw: DataFrame) -> DataFrame:
     """Per device and UTC day: snapshots, snapshots that changed, lines added and removed."""
-    snaps = (diff_snapshots(raw).groupBy("device_id", utc_date("collected_at").alias("report_date"))
+    snaps = (diff_snapshots(raw).select("id", "device_id", "collected_at").dropDuplicates(["id"])
+             .groupBy("device_id", utc_date("collected_at").alias("report_date"))
              .agg(F.count(F.lit(1)).alias("snapshots")))
     diffs = (config_diff(raw).groupBy("device_id", utc_date("collected_at").alias("report_date"))
              .agg(F.count_if("changed").cast("long").alias("changes"),
@@ -100,7 +102,7 @@ def snapshot_device_mismatch(raw: DataFrame, devices: DataFrame) -> DataFrame:
     snaps = raw.select("id", "device_id", "hostname", "vendor").dropDuplicates(["id"])
     inv = devices.select(F.col("id").alias("_dev_id"), F.col("hostname").alias("_dev_host"),
                          F.col("vendor").alias("_dev_vendor"))
-    j = snaps.join(inv, snaps["device_id"] == inv["_dev_id"], "left")
+    j = join_dimension(snaps, inv, snaps["device_id"] == inv["_dev_id"], "left")
     known = F.col("_dev_id").isNotNull()
     issues = F.array_compact(F.array(
         F.when(F.col("device_id").isNull(), F.lit("no_device_id")),

@@ -6,6 +6,9 @@ device may hold a third of all snapshots. Here rows are first split into time bu
 and each bucket's first and last rows look across buckets through a second window over
 the small boundary table (one row per key and bucket). The result equals ``lag`` and
 ``lead`` over the key alone, for any order whose first column decides the bucket.
+
+By default the windowed rows are checkpointed (a reliable checkpoint in the session's
+checkpoint folder), so calling this runs one job.
 """
 
 from __future__ import annotations
@@ -20,21 +23,34 @@ from driftwatch.functions.timecols import utc_date
 
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
                    bucket: Column | None = None, prev_prefix: str = "prev_",
-                   next_prefix: str = "next_") -> DataFrame:
+                   next_prefix: str = "next_", drop_repeats_of: str | None = None,
+                   materialize: bool = True) -> DataFrame:
     """Add ``<prev_prefix><c>`` and ``<next_prefix><c>`` for each ``c`` in ``carry``.
 
     ``order`` must be a total order within a key, ascending, and ``bucket`` non-decreasing
     along it (default: the UTC date of ``order[0]``). Key columns must be non-null.
+    ``drop_repeats_of`` names a column whose repeated values are exact copies of one row
+    (same key and order); all but one are dropped inside the same window partitions, so
+    removing them costs no shuffle of its own. ``materialize=False`` skips the checkpoint
+    (for wide carried columns whose input is cheap to recompute).
     """
     keys, order, carry = list(keys), list(order), list(carry)
     bkt = utc_date(order[0]) if bucket is None else bucket
     w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
-    local = df.withColumn("_bkt", bkt).select(
+    base = df.withColumn("_bkt", bkt)
+    if drop_repeats_of is not None:
+        same = F.lag(drop_repeats_of).over(w) == F.col(drop_repeats_of)
+        base = base.withColumn("_repeat", F.coalesce(same, F.lit(False))).filter(~F.col("_repeat")).drop("_repeat")
+    # Read three times below (edges and the final join): materialised once, so the input's
+    # lineage (often a scan and scoring of config text) runs once.
+    local = base.select(
         "*",
         *[F.lag(c).over(w).alias(f"_lp_{c}") for c in carry],
         *[F.lead(c).over(w).alias(f"_ln_{c}") for c in carry],
         F.lag(F.lit(1)).over(w).isNull().alias("_first"),
         F.lead(F.lit(1)).over(w).isNull().alias("_last"))
+    if materialize:
+        local = local.checkpoint(eager=True)
 
     edge = F.struct(*[F.col(c) for c in carry])
     firsts = local.filter("_first").select(*keys, "_bkt", edge.alias("_edge_first"))

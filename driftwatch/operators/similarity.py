@@ -5,7 +5,8 @@ first (one representative per distinct set), so a fleet built from one template
 one signature, not one per device. Signatures are ``bands * rows`` minimum line hashes;
 sets sharing any band become candidates, and every candidate's exact Jaccard index is
 computed from the line sets. With 16 bands of 6 rows a pair at Jaccard 0.9 is a
-candidate with probability above 0.9999; at 0.5, about 0.22.
+candidate with probability above 0.9999; at 0.5, about 0.22. The per-device and
+per-set tables are checkpointed, so the function runs two jobs when called.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ def latest_line_sets(raw: DataFrame) -> DataFrame:
 
 def similar_pairs(raw: DataFrame, threshold: float = 0.9, bands: int = 16, rows: int = 6) -> DataFrame:
     """Same-vendor device pairs (device_a < device_b) whose latest line sets have Jaccard >= threshold."""
-    sets = latest_line_sets(raw).filter(F.size("lines") > 0).withColumn("set_key", F.xxhash64("lines"))
-    reps = sets.groupBy("vendor", "set_key").agg(F.first("lines").alias("lines"))
+    # Both are read several times below; each is materialised once (one row per device,
+    # one per distinct line set), so the config text is scanned and split once.
+    sets = (latest_line_sets(raw).filter(F.size("lines") > 0).withColumn("set_key", F.xxhash64("lines"))
+            .checkpoint(eager=True))
+    reps = sets.dropDuplicates(["vendor", "set_key"]).select("vendor", "set_key", "lines").checkpoint(eager=True)
     n = bands * rows
     # Signatures as one hash aggregate over (set, line) rows: n seeded minimums per set.
     signature = (reps.select("vendor", "set_key", F.explode("lines").alias("line"))
