@@ -99,3 +99,25 @@ def open_violation_backlog(staging: DataFrame, policy_rules: DataFrame, as_of: d
             .select("device_id", "rule_id", "severity", "opened_at", "last_seen",
                     hours_between(ts_lit(as_of), F.col("opened_at")).alias("hours_open"),
                     "remediation_template"))
+
+
+def chronic_violations(staging: DataFrame) -> DataFrame:
+    """Per device and rule over all history: how often a violation came back and for how long.
+
+    episodes and resolved count violation episodes; total_hours_open and longest_hours_open
+    sum and take the maximum of resolved episodes' durations (first sighting to the first
+    clean snapshot); currently_open tells whether the device's latest snapshot lists the
+    rule; first_opened is when the rule was first seen on the device. Most recurrent first.
+    """
+    ep = episodes(staging)
+    resolved = F.col("resolved_at").isNotNull()
+    hours = F.when(resolved, hours_between(F.col("resolved_at"), F.col("opened_at")))
+    return (ep.groupBy("device_id", "rule_id")
+            .agg(F.first("severity").alias("severity"),
+                 F.count(F.lit(1)).alias("episodes"),
+                 F.count_if(resolved).cast("long").alias("resolved"),
+                 F.sum(hours).alias("total_hours_open"),
+                 F.max(hours).alias("longest_hours_open"),
+                 F.bool_or(~resolved).alias("currently_open"),
+                 F.min("opened_at").alias("first_opened"))
+            .orderBy(F.desc("episodes"), "device_id", "rule_id"))

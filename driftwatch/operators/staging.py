@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from driftwatch.functions import rules as R
 from driftwatch.functions.timecols import utc_date
-from driftwatch.sources.tables import VIOLATIONS
+from driftwatch.sources.tables import VIOLATIONS, spread_for_cpu
 
 STAGING = T.StructType([
     T.StructField("raw_snapshot_id", T.LongType()),
@@ -74,7 +74,8 @@ def stage(raw: DataFrame, dispatch: dict[str, list[R.Rule]], processed_at=None)
     """
     compiled = R.CompiledRules(dispatch)
     cols = ["id", "device_id", "hostname", "vendor", "raw_config", "collected_at"]
-    flagged = compiled.flag(raw.select(*cols).filter(F.col("raw_config").isNotNull())).drop("raw_config")
+    text = spread_for_cpu(raw.select(*cols).filter(F.col("raw_config").isNotNull()))
+    flagged = compiled.flag(text).drop("raw_config")
     dedup = compiled.finish(flagged.distinct())
     processed = F.current_timestamp() if processed_at is None else processed_at
     return dedup.select(

@@ -557,3 +557,8 @@ def weekly_compliance_report(spark: SparkSession, folder: str, as_of: dt.datetim
     as_of = utc_ts(as_of)
     return REP.weekly_tables(weekly_fleet_summary(spark, folder, as_of), weekly_daily_trend(spark, folder, as_of),
                              weekly_anomaly_count(spark, folder, as_of), worst_devices(spark, folder, as_of))
+
+
+def chronic_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and rule: recurring violation episodes and how long they stayed open."""
+    return EP.chronic_violations(staging(spark, folder))

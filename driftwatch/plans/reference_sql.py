@@ -477,3 +477,12 @@ SELECT run AS pipeline_run, CAST(count(DISTINCT id) AS BIGINT) AS succeeded,
        CAST(any_value(tot.other) AS BIGINT) AS skipped
 FROM ok, tot GROUP BY run
 """
+
+CHRONIC_VIOLATIONS_SQL = STAGED_SQL + _EPISODES + """
+SELECT device_id, rule_id, any_value(severity) AS severity, CAST(count(*) AS BIGINT) AS episodes,
+       CAST(count(resolved_at) AS BIGINT) AS resolved,
+       sum((epoch_us(resolved_at) - epoch_us(opened_at)) / 3600000000.0) AS total_hours_open,
+       max((epoch_us(resolved_at) - epoch_us(opened_at)) / 3600000000.0) AS longest_hours_open,
+       bool_or(resolved_at IS NULL) AS currently_open, min(opened_at) AS first_opened
+FROM episodes GROUP BY device_id, rule_id
+"""

@@ -140,3 +140,17 @@ def policy_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def fix_templates(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "fix_templates")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy text work, if the scan cannot.
+
+    Parquet splits at row groups, and configuration text compresses so well that a large
+    table can arrive in a handful of splits. When a scan yields fewer partitions than
+    the session's default parallelism, rows are redistributed round-robin (one shuffle of
+    the scanned columns); a scan that already has enough partitions is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

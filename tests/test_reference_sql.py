@@ -68,6 +68,7 @@ MORE = [
     ("open_violation_backlog", q.open_violation_backlog, S.OPEN_VIOLATION_BACKLOG_SQL),
     ("remediation_plan", q.remediation_plan, S.REMEDIATION_PLAN_SQL),
     ("ingest_summary", q.ingest_summary, S.INGEST_SUMMARY_SQL),
+    ("chronic_violations", q.chronic_violations, S.CHRONIC_VIOLATIONS_SQL),
 ]
 
 
