@@ -66,20 +66,27 @@ def latest_compliance(results: DataFrame, device_id: int | None = None) -> DataF
         "device_id", "id", "score", "violations", "evaluated_at")
 
 
-def recent_snapshots(snaps: DataFrame, k: int = 10, device_id: int | None = None) -> DataFrame:
-    """Each device's k newest snapshots with their rank.
+def recent_snapshots(raw: DataFrame, k: int = 10, device_id: int | None = None) -> DataFrame:
+    """Each device's k newest snapshots (collected_at, then id, descending) with their rank.
 
-    Ranking uses narrow columns; config text is joined back only for the kept ids, and
-    the window's rank limit is applied per partition before the shuffle.
+    Ranking uses narrow columns, and the rank limit is applied inside each task before the
+    shuffle, so a device with millions of snapshots ships at most k rows per task. Config
+    text is fetched only for the kept ids (a size-checked broadcast of k ids per device).
     """
+    from driftwatch.operators.joins import bounded_broadcast
+
     if device_id is not None:
-        snaps = snaps.filter(F.col("device_id") == F.lit(device_id))
-    keys = snaps.filter(F.col("device_id").isNotNull()).select("id", "device_id", "collected_at")
+        raw = raw.filter(F.col("device_id") == F.lit(device_id))
+    keys = (raw.filter(F.col("device_id").isNotNull()).select("id", "device_id", "collected_at")
+            .dropDuplicates(["id"]))
     w = Window.partitionBy("device_id").orderBy(F.desc("collected_at"), F.desc("id"))
     ranked = keys.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    text = snaps.select("id", "config", "triggered_by")
+    text = (raw.select("id", F.col("raw_config").alias("config"))
+            .join(bounded_broadcast(ranked.select("id")), "id", "left_semi")
+            .dropDuplicates(["id"]))
     return (ranked.join(text, "id")
-            .select("device_id", "rank", "id", "config", "collected_at", "triggered_by"))
+            .select("device_id", "rank", "id", "config", "collected_at",
+                    F.lit("scheduler").alias("triggered_by")))
 
 
 def band(score: Column) -> Column:

@@ -330,13 +330,17 @@ def staging_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    st = staging(spark, folder)
+    """Row counts of each layer and the mean staged score; staging is scored once and
+    checkpointed for the four aggregates that read it."""
+    st = staging(spark, folder).checkpoint(eager=True)
     raw_rows = TB.raw_snapshots(spark, folder).agg(F.count(F.lit(1)).cast("long").alias("raw_rows"))
     staged = st.agg(F.count(F.lit(1)).cast("long").alias("staged_rows"),
                     round_half_up(F.avg("score"), 1).alias("avg_score"))
     fleet = RU.fleet_daily(st).agg(F.count(F.lit(1)).cast("long").alias("fleet_daily_rows"))
     dev = RU.device_daily(st).agg(F.count(F.lit(1)).cast("long").alias("device_daily_rows"))
-    alerts = _alert_history(spark, folder).agg(F.count(F.lit(1)).cast("long").alias("alert_rows"))
+    daily = RU.device_daily(st, start=BACKFILL_FIRST - dt.timedelta(days=7), end=BACKFILL_LAST - dt.timedelta(days=1))
+    alerts = (AN.replay_alerts(daily, BACKFILL_FIRST, BACKFILL_LAST)
+              .agg(F.count(F.lit(1)).cast("long").alias("alert_rows")))
     # Five single-row aggregates side by side.
     return (raw_rows.crossJoin(staged).crossJoin(fleet).crossJoin(dev).crossJoin(alerts)
             .select("raw_rows", "staged_rows", "fleet_daily_rows", "device_daily_rows", "alert_rows", "avg_score"))
@@ -361,7 +365,7 @@ def latest_compliance(spark: SparkSession, folder: str, device_id: int | None =
 
 
 def recent_snapshots(spark: SparkSession, folder: str, k: int = 10, device_id: int | None = None) -> DataFrame:
-    return V.recent_snapshots(V.snapshots(TB.raw_snapshots(spark, folder)), k, device_id)
+    return V.recent_snapshots(TB.raw_snapshots(spark, folder), k, device_id)
 
 
 def dashboard_kpis(spark: SparkSession, folder: str, latest_only: bool = False) -> DataFrame:
@@ -553,10 +557,22 @@ def similar_config_pairs(spark: SparkSession, folder: str, threshold: float = 0.
 
 
 def weekly_compliance_report(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The weekly report's four display tables as (section, row_no, cells)."""
+    """The weekly report's four display tables as (section, row_no, cells).
+
+    Staging is scored once and checkpointed; the four sections read it.
+    """
     as_of = utc_ts(as_of)
-    return REP.weekly_tables(weekly_fleet_summary(spark, folder, as_of), weekly_daily_trend(spark, folder, as_of),
-                             weekly_anomaly_count(spark, folder, as_of), worst_devices(spark, folder, as_of))
+    st = staging(spark, folder).checkpoint(eager=True)
+    lo = as_of_date(as_of) - dt.timedelta(days=7)
+    fleet = RU.fleet_daily(st, start=lo, before=as_of)
+    dev = RU.device_daily(st, start=lo, before=as_of)
+    history = AN.replay_alerts(RU.device_daily(st, start=BACKFILL_FIRST - dt.timedelta(days=7),
+                                               end=BACKFILL_LAST - dt.timedelta(days=1)),
+                               BACKFILL_FIRST, BACKFILL_LAST)
+    recent = F.col("detected_at").between(F.lit(as_of - dt.timedelta(days=7)), F.lit(as_of))
+    anomalies = history.agg(F.count_if(recent).cast("long").alias("anomalies"))
+    return REP.weekly_tables(TR.weekly_fleet_summary(fleet, as_of), TR.weekly_daily_trend(fleet, as_of),
+                             anomalies, TR.worst_devices(dev, as_of))
 
 
 def chronic_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,7 +177,7 @@ FROM zz WHERE z_violations > 2
 """
 
 # Alerts of daily runs at 2025-02-08 .. 2025-03-03 00:00 UTC, each identity from its first run.
-ALERT_HISTORY_BACKFILL_SQL = STAGED_SQL + """
+_ALERT_HISTORY = """
 , runs AS (SELECT CAST(d AS DATE) AS run_date FROM generate_series(DATE '2025-02-08', DATE '2025-03-03', INTERVAL 1 DAY) t(d)
 ), w AS (
   SELECT r.run_date, d.* FROM runs r JOIN device_daily_all d
@@ -208,11 +208,57 @@ ALERT_HISTORY_BACKFILL_SQL = STAGED_SQL + """
          CAST(printf('%.1f', (sum_v - latest_violations) / (n_days - 1)) AS DOUBLE),
          CAST(run_date AS TIMESTAMPTZ)
   FROM zz WHERE zv > 2
+), history AS (
+  SELECT device_id, hostname, vendor, alert_type, report_date, z_score, latest_score, latest_violations,
+         avg_7day, detected_at, false AS acknowledged
+  FROM alerts
+  QUALIFY row_number() OVER (PARTITION BY device_id, alert_type, report_date ORDER BY detected_at) = 1
 )
-SELECT device_id, hostname, vendor, alert_type, report_date, z_score, latest_score, latest_violations,
-       avg_7day, detected_at, false AS acknowledged
-FROM alerts
-QUALIFY row_number() OVER (PARTITION BY device_id, alert_type, report_date ORDER BY detected_at) = 1
+"""
+
+ALERT_HISTORY_BACKFILL_SQL = STAGED_SQL + _ALERT_HISTORY + "SELECT * FROM history"
+
+PENDING_ALERTS_SQL = STAGED_SQL + _ALERT_HISTORY + """
+SELECT CAST(row_number() OVER (ORDER BY detected_at DESC, device_id, alert_type, report_date) AS INTEGER) AS rank,
+       device_id, alert_type, report_date, hostname, vendor, detected_at
+FROM history WHERE NOT acknowledged
+ORDER BY detected_at DESC, device_id, alert_type, report_date LIMIT 20
+"""
+
+WEEKLY_ANOMALY_COUNT_SQL = STAGED_SQL + _ALERT_HISTORY + """
+SELECT CAST(count(*) FILTER (WHERE detected_at BETWEEN TIMESTAMPTZ '2025-02-24 00:00:00+00'
+                                                   AND TIMESTAMPTZ '2025-03-03 00:00:00+00') AS BIGINT) AS anomalies
+FROM history
+"""
+
+LAYER_SUMMARY_SQL = STAGED_SQL + _ALERT_HISTORY + """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM raw_snapshots) AS raw_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM staging) AS staged_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM fleet_daily_all) AS fleet_daily_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM device_daily_all) AS device_daily_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM history) AS alert_rows,
+       (SELECT round(avg(score), 1) FROM staging) AS avg_score
+"""
+
+RECENT_SNAPSHOTS_SQL = """
+WITH r AS (SELECT id, any_value(device_id) AS device_id, any_value(raw_config) AS config,
+                  any_value(collected_at) AS collected_at FROM raw_snapshots GROUP BY id)
+SELECT device_id, CAST(row_number() OVER w AS INTEGER) AS rank, id, config, collected_at, 'scheduler' AS triggered_by
+FROM r WHERE device_id IS NOT NULL
+WINDOW w AS (PARTITION BY device_id ORDER BY collected_at DESC, id DESC)
+QUALIFY row_number() OVER w <= 10
+"""
+
+DEVICE_SCAN_SQL = "SELECT id, hostname, ip, vendor, platform FROM devices"
+
+# One row per raw row with a configuration (repeats kept), scored as its staged snapshot.
+QUALITY_SCORE_RANGE_SQL = STAGED_SQL + """
+, every_row AS (
+  SELECT s.score FROM raw_snapshots r JOIN staging s ON s.raw_snapshot_id = r.id WHERE r.raw_config IS NOT NULL
+)
+SELECT CAST(count(*) FILTER (WHERE score < 0 OR score > 100) AS BIGINT) AS observed,
+       count(*) FILTER (WHERE score < 0 OR score > 100) = 0 AS passed
+FROM every_row
 """
 
 QUALITY_NULLS_SQL = """
@@ -291,14 +337,6 @@ FROM raw_snapshots WHERE id NOT IN (SELECT raw_snapshot_id FROM staged_then)
 GROUP BY id
 """
 
-LAYER_COUNTS_SQL = STAGED_SQL + """
-SELECT (SELECT CAST(count(*) AS BIGINT) FROM raw_snapshots) AS raw_rows,
-       (SELECT CAST(count(*) AS BIGINT) FROM staging) AS staged_rows,
-       (SELECT CAST(count(*) AS BIGINT) FROM fleet_daily_all) AS fleet_daily_rows,
-       (SELECT CAST(count(*) AS BIGINT) FROM device_daily_all) AS device_daily_rows,
-       (SELECT round(avg(score), 1) FROM staging) AS avg_score
-"""
-
 # Sequences over each device's staged snapshots, ordered by collection time, then id.
 _DEVICE_SEQ = """
 , seq AS (
