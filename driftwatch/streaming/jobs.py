@@ -258,43 +258,117 @@ NEW_ALERT_SCHEMA = T.StructType([
 ])
 
 
-def new_violation_stream(staging: DataFrame, store: Store, checkpoint: str, **trigger) -> StreamingQuery:
-    """New-violation alerts, exact under late rows.
+SEQ_STATE_SCHEMA = T.StructType([
+    T.StructField("device_id", T.LongType()),
+    T.StructField("collected_at", T.TimestampType()),
+    T.StructField("raw_snapshot_id", T.LongType()),
+    T.StructField("rule_ids", T.ArrayType(T.StringType())),
+    T.StructField("epoch", T.LongType()),
+])
+
+
+def _device_state(store: Store, epoch: int) -> DataFrame:
+    """Each device's last snapshot (time, id, rule ids) as of the end of the previous batch."""
+    state = store.read(SEQ_STATE, SEQ_STATE_SCHEMA).filter(F.col("epoch") < F.lit(epoch))
+    last = state.agg(F.max("epoch")).first()[0]
+    return state.filter(F.col("epoch") == F.lit(last if last is not None else -1)).drop("epoch")
+
 
-    Each batch stores its staged rows, then recomputes the alerts of every snapshot whose
-    previous snapshot may have changed: the batch's own snapshots and, per device, the
-    first snapshot after each of them. Only devices in the batch are re-read, and only the
-    alert partitions (collection dates) of recomputed snapshots are rewritten.
+def _store_new_alerts(store: Store, alerts: DataFrame) -> None:
+    """Append alerts not stored yet, reading only the date partitions they fall in."""
+    alerts = alerts.withColumn("collected_date", utc_date("collected_at")).checkpoint(eager=True)
+    dates = [r[0] for r in alerts.select("collected_date").distinct().collect()]
+    if not dates:
+        return
+    stored = (store.read(NEW_ALERTS, NEW_ALERT_SCHEMA).filter(F.col("collected_date").isin(dates))
+              .select("raw_snapshot_id", "rule_id"))
+    new = alerts.join(stored, ["raw_snapshot_id", "rule_id"], "left_anti")
+    store.append(new.select(*[f.name for f in NEW_ALERT_SCHEMA.fields]), NEW_ALERTS, ["collected_date"])
+
+
+def _alerts_from_previous(seq: DataFrame) -> DataFrame:
+    fresh = F.filter("violations", lambda v: ~F.array_contains(F.col("prev_rule_ids"), v["rule_id"]))
+    return (seq.filter(F.col("prev_raw_snapshot_id").isNotNull())
+            .select("device_id", "raw_snapshot_id", "collected_at", "prev_raw_snapshot_id",
+                    F.explode(fresh).alias("_v"))
+            .select("device_id", "raw_snapshot_id", F.col("_v.rule_id").alias("rule_id"),
+                    F.col("_v.severity").alias("severity"), "collected_at",
+                    F.col("prev_raw_snapshot_id").alias("previous_snapshot_id")))
+
+
+def new_violation_stream(staging: DataFrame, store: Store, checkpoint: str, **trigger) -> StreamingQuery:
+    """New-violation alerts, exact under late rows, with each device's last snapshot as state.
+
+    Per batch: rows are stored once; devices whose batch rows all come after their last
+    known snapshot (the usual case) get their alerts from that state row plus the batch
+    alone. Devices with a late row (at or before the state position; a replayed batch
+    looks the same) are recomputed from their stored history, and the alert partitions of
+    the affected dates are rewritten for them. The state is written per batch id, so a
+    replayed batch reads the state its first attempt read.
     """
 
     def batch(df: DataFrame, epoch: int) -> None:
-        fresh = _append_arrived(store, df.filter(F.col("device_id").isNotNull()))
-        if fresh.isEmpty():
+        rows = (df.filter(F.col("device_id").isNotNull()).select(*ST.STAGING_COLUMNS)
+                .dropDuplicates(["raw_snapshot_id"])
+                .withColumn("rule_ids", F.transform("violations", lambda v: v["rule_id"]))
+                .checkpoint(eager=True))
+        if rows.isEmpty():
             return
-        devices = fresh.select("device_id").distinct()
-        history = store.read(ARRIVED, ST.STAGING_STORED).join(devices, "device_id", "left_semi")
-        seq = with_neighbors(history.select("device_id", "raw_snapshot_id", "collected_at", "collected_date"),
-                             ["device_id"], EP.ORDER, ["raw_snapshot_id", "collected_date"])
-        ids = fresh.select("raw_snapshot_id")
-        successors = (seq.join(ids, "raw_snapshot_id", "left_semi")
-                      .select(F.col("next_raw_snapshot_id").alias("raw_snapshot_id"))
-                      .filter(F.col("raw_snapshot_id").isNotNull()))
-        redo = ids.unionByName(successors).distinct()
-        dates = [r[0] for r in seq.join(redo, "raw_snapshot_id", "left_semi")
-                 .select("collected_date").distinct().collect()]
-        # Rewrite whole date partitions: every alert of these devices dated there is
-        # recomputed, and the stored alerts of other devices in them are kept.
-        scope = history.filter(F.col("collected_date").isin(dates)).select("raw_snapshot_id")
-        alerts = (EP.new_violation_alerts(history).join(scope, "raw_snapshot_id", "left_semi")
-                  .withColumn("collected_date", utc_date("collected_at")))
-        kept = (store.read(NEW_ALERTS, NEW_ALERT_SCHEMA).filter(F.col("collected_date").isin(dates))
-                .join(devices, "device_id", "left_anti"))
-        out = kept.unionByName(alerts.select(*[f.name for f in NEW_ALERT_SCHEMA.fields]))
-        store.overwrite_partitions(out, NEW_ALERTS, ["collected_date"])
+        _append_arrived(store, rows.drop("rule_ids"))
+        state = _device_state(store, epoch)
+        pos = state.select("device_id", F.col("collected_at").alias("_s_at"),
+                           F.col("raw_snapshot_id").alias("_s_id"))
+        behind = (F.col("collected_at") < F.col("_s_at")) | (
+            (F.col("collected_at") == F.col("_s_at")) & (F.col("raw_snapshot_id") <= F.col("_s_id")))
+        late = rows.join(pos, "device_id").filter(behind).select("device_id").distinct().checkpoint(eager=True)
+
+        # Devices in order: previous snapshot is the state row or an earlier batch row.
+        on_time = rows.join(late, "device_id", "left_anti")
+        anchors = (state.join(on_time.select("device_id").distinct(), "device_id", "left_semi")
+                   .select("device_id", "collected_at", "raw_snapshot_id", "rule_ids",
+                           F.lit(None).cast(TB.VIOLATIONS).alias("violations"), F.lit(True).alias("_anchor")))
+        seq_in = on_time.select("device_id", "collected_at", "raw_snapshot_id", "rule_ids", "violations",
+                                F.lit(False).alias("_anchor")).unionByName(anchors)
+        seq = with_neighbors(seq_in, ["device_id"], EP.ORDER, ["raw_snapshot_id", "rule_ids"],
+                             next_prefix="_unused_")
+        _store_new_alerts(store, _alerts_from_previous(seq.filter(~F.col("_anchor"))))
+
+        # Devices with late rows: recompute their alerts on the dates that may have changed.
+        if not late.isEmpty():
+            _repair_late_devices(store, rows.join(late, "device_id", "left_semi"), late)
+
+        merged = (state.unionByName(rows.select("device_id", "collected_at", "raw_snapshot_id", "rule_ids"))
+                  .groupBy("device_id")
+                  .agg(F.max(F.struct("collected_at", "raw_snapshot_id", "rule_ids")).alias("_l"))
+                  .select("device_id", "_l.collected_at", "_l.raw_snapshot_id", "_l.rule_ids",
+                          F.lit(epoch).cast("long").alias("epoch")))
+        store.overwrite_partitions(merged, SEQ_STATE, ["epoch"])
 
     return _start(staging, batch, checkpoint, **trigger)
 
 
+def _repair_late_devices(store: Store, late_rows: DataFrame, devices: DataFrame) -> None:
+    """Recompute the alerts of late rows and of the snapshots right after them."""
+    history = store.read(ARRIVED, ST.STAGING_STORED).join(devices, "device_id", "left_semi")
+    seq = with_neighbors(history.select("device_id", "raw_snapshot_id", "collected_at", "collected_date"),
+                         ["device_id"], EP.ORDER, ["raw_snapshot_id", "collected_date"])
+    ids = late_rows.select("raw_snapshot_id")
+    successors = (seq.join(ids, "raw_snapshot_id", "left_semi")
+                  .select(F.col("next_raw_snapshot_id").alias("raw_snapshot_id"))
+                  .filter(F.col("raw_snapshot_id").isNotNull()))
+    redo = ids.unionByName(successors).distinct()
+    dates = [r[0] for r in seq.join(redo, "raw_snapshot_id", "left_semi").select("collected_date").distinct().collect()]
+    # Rewrite whole date partitions: every alert of these devices dated there is recomputed,
+    # and the stored alerts of other devices in them are kept.
+    scope = history.filter(F.col("collected_date").isin(dates)).select("raw_snapshot_id")
+    alerts = (EP.new_violation_alerts(history).join(scope, "raw_snapshot_id", "left_semi")
+              .withColumn("collected_date", utc_date("collected_at")))
+    kept = (store.read(NEW_ALERTS, NEW_ALERT_SCHEMA).filter(F.col("collected_date").isin(dates))
+            .join(devices, "device_id", "left_anti"))
+    out = kept.unionByName(alerts.select(*[f.name for f in NEW_ALERT_SCHEMA.fields]))
+    store.overwrite_partitions(out, NEW_ALERTS, ["collected_date"])
+
+
 def new_violation_table(store: Store) -> DataFrame:
     return store.read(NEW_ALERTS, NEW_ALERT_SCHEMA).drop("collected_date")
 
