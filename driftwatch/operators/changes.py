@@ -16,6 +16,7 @@ from driftwatch.functions.text import config_lines
 from driftwatch.functions.timecols import hours_between, ts_lit, utc_date
 from driftwatch.operators.joins import join_dimension
 from driftwatch.operators.sequence import with_neighbors
+from driftwatch.sources.tables import spread_for_cpu
 
 
 def diff_snapshots(raw: DataFrame) -> DataFrame:
@@ -31,10 +32,10 @@ def config_diff(raw: DataFrame) -> DataFrame:
     Lines are compared as sets, so reordering, repeats and moves between blocks are not
     seen. Each snapshot's line set crosses one shuffle, bucketed by device and day.
     """
-    snaps = diff_snapshots(raw).select("id", "device_id", "collected_at",
-                                       config_lines(F.col("raw_config")).alias("lines"))
+    snaps = spread_for_cpu(diff_snapshots(raw)).select("id", "device_id", "collected_at",
+                                                       config_lines(F.col("raw_config")).alias("lines"))
     n = with_neighbors(snaps, ["device_id"], ["collected_at", "id"], ["id", "lines"],
-                       next_prefix="_unused_", drop_repeats_of="id", materialize=False)
+                       next_prefix=None, drop_repeats_of="id", materialize=False)
     added = F.array_sort(F.array_except("lines", "prev_lines"))
     removed = F.array_sort(F.array_except("prev_lines", "lines"))
     return (n.filter(F.col("prev_id").isNotNull())
@@ -64,7 +65,7 @@ def collection_gaps(raw: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
     """Consecutive collections of a device further apart than the threshold."""
     pairs = (raw.filter(F.col("device_id").isNotNull() & F.col("collected_at").isNotNull())
              .select("device_id", "collected_at").dropDuplicates())
-    n = with_neighbors(pairs, ["device_id"], ["collected_at"], ["collected_at"], prev_prefix="_p_")
+    n = with_neighbors(pairs, ["device_id"], ["collected_at"], ["collected_at"], prev_prefix=None)
     gap = hours_between(F.col("next_collected_at"), F.col("collected_at"))
     return (n.filter(F.col("next_collected_at").isNotNull())
             .select("device_id", F.col("collected_at").alias("gap_start"),

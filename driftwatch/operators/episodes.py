@@ -39,7 +39,7 @@ def _with_rule_ids(staging: DataFrame) -> DataFrame:
 def new_violation_alerts(staging: DataFrame) -> DataFrame:
     """A row per rule in a snapshot that the device's previous snapshot did not list."""
     snaps = with_neighbors(_with_rule_ids(staging), ["device_id"], ORDER,
-                           ["raw_snapshot_id", "rule_ids"], next_prefix="_unused_")
+                           ["raw_snapshot_id", "rule_ids"], next_prefix=None)
     fresh = F.filter("violations", lambda v: ~F.array_contains(F.col("prev_rule_ids"), v["rule_id"]))
     return (snaps.filter(F.col("prev_raw_snapshot_id").isNotNull())
             .select("device_id", "raw_snapshot_id", "collected_at", "prev_raw_snapshot_id",
@@ -69,7 +69,7 @@ def episodes(staging: DataFrame) -> DataFrame:
     # Boundaries alternate start .. end within (device, rule): an end that is not itself a
     # start belongs to the episode opened by the boundary just before it.
     paired = with_neighbors(bounds, ["device_id", "rule_id"], ORDER, ["collected_at"],
-                            next_prefix="_unused_")
+                            next_prefix=None)
     return (paired.filter("_end")
             .select("device_id", "rule_id", "severity",
                     F.when(F.col("_start"), F.col("collected_at"))

@@ -22,48 +22,57 @@ from driftwatch.functions.timecols import utc_date
 
 
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
-                   bucket: Column | None = None, prev_prefix: str = "prev_",
-                   next_prefix: str = "next_", drop_repeats_of: str | None = None,
+                   bucket: Column | None = None, prev_prefix: str | None = "prev_",
+                   next_prefix: str | None = "next_", drop_repeats_of: str | None = None,
                    materialize: bool = True) -> DataFrame:
     """Add ``<prev_prefix><c>`` and ``<next_prefix><c>`` for each ``c`` in ``carry``.
 
     ``order`` must be a total order within a key, ascending, and ``bucket`` non-decreasing
-    along it (default: the UTC date of ``order[0]``). Key columns must be non-null.
-    ``drop_repeats_of`` names a column whose repeated values are exact copies of one row
-    (same key and order); all but one are dropped inside the same window partitions, so
-    removing them costs no shuffle of its own. ``materialize=False`` skips the checkpoint
-    (for wide carried columns whose input is cheap to recompute).
+    along it (default: the UTC date of ``order[0]``). Key columns must be non-null. A
+    prefix of None skips that side. ``drop_repeats_of`` names a column whose repeated
+    values are exact copies of one row (same key and order); all but one are dropped inside
+    the same window partitions, so removing them costs no shuffle of its own.
+    ``materialize=False`` skips the checkpoint of the windowed rows (for wide carried
+    columns whose input is cheap to recompute).
     """
     keys, order, carry = list(keys), list(order), list(carry)
+    want_prev, want_next = prev_prefix is not None, next_prefix is not None
     bkt = utc_date(order[0]) if bucket is None else bucket
     w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
     base = df.withColumn("_bkt", bkt)
     if drop_repeats_of is not None:
         same = F.lag(drop_repeats_of).over(w) == F.col(drop_repeats_of)
         base = base.withColumn("_repeat", F.coalesce(same, F.lit(False))).filter(~F.col("_repeat")).drop("_repeat")
-    # Read three times below (edges and the final join): materialised once, so the input's
-    # lineage (often a scan and scoring of config text) runs once.
+    # Read three times below (edges and the final join): by default materialised once, so
+    # the input's lineage (often a scan and scoring of config text) runs once.
     local = base.select(
         "*",
-        *[F.lag(c).over(w).alias(f"_lp_{c}") for c in carry],
-        *[F.lead(c).over(w).alias(f"_ln_{c}") for c in carry],
+        *([F.lag(c).over(w).alias(f"_lp_{c}") for c in carry] if want_prev else []),
+        *([F.lead(c).over(w).alias(f"_ln_{c}") for c in carry] if want_next else []),
         F.lag(F.lit(1)).over(w).isNull().alias("_first"),
         F.lead(F.lit(1)).over(w).isNull().alias("_last"))
     if materialize:
         local = local.checkpoint(eager=True)
 
     edge = F.struct(*[F.col(c) for c in carry])
-    firsts = local.filter("_first").select(*keys, "_bkt", edge.alias("_edge_first"))
-    lasts = local.filter("_last").select(*keys, "_bkt", edge.alias("_edge_last"))
     per_bucket = Window.partitionBy(*keys).orderBy("_bkt")
-    bounds = (firsts.join(lasts, [*keys, "_bkt"])
-              .select(*keys, "_bkt",
-                      F.lag("_edge_last").over(per_bucket).alias("_prev_edge"),
-                      F.lead("_edge_first").over(per_bucket).alias("_next_edge")))
-
-    joined = local.join(bounds, [*keys, "_bkt"], "left")
-    prev = [F.when(F.col("_first"), F.col(f"_prev_edge.{c}")).otherwise(F.col(f"_lp_{c}"))
-            .alias(f"{prev_prefix}{c}") for c in carry]
-    nxt = [F.when(F.col("_last"), F.col(f"_next_edge.{c}")).otherwise(F.col(f"_ln_{c}"))
-           .alias(f"{next_prefix}{c}") for c in carry]
-    return joined.select(*[F.col(c) for c in df.columns], *prev, *nxt)
+    cross = []
+    if want_prev:
+        lasts = local.filter("_last").select(*keys, "_bkt", edge.alias("_edge"))
+        prev_edges = lasts.select(*keys, F.col("_bkt"), F.lag("_edge").over(per_bucket).alias("_prev_edge"))
+        cross.append(prev_edges)
+    if want_next:
+        firsts = local.filter("_first").select(*keys, "_bkt", edge.alias("_edge"))
+        next_edges = firsts.select(*keys, F.col("_bkt"), F.lead("_edge").over(per_bucket).alias("_next_edge"))
+        cross.append(next_edges)
+    joined = local
+    for c in cross:
+        joined = joined.join(c, [*keys, "_bkt"], "left")
+    out = [F.col(c) for c in df.columns]
+    if want_prev:
+        out += [F.when(F.col("_first"), F.col(f"_prev_edge.{c}")).otherwise(F.col(f"_lp_{c}"))
+                .alias(f"{prev_prefix}{c}") for c in carry]
+    if want_next:
+        out += [F.when(F.col("_last"), F.col(f"_next_edge.{c}")).otherwise(F.col(f"_ln_{c}"))
+                .alias(f"{next_prefix}{c}") for c in carry]
+    return joined.select(*out)

@@ -61,7 +61,7 @@ def enabled_dispatch(catalog: Sequence[R.Rule]) -> dict[str, list[R.Rule]]:
 def score_rows(raw: DataFrame, dispatch: dict[str, list[R.Rule]]) -> DataFrame:
     """Per raw row with a configuration: violations, violation_count and score; text dropped."""
     rules = [r for group in dispatch.values() for r in group]
-    scored = R.evaluate(raw.filter(F.col("raw_config").isNotNull()), rules, dispatch=dispatch)
+    scored = R.evaluate(spread_for_cpu(raw.filter(F.col("raw_config").isNotNull())), rules, dispatch=dispatch)
     return scored.drop("raw_config")
 
 

@@ -108,7 +108,8 @@ def compliance_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_hit_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Each built-in rule predicate on every snapshot, whatever its vendor."""
-    raw = TB.raw_snapshots(spark, folder).filter(F.col("raw_config").isNotNull())
+    raw = TB.spread_for_cpu(TB.raw_snapshots(spark, folder).filter(F.col("raw_config").isNotNull())
+                            .select("id", "raw_config"))
     hits = raw.select(F.col("id").alias("raw_snapshot_id"),
                       *R.hit_columns(R.builtin_rules(catalog(spark, folder))))
     return hits.dropDuplicates(["raw_snapshot_id"])

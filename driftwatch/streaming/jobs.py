@@ -330,7 +330,7 @@ def new_violation_stream(staging: DataFrame, store: Store, checkpoint: str, **tr
         seq_in = on_time.select("device_id", "collected_at", "raw_snapshot_id", "rule_ids", "violations",
                                 F.lit(False).alias("_anchor")).unionByName(anchors)
         seq = with_neighbors(seq_in, ["device_id"], EP.ORDER, ["raw_snapshot_id", "rule_ids"],
-                             next_prefix="_unused_")
+                             next_prefix=None)
         _store_new_alerts(store, _alerts_from_previous(seq.filter(~F.col("_anchor"))))
 
         # Devices with late rows: recompute their alerts on the dates that may have changed.
