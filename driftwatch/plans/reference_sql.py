@@ -524,3 +524,101 @@ SELECT device_id, rule_id, any_value(severity) AS severity, CAST(count(*) AS BIG
        bool_or(resolved_at IS NULL) AS currently_open, min(opened_at) AS first_opened
 FROM episodes GROUP BY device_id, rule_id
 """
+
+COMPLIANCE_HISTORY_SQL = STAGED_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY collected_at DESC, raw_snapshot_id DESC) AS BIGINT) AS pos,
+       raw_snapshot_id AS id, device_id, score, list_transform(violations, lambda v: v.rule_id) AS violations,
+       collected_at AS evaluated_at
+FROM staging
+"""
+
+RULE_HIT_MATRIX_SQL = """
+WITH raw AS (SELECT id, any_value(raw_config) AS raw_config FROM raw_snapshots WHERE raw_config IS NOT NULL GROUP BY id),
+hits AS (
+  SELECT r.id, p.rule_id,
+         CASE p.check_kind
+           WHEN 'require_all' THEN len(p.patterns) > 0 AND NOT list_bool_and(list_transform(p.patterns, lambda x: contains(r.raw_config, x)))
+           WHEN 'forbid_any' THEN len(p.patterns) > 0 AND list_bool_or(list_transform(p.patterns, lambda x: contains(r.raw_config, x)))
+           ELSE false END AS fires
+  FROM raw r CROSS JOIN (SELECT * FROM policy_rules WHERE rule_id IN ('CISCO-001', 'CISCO-002', 'CISCO-003',
+       'CISCO-004', 'CISCO-005', 'JNR-001', 'JNR-002', 'JNR-003', 'JNR-004')) p
+)
+SELECT id AS raw_snapshot_id,
+       bool_or(fires) FILTER (WHERE rule_id = 'CISCO-001') AS cisco_001,
+       bool_or(fires) FILTER (WHERE rule_id = 'CISCO-002') AS cisco_002,
+       bool_or(fires) FILTER (WHERE rule_id = 'CISCO-003') AS cisco_003,
+       bool_or(fires) FILTER (WHERE rule_id = 'CISCO-004') AS cisco_004,
+       bool_or(fires) FILTER (WHERE rule_id = 'CISCO-005') AS cisco_005,
+       bool_or(fires) FILTER (WHERE rule_id = 'JNR-001') AS jnr_001,
+       bool_or(fires) FILTER (WHERE rule_id = 'JNR-002') AS jnr_002,
+       bool_or(fires) FILTER (WHERE rule_id = 'JNR-003') AS jnr_003,
+       bool_or(fires) FILTER (WHERE rule_id = 'JNR-004') AS jnr_004
+FROM hits GROUP BY id
+"""
+
+# Every enabled catalog rule; vendors without enabled rules of their own use the Juniper ones.
+_ENABLED_RULES = """
+, enabled AS (SELECT * FROM policy_rules WHERE enabled),
+own AS (SELECT DISTINCT vendor FROM enabled),
+efired AS (
+  SELECT r.id, e.rule_id, e.severity FROM raw r JOIN enabled e
+    ON e.vendor = CASE WHEN r.vendor IN (SELECT vendor FROM own) THEN r.vendor ELSE 'juniper' END
+  WHERE (e.check_kind = 'require_all' AND len(e.patterns) > 0
+         AND NOT list_bool_and(list_transform(e.patterns, lambda x: contains(r.raw_config, x))))
+     OR (e.check_kind = 'forbid_any' AND len(e.patterns) > 0
+         AND list_bool_or(list_transform(e.patterns, lambda x: contains(r.raw_config, x))))
+), fresh AS (
+  SELECT r.id AS raw_snapshot_id, r.vendor,
+         coalesce(list(f.rule_id ORDER BY f.rule_id) FILTER (WHERE f.rule_id IS NOT NULL), []) AS rule_ids,
+         CAST(greatest(0, 100 - coalesce(sum(CASE f.severity WHEN 'high' THEN 20 WHEN 'medium' THEN 10
+                                                WHEN 'low' THEN 5 ELSE 0 END), 0)) AS DOUBLE) AS score,
+         CAST(count(f.rule_id) AS BIGINT) AS violation_count
+  FROM raw r LEFT JOIN efired f ON f.id = r.id GROUP BY r.id, r.vendor
+)
+"""
+
+CUSTOM_RULE_EVALUATION_SQL = STAGED_SQL + _ENABLED_RULES + "SELECT raw_snapshot_id, vendor, rule_ids, score FROM fresh"
+
+POLICY_ENRICH_SQL = STAGED_SQL + """
+SELECT e.raw_snapshot_id, e.device_id, e.rule_id, e.severity, p.policy_name, p.version, p.name AS rule_name,
+       p.remediation_template
+FROM exploded e LEFT JOIN policy_rules p USING (rule_id)
+"""
+
+# Daily tables of the rows collected by runs up to 11400002000 (dates 02-01..02-20), upserted
+# with the tables of all rows (dates 02-15..03-02).
+DEVICE_DAILY_UPSERT_SQL = STAGED_SQL + """
+, early AS (
+  SELECT s.* FROM staging s JOIN (SELECT id, any_value(pipeline_run) AS run FROM raw_snapshots GROUP BY id) r
+    ON r.id = s.raw_snapshot_id WHERE CAST(r.run AS DECIMAL(38, 0)) <= 11400002000
+), target AS (
+  SELECT CAST(timezone('UTC', collected_at) AS DATE) AS report_date, device_id,
+         arg_max(hostname, (collected_at, raw_snapshot_id)) AS hostname,
+         arg_max(vendor, (collected_at, raw_snapshot_id)) AS vendor,
+         avg(score) AS avg_score, min(score) AS min_score, CAST(sum(violation_count) AS BIGINT) AS violations
+  FROM early WHERE device_id IS NOT NULL GROUP BY 1, 2
+  HAVING CAST(timezone('UTC', max(collected_at)) AS DATE) BETWEEN DATE '2025-02-01' AND DATE '2025-02-20'
+), fresh AS (
+  SELECT * FROM device_daily_all WHERE report_date BETWEEN DATE '2025-02-15' AND DATE '2025-03-02'
+)
+SELECT coalesce(f.report_date, t.report_date) AS report_date, coalesce(f.device_id, t.device_id) AS device_id,
+       CASE WHEN t.device_id IS NOT NULL THEN t.hostname ELSE f.hostname END AS hostname,
+       CASE WHEN t.device_id IS NOT NULL THEN t.vendor ELSE f.vendor END AS vendor,
+       CASE WHEN f.device_id IS NOT NULL THEN f.avg_score ELSE t.avg_score END AS avg_score,
+       CASE WHEN f.device_id IS NOT NULL THEN f.min_score ELSE t.min_score END AS min_score,
+       CASE WHEN f.device_id IS NOT NULL THEN f.violations ELSE t.violations END AS violations
+FROM target t FULL OUTER JOIN fresh f ON t.report_date = f.report_date AND t.device_id = f.device_id
+"""
+
+# Staging as of runs up to 11400002400, plus every other snapshot scored with the enabled rules.
+STAGING_INSERT_NEW_SQL = STAGED_SQL + _ENABLED_RULES + """
+, target AS (
+  SELECT s.raw_snapshot_id, s.score, s.violation_count FROM staging s
+  JOIN (SELECT id, any_value(pipeline_run) AS run FROM raw_snapshots GROUP BY id) r ON r.id = s.raw_snapshot_id
+  WHERE CAST(r.run AS DECIMAL(38, 0)) <= 11400002400
+)
+SELECT raw_snapshot_id, score, violation_count, 'target' AS source FROM target
+UNION ALL
+SELECT raw_snapshot_id, score, violation_count, 'fresh' FROM fresh
+WHERE raw_snapshot_id NOT IN (SELECT raw_snapshot_id FROM target)
+"""

@@ -75,6 +75,12 @@ MORE = [
     ("recent_snapshots", q.recent_snapshots, S.RECENT_SNAPSHOTS_SQL),
     ("device_scan", q.device_scan, S.DEVICE_SCAN_SQL),
     ("quality_score_range", q.quality_score_range, S.QUALITY_SCORE_RANGE_SQL),
+    ("compliance_history", q.compliance_history, S.COMPLIANCE_HISTORY_SQL),
+    ("rule_hit_matrix", q.rule_hit_matrix, S.RULE_HIT_MATRIX_SQL),
+    ("custom_rule_evaluation", q.custom_rule_evaluation, S.CUSTOM_RULE_EVALUATION_SQL),
+    ("policy_enrich", q.policy_enrich, S.POLICY_ENRICH_SQL),
+    ("device_daily_upsert", q.device_daily_upsert, S.DEVICE_DAILY_UPSERT_SQL),
+    ("staging_insert_new", q.staging_insert_new, S.STAGING_INSERT_NEW_SQL),
 ]
 
 
