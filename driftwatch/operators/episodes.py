@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.timecols import hours_between, ts_lit
+from driftwatch.operators.joins import bounded_broadcast
 from driftwatch.operators.sequence import with_neighbors
 from driftwatch.operators.violations import explode_violations
 
@@ -95,7 +96,7 @@ def open_violation_backlog(staging: DataFrame, policy_rules: DataFrame, as_of: d
     before = staging.filter(F.col("collected_at") < ts_lit(as_of))
     open_ep = episodes(before).filter(F.col("resolved_at").isNull())
     templates = policy_rules.select("rule_id", "remediation_template")
-    return (open_ep.join(F.broadcast(templates), "rule_id", "left")
+    return (open_ep.join(bounded_broadcast(templates), "rule_id", "left")
             .select("device_id", "rule_id", "severity", "opened_at", "last_seen",
                     hours_between(ts_lit(as_of), F.col("opened_at")).alias("hours_open"),
                     "remediation_template"))

@@ -104,7 +104,7 @@ def catalog_check(policy_rules: DataFrame, fix_templates: DataFrame) -> DataFram
     """Problems in the policy catalog and templates as (subject, issue) rows; none when clean."""
     t = fix_templates.select(F.col("template_name").alias("remediation_template"),
                              F.col("vendor").alias("_t_vendor"), F.lit(True).alias("_known"))
-    r = policy_rules.join(F.broadcast(t), "remediation_template", "left")
+    r = policy_rules.join(bounded_broadcast(t), "remediation_template", "left")
     named = F.col("remediation_template").isNotNull()
     issues = F.array_compact(F.array(
         F.when(~F.col("severity").isin("high", "medium", "low") | F.col("severity").isNull(),
@@ -118,6 +118,6 @@ def catalog_check(policy_rules: DataFrame, fix_templates: DataFrame) -> DataFram
     rule_issues = r.select(F.col("rule_id").alias("subject"), F.explode(issues).alias("issue"))
     used = policy_rules.select(F.col("remediation_template").alias("template_name")).filter(
         F.col("template_name").isNotNull())
-    unused = (fix_templates.select("template_name").join(F.broadcast(used.distinct()), "template_name", "left_anti")
+    unused = (fix_templates.select("template_name").join(used.distinct(), "template_name", "left_anti")
               .select(F.col("template_name").alias("subject"), F.lit("unused_template").alias("issue")))
     return rule_issues.unionByName(unused)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.timecols import hours_between, ts_lit
+from driftwatch.operators.joins import bounded_broadcast
 
 
 def explode_violations(staging: DataFrame) -> DataFrame:
@@ -24,11 +25,11 @@ def explode_violations(staging: DataFrame) -> DataFrame:
 def policy_enrich(violations: DataFrame, policy_rules: DataFrame) -> DataFrame:
     """Attach policy name, version, rule name and remediation template; unknown rules keep nulls.
 
-    The catalog is a handful of rows and is broadcast, so the violation rows never shuffle.
+    The catalog is broadcast after a size check, so the violation rows never shuffle.
     """
     catalog = policy_rules.select("rule_id", "policy_name", "version",
                                   F.col("name").alias("rule_name"), "remediation_template")
-    return (violations.join(F.broadcast(catalog), "rule_id", "left")
+    return (violations.join(bounded_broadcast(catalog), "rule_id", "left")
             .select("raw_snapshot_id", "device_id", "rule_id", "severity", "policy_name",
                     "version", "rule_name", "remediation_template"))
 
@@ -90,7 +91,7 @@ def rule_pass_rate_daily(staging: DataFrame, dispatch: dict[str, list], fallback
                .withColumn("rule_class", rule_class))
     violated = (dated.select("report_date", "vendor", F.explode("violations.rule_id").alias("rule_id"))
                 .groupBy("report_date", "vendor", "rule_id").agg(F.count(F.lit(1)).alias("violated")))
-    # The applicable-rule table has one row per rule in the catalog.
+    # The applicable-rule table has one row per compiled rule (a checked catalog size).
     grid = checked.join(F.broadcast(applicable), "rule_class")
     return (grid.join(violated, ["report_date", "vendor", "rule_id"], "left")
             .select("report_date", "vendor", "rule_id", F.col("checked").cast("long"),

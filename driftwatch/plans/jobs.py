@@ -76,7 +76,10 @@ def transform_job(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: Stor
         raw = raw.filter(F.col("collected_at") >= ts_lit(since))
     existing = store.read(STAGING, ST.STAGING_STORED)
     fresh = ST.with_collected_date(ST.insert_new(existing, ST.stage(raw, dispatch)))
-    store.append(fresh, STAGING, ["collected_date"])
+    # Sorted within each task by date, device and time, so Parquet row-group statistics
+    # let later scans skip by device and time.
+    store.append(fresh.sortWithinPartitions("collected_date", "device_id", "collected_at"),
+                 STAGING, ["collected_date"])
     old_rejects = store.read(REJECTS, ST.REJECTS).select("raw_snapshot_id")
     store.append(ST.rejects(raw).join(old_rejects, "raw_snapshot_id", "left_anti"), REJECTS)
 
@@ -92,7 +95,7 @@ def ingest_job(landed: DataFrame, devices: DataFrame, store: Store) -> int:
     new = (LD.ingested_rows(matched).join(existing, "id", "left_anti")
            .withColumn("collected_date", utc_date("collected_at")))
     new = new.checkpoint(eager=True)
-    store.append(new, RAW, ["collected_date"])
+    store.append(new.sortWithinPartitions("collected_date", "device_id", "collected_at"), RAW, ["collected_date"])
     old = store.read(LANDING_REJECTS, LANDING_REJECTS_SCHEMA).select("file_path")
     rej = LD.rejected_files(matched).join(old, "file_path", "left_anti").checkpoint(eager=True)
     store.append(rej, LANDING_REJECTS)
