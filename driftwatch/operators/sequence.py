@@ -1,11 +1,16 @@
 """Previous and next row per key, without putting a hot key's whole history in one task.
 
 A window partitioned by the key alone sends every row of a device to one task; one
-device may hold a third of all snapshots. Here rows are first split into time buckets
-(one UTC day by default): a window over (key, bucket) finds neighbours inside a bucket,
-and each bucket's first and last rows look across buckets through a second window over
-the small boundary table (one row per key and bucket). The result equals ``lag`` and
-``lead`` over the key alone, for any order whose first column decides the bucket.
+device may hold a third of all snapshots. Here rows are first split into time buckets: a
+window over (key, bucket) finds neighbours inside a bucket, and each bucket's first and
+last rows look across buckets through a second window over the small boundary table
+(one row per key and bucket). The result equals ``lag`` and ``lead`` over the key alone,
+for any order whose first column decides the bucket.
+
+By default a bucket is one UTC day, and a (key, day) holding more than ``hot_rows`` rows
+is cut into equal time slices of that day so that no slice should hold many more; the
+hot (key, day) list is found with a partially aggregated count and, up to a bound,
+broadcast.
 
 By default the windowed rows are checkpointed (a reliable checkpoint in the session's
 checkpoint folder), so calling this runs one job.
@@ -18,17 +23,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwatch.functions.timecols import utc_date
+from driftwatch.functions.timecols import MICROS_PER_DAY
+
+# A (key, day) with more rows than this is cut into time slices.
+HOT_ROWS = 1_000_000
+_SLICES = 1_000_000
+
+
+MAX_HOT_DAYS = 100_000
+
+
+def _day_slices(df: DataFrame, keys: list[str], ts: str, hot_rows: int) -> tuple[Column, DataFrame | None]:
+    """The UTC day number of ``ts``, and the (key, day) pairs with more than ``hot_rows`` rows
+    with the number of time slices to cut each into (None when no day is hot).
+
+    The count is one partially aggregated pass over key and time columns. At most
+    ``MAX_HOT_DAYS`` hot pairs are brought to the driver and broadcast; beyond that the
+    pairs stay distributed and are joined by a shuffle.
+    """
+    day = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("long")
+    hot = (df.groupBy(*keys, day.alias("_day")).count()
+           .filter(F.col("count") > hot_rows)
+           .select(*keys, "_day", F.least(F.ceil(F.col("count") / F.lit(hot_rows)), F.lit(_SLICES - 1))
+                   .cast("long").alias("_parts")))
+    found = hot.limit(MAX_HOT_DAYS + 1).collect()
+    if not found:
+        return day, None
+    if len(found) > MAX_HOT_DAYS:
+        return day, hot
+    return day, F.broadcast(df.sparkSession.createDataFrame(found, hot.schema))
 
 
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
                    bucket: Column | None = None, prev_prefix: str | None = "prev_",
                    next_prefix: str | None = "next_", drop_repeats_of: str | None = None,
-                   materialize: bool = True) -> DataFrame:
+                   materialize: bool = True, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add ``<prev_prefix><c>`` and ``<next_prefix><c>`` for each ``c`` in ``carry``.
 
     ``order`` must be a total order within a key, ascending, and ``bucket`` non-decreasing
-    along it (default: the UTC date of ``order[0]``). Key columns must be non-null. A
+    along it (default: UTC days of ``order[0]``, hot ones sliced). Key columns must be non-null. A
     prefix of None skips that side. ``drop_repeats_of`` names a column whose repeated
     values are exact copies of one row (same key and order); all but one are dropped inside
     the same window partitions, so removing them costs no shuffle of its own.
@@ -37,14 +70,27 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], car
     """
     keys, order, carry = list(keys), list(order), list(carry)
     want_prev, want_next = prev_prefix is not None, next_prefix is not None
-    bkt = utc_date(order[0]) if bucket is None else bucket
     w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
-    base = df.withColumn("_bkt", bkt)
+    if bucket is None:
+        if materialize:
+            # The input is read twice (hot-day count, then the window): materialise it once.
+            df = df.checkpoint(eager=True)
+        day, hot = _day_slices(df, keys, order[0], hot_rows)
+        base = df.withColumn("_day", day)
+        if hot is None:
+            base = base.withColumn("_bkt", F.col("_day") * F.lit(_SLICES)).drop("_day")
+        else:
+            base = base.join(hot, [*keys, "_day"], "left")
+            offset = F.unix_micros(order[0]) - F.col("_day") * F.lit(MICROS_PER_DAY)
+            piece = F.coalesce(F.floor(offset * F.col("_parts") / F.lit(MICROS_PER_DAY)), F.lit(0))
+            base = base.withColumn("_bkt", F.col("_day") * F.lit(_SLICES) + piece).drop("_day", "_parts")
+    else:
+        base = df.withColumn("_bkt", bucket)
     if drop_repeats_of is not None:
         same = F.lag(drop_repeats_of).over(w) == F.col(drop_repeats_of)
         base = base.withColumn("_repeat", F.coalesce(same, F.lit(False))).filter(~F.col("_repeat")).drop("_repeat")
-    # Read three times below (edges and the final join): by default materialised once, so
-    # the input's lineage (often a scan and scoring of config text) runs once.
+    # Read two or three times below (edges and the final join): by default materialised
+    # once, so the window's shuffle runs once.
     local = base.select(
         "*",
         *([F.lag(c).over(w).alias(f"_lp_{c}") for c in carry] if want_prev else []),

@@ -81,12 +81,16 @@ def test_render_against_python(spark, sf_mid):
         assert r.status == ("needs_review" if t.needs_review else "ready")
 
 
-@pytest.mark.parametrize("bucket_hours", [1, 24, 24 * 40])
-def test_neighbors_equal_plain_window(spark, odd_dir, bucket_hours):
+@pytest.mark.parametrize("bucket_hours,hot_rows", [(1, None), (24, None), (24 * 40, None), (None, 3), (None, 10**6)])
+def test_neighbors_equal_plain_window(spark, odd_dir, bucket_hours, hot_rows):
     raw = (TB.raw_snapshots(spark, odd_dir).filter("device_id is not null")
            .select("id", "device_id", "collected_at").dropDuplicates(["id"]))
-    bucket = F.floor(F.unix_seconds("collected_at") / (bucket_hours * 3600))
-    got = with_neighbors(raw, ["device_id"], ["collected_at", "id"], ["id"], bucket=bucket)
+    if bucket_hours is None:
+        # Default day buckets; a tiny hot_rows slices nearly every device-day.
+        got = with_neighbors(raw, ["device_id"], ["collected_at", "id"], ["id"], hot_rows=hot_rows)
+    else:
+        bucket = F.floor(F.unix_seconds("collected_at") / (bucket_hours * 3600))
+        got = with_neighbors(raw, ["device_id"], ["collected_at", "id"], ["id"], bucket=bucket)
     w = Window.partitionBy("device_id").orderBy("collected_at", "id")
     want = raw.select("id", F.lag("id").over(w).alias("prev_id"), F.lead("id").over(w).alias("next_id"))
     assert sorted(got.select("id", "prev_id", "next_id").collect()) == sorted(want.collect())
