@@ -205,30 +205,39 @@ def stream_device_daily(store: Store) -> DataFrame:
 
 # -------------------------------------------------------------- live compliance
 
+LIVE_BUCKETS = 64
+
+
 def live_compliance_stream(staging: DataFrame, store: Store, checkpoint: str, **trigger) -> StreamingQuery:
     """Each device's latest staged snapshot; a late row never replaces a newer one.
 
     A streaming aggregation keeps one ordered struct per device in the state store and
-    emits changed devices each batch; the batch merges them into the live table (greater
-    struct wins, so replays are harmless) and refreshes the fleet KPIs.
+    emits the devices that changed in each batch. The live table is split into hash
+    buckets of device id; a batch rewrites only the buckets of its changed devices,
+    keeping the greater struct per device (so replays are harmless), then refreshes the
+    fleet KPIs from the live table.
     """
     latest = (staging.filter(F.col("device_id").isNotNull())
               .groupBy("device_id")
               .agg(F.max(F.struct("collected_at", "raw_snapshot_id", "hostname", "vendor", "score",
                                   F.transform("violations", lambda v: v["rule_id"]).alias("rule_ids")))
                    .alias("_l")))
+    bucket = F.pmod(F.xxhash64("device_id"), F.lit(LIVE_BUCKETS)).cast("int")
 
     def batch(df: DataFrame, epoch: int) -> None:
-        current = store.read(LIVE, LIVE_SCHEMA)
-        merged = (current.select("device_id", F.struct("collected_at", "raw_snapshot_id", "hostname", "vendor",
-                                                        "score", "rule_ids").alias("_l"))
-                  .unionByName(df.select("device_id", "_l"))
-                  .groupBy("device_id").agg(F.max("_l").alias("_l")))
+        changed = df.select("device_id", "_l").withColumn("bucket", bucket).checkpoint(eager=True)
+        touched = [r[0] for r in changed.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        current = (store.read(LIVE, LIVE_STORED).filter(F.col("bucket").isin(touched))
+                   .select("device_id", F.struct("collected_at", "raw_snapshot_id", "hostname", "vendor",
+                                                 "score", "rule_ids").alias("_l"), "bucket"))
+        merged = (current.unionByName(changed)
+                  .groupBy("device_id", "bucket").agg(F.max("_l").alias("_l")))
         out = merged.select("device_id", "_l.raw_snapshot_id", "_l.hostname", "_l.vendor", "_l.score",
-                            "_l.rule_ids", V.band(F.col("_l.score")).alias("band"), "_l.collected_at")
-        store.overwrite(out.checkpoint(eager=True), LIVE)
-        live = store.read(LIVE, LIVE_SCHEMA)
-        store.overwrite(V.fleet_posture(live), KPIS)
+                            "_l.rule_ids", V.band(F.col("_l.score")).alias("band"), "_l.collected_at", "bucket")
+        store.overwrite_partitions(out, LIVE, ["bucket"])
+        store.overwrite(V.fleet_posture(live_table(store)), KPIS)
 
     return _start(latest, batch, checkpoint, output_mode="update", **trigger)
 
@@ -243,6 +252,7 @@ LIVE_SCHEMA = T.StructType([
     T.StructField("band", T.StringType()),
     T.StructField("collected_at", T.TimestampType()),
 ])
+LIVE_STORED = T.StructType(LIVE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
 
 
 # ------------------------------------------------------------ new violations
@@ -382,7 +392,7 @@ def raw_rows(store: Store) -> DataFrame:
 
 
 def live_table(store: Store) -> DataFrame:
-    return store.read(LIVE, LIVE_SCHEMA)
+    return store.read(LIVE, LIVE_STORED).select(*[f.name for f in LIVE_SCHEMA.fields])
 
 
 __all__ = [
