@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ACTIONS = ("create", "update", "delete")
 VENDORS = ("cisco", "juniper")
@@ -189,8 +188,3 @@ def referenced_devices(*tables: DataFrame) -> DataFrame:
         out = ids if out is None else out.unionByName(ids)
     return out.distinct()
 
-
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("outcome", T.StringType()),
-])

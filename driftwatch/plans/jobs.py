@@ -245,7 +245,8 @@ def rescore_history(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: St
 
 
 __all__ = [
-    "transform_job", "rollup_backfill", "anomaly_job", "alert_history_backfill",
-    "notification_run", "quality_gate", "rescore_history", "staged_table",
-    "device_daily_table", "fleet_daily_table", "alerts_table", "utc_date",
+    "transform_job", "ingest_job", "inventory_apply_job", "rollup_backfill", "anomaly_job",
+    "alert_history_backfill", "store_alerts", "notification_run", "acknowledge_alerts", "quality_gate",
+    "rescore_history", "staged_table", "raw_table", "device_daily_table", "fleet_daily_table",
+    "alerts_table", "audit_table", "inventory_version",
 ]

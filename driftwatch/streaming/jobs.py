@@ -34,7 +34,6 @@ from driftwatch.operators import staging as ST
 from driftwatch.operators import views as V
 from driftwatch.operators.sequence import with_neighbors
 from driftwatch.plans import jobs as J
-from driftwatch.sources import landing as LD
 from driftwatch.sources import tables as TB
 from driftwatch.sources.store import Store
 
@@ -398,5 +397,5 @@ def live_table(store: Store) -> DataFrame:
 __all__ = [
     "file_stream", "ingest_stream", "scoring_stream", "rollup_stream", "live_compliance_stream",
     "new_violation_stream", "stream_alerts", "stream_device_daily", "new_violation_table",
-    "staged_rows", "raw_rows", "live_table", "TB", "LD",
+    "staged_rows", "raw_rows", "live_table",
 ]
