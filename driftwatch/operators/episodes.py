@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions.timecols import hours_between, ts_lit
 from driftwatch.operators.joins import bounded_broadcast
-from driftwatch.operators.sequence import with_neighbors
+from driftwatch.operators.sequence import with_neighbors, with_ordinal
 from driftwatch.operators.violations import explode_violations
 
 ORDER = ["collected_at", "raw_snapshot_id"]
@@ -50,13 +50,18 @@ def new_violation_alerts(staging: DataFrame) -> DataFrame:
                     F.col("prev_raw_snapshot_id").alias("previous_snapshot_id")))
 
 
-def episodes(staging: DataFrame) -> DataFrame:
+def episodes(staging: DataFrame, lengths: bool = False) -> DataFrame:
     """One row per violation episode: device, rule, severity, opened_at, last_seen,
-    resolved_at (null while open)."""
-    snaps = with_neighbors(_with_rule_ids(staging), ["device_id"], ORDER,
-                           ["rule_ids", "collected_at"])
+    resolved_at (null while open); with ``lengths``, also ``snapshots``, the number of
+    consecutive snapshots in the episode."""
+    snaps = _with_rule_ids(staging)
+    if lengths:
+        snaps = with_ordinal(snaps, ["device_id"], ORDER)
+    else:
+        snaps = snaps.withColumn("seq", F.lit(0).cast("long"))
+    snaps = with_neighbors(snaps, ["device_id"], ORDER, ["rule_ids", "collected_at"])
     sight = snaps.select(
-        "device_id", "raw_snapshot_id", "collected_at", "next_collected_at",
+        "device_id", "raw_snapshot_id", "collected_at", "next_collected_at", "seq",
         F.coalesce(F.col("prev_rule_ids"), F.array()).alias("_prev_ids"),
         F.col("next_rule_ids").alias("_next_ids"),
         F.explode("violations").alias("_v"))
@@ -66,17 +71,20 @@ def episodes(staging: DataFrame) -> DataFrame:
     bounds = (sight.withColumn("_start", starts).withColumn("_end", ends)
               .filter(F.col("_start") | F.col("_end"))
               .select("device_id", rule.alias("rule_id"), F.col("_v.severity").alias("severity"),
-                      "raw_snapshot_id", "collected_at", "next_collected_at", "_start", "_end"))
+                      "raw_snapshot_id", "collected_at", "next_collected_at", "seq", "_start", "_end"))
     # Boundaries alternate start .. end within (device, rule): an end that is not itself a
     # start belongs to the episode opened by the boundary just before it.
-    paired = with_neighbors(bounds, ["device_id", "rule_id"], ORDER, ["collected_at"],
+    paired = with_neighbors(bounds, ["device_id", "rule_id"], ORDER, ["collected_at", "seq"],
                             next_prefix=None)
-    return (paired.filter("_end")
-            .select("device_id", "rule_id", "severity",
-                    F.when(F.col("_start"), F.col("collected_at"))
-                    .otherwise(F.col("prev_collected_at")).alias("opened_at"),
-                    F.col("collected_at").alias("last_seen"),
-                    F.col("next_collected_at").alias("resolved_at")))
+    out = (paired.filter("_end")
+           .select("device_id", "rule_id", "severity",
+                   F.when(F.col("_start"), F.col("collected_at"))
+                   .otherwise(F.col("prev_collected_at")).alias("opened_at"),
+                   F.col("collected_at").alias("last_seen"),
+                   F.col("next_collected_at").alias("resolved_at"),
+                   (F.col("seq") - F.when(F.col("_start"), F.col("seq")).otherwise(F.col("prev_seq")) + 1)
+                   .alias("snapshots")))
+    return out if lengths else out.drop("snapshots")
 
 
 def mttr_episodes(staging: DataFrame) -> DataFrame:
@@ -122,3 +130,16 @@ def chronic_violations(staging: DataFrame) -> DataFrame:
                  F.bool_or(~resolved).alias("currently_open"),
                  F.min("opened_at").alias("first_opened"))
             .orderBy(F.desc("episodes"), "device_id", "rule_id"))
+
+
+def rule_fire_streaks(staging: DataFrame) -> DataFrame:
+    """Per device and rule: the longest run of consecutive snapshots listing the rule, the
+    run still open at the device's latest snapshot (0 if none), and the number of runs.
+    Longest first."""
+    ep = episodes(staging, lengths=True)
+    open_run = F.when(F.col("resolved_at").isNull(), F.col("snapshots")).otherwise(F.lit(0))
+    return (ep.groupBy("device_id", "rule_id")
+            .agg(F.max("snapshots").cast("long").alias("longest_streak"),
+                 F.max(open_run).cast("long").alias("current_streak"),
+                 F.count(F.lit(1)).alias("streaks"))
+            .orderBy(F.desc("longest_streak"), "device_id", "rule_id"))

@@ -54,6 +54,45 @@ def _day_slices(df: DataFrame, keys: list[str], ts: str, hot_rows: int) -> tuple
     return day, F.broadcast(df.sparkSession.createDataFrame(found, hot.schema))
 
 
+def _with_buckets(df: DataFrame, keys: list[str], ts: str, bucket: Column | None, materialize: bool,
+                  hot_rows: int) -> DataFrame:
+    """Add ``_bkt``: the given bucket, or UTC days with hot (key, day) pairs sliced."""
+    if bucket is not None:
+        return df.withColumn("_bkt", bucket)
+    if materialize:
+        # The input is read twice (hot-day count, then the window): materialise it once.
+        df = df.checkpoint(eager=True)
+    day, hot = _day_slices(df, keys, ts, hot_rows)
+    base = df.withColumn("_day", day)
+    if hot is None:
+        return base.withColumn("_bkt", F.col("_day") * F.lit(_SLICES)).drop("_day")
+    base = base.join(hot, [*keys, "_day"], "left")
+    offset = F.unix_micros(ts) - F.col("_day") * F.lit(MICROS_PER_DAY)
+    piece = F.coalesce(F.floor(offset * F.col("_parts") / F.lit(MICROS_PER_DAY)), F.lit(0))
+    return base.withColumn("_bkt", F.col("_day") * F.lit(_SLICES) + piece).drop("_day", "_parts")
+
+
+def with_ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "seq",
+                 bucket: Column | None = None, materialize: bool = True, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Add the 1-based position of each row within its key in ``order`` (ascending, total).
+
+    Rows are numbered inside (key, bucket) windows; each bucket's offset is the running
+    total of the earlier buckets' counts, computed over the small per-bucket table, so no
+    task numbers a whole hot key.
+    """
+    keys, order = list(keys), list(order)
+    base = _with_buckets(df, keys, order[0], bucket, materialize, hot_rows)
+    w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
+    local = base.withColumn("_rn", F.row_number().over(w))
+    if materialize:
+        local = local.checkpoint(eager=True)
+    earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (local.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    return (local.join(offsets.select(*keys, "_bkt", "_off"), [*keys, "_bkt"])
+            .select(*[F.col(c) for c in df.columns], (F.col("_off") + F.col("_rn")).cast("long").alias(name)))
+
+
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
                    bucket: Column | None = None, prev_prefix: str | None = "prev_",
                    next_prefix: str | None = "next_", drop_repeats_of: str | None = None,
@@ -71,21 +110,7 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], car
     keys, order, carry = list(keys), list(order), list(carry)
     want_prev, want_next = prev_prefix is not None, next_prefix is not None
     w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
-    if bucket is None:
-        if materialize:
-            # The input is read twice (hot-day count, then the window): materialise it once.
-            df = df.checkpoint(eager=True)
-        day, hot = _day_slices(df, keys, order[0], hot_rows)
-        base = df.withColumn("_day", day)
-        if hot is None:
-            base = base.withColumn("_bkt", F.col("_day") * F.lit(_SLICES)).drop("_day")
-        else:
-            base = base.join(hot, [*keys, "_day"], "left")
-            offset = F.unix_micros(order[0]) - F.col("_day") * F.lit(MICROS_PER_DAY)
-            piece = F.coalesce(F.floor(offset * F.col("_parts") / F.lit(MICROS_PER_DAY)), F.lit(0))
-            base = base.withColumn("_bkt", F.col("_day") * F.lit(_SLICES) + piece).drop("_day", "_parts")
-    else:
-        base = df.withColumn("_bkt", bucket)
+    base = _with_buckets(df, keys, order[0], bucket, materialize, hot_rows)
     if drop_repeats_of is not None:
         same = F.lag(drop_repeats_of).over(w) == F.col(drop_repeats_of)
         base = base.withColumn("_repeat", F.coalesce(same, F.lit(False))).filter(~F.col("_repeat")).drop("_repeat")

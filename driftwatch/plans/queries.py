@@ -579,3 +579,8 @@ def weekly_compliance_report(spark: SparkSession, folder: str, as_of: dt.datetim
 def chronic_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per device and rule: recurring violation episodes and how long they stayed open."""
     return EP.chronic_violations(staging(spark, folder))
+
+
+def rule_fire_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and rule: longest and current runs of consecutive violating snapshots."""
+    return EP.rule_fire_streaks(staging(spark, folder))

@@ -622,3 +622,18 @@ UNION ALL
 SELECT raw_snapshot_id, score, violation_count, 'fresh' FROM fresh
 WHERE raw_snapshot_id NOT IN (SELECT raw_snapshot_id FROM target)
 """
+
+RULE_FIRE_STREAKS_SQL = STAGED_SQL + _DEVICE_SEQ + """
+, sight AS (
+  SELECT s.device_id, s.rn, s.next_at, v.rule_id,
+         s.rn - row_number() OVER (PARTITION BY s.device_id, v.rule_id ORDER BY s.rn) AS island
+  FROM seq s, LATERAL (SELECT unnest(s.violations) AS v) u(v)
+), runs AS (
+  SELECT device_id, rule_id, max(rn) - min(rn) + 1 AS len, bool_or(next_at IS NULL) AS is_open
+  FROM sight GROUP BY device_id, rule_id, island
+)
+SELECT device_id, rule_id, CAST(max(len) AS BIGINT) AS longest_streak,
+       CAST(coalesce(max(len) FILTER (WHERE is_open), 0) AS BIGINT) AS current_streak,
+       CAST(count(*) AS BIGINT) AS streaks
+FROM runs GROUP BY device_id, rule_id
+"""

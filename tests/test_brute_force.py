@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from driftwatch.operators import commands as CM
-from driftwatch.operators.sequence import with_neighbors
+from driftwatch.operators.sequence import with_neighbors, with_ordinal
 from driftwatch.plans import queries as q
 from driftwatch.sources import tables as TB
 
@@ -126,3 +126,13 @@ def test_reachability_markers(spark):
     df = spark.createDataFrame(rows, TB.COMMAND_OUTPUTS)
     got = {r.device_id: (r.pings, r.reachable_pings, r.reachable) for r in CM.reachability(df).collect()}
     assert got == {5: (2, 1, False), 6: (1, 0, False)}
+
+
+@pytest.mark.parametrize("hot_rows", [3, 10**6])
+def test_ordinal_equals_row_number(spark, odd_dir, hot_rows):
+    raw = (TB.raw_snapshots(spark, odd_dir).filter("device_id is not null")
+           .select("id", "device_id", "collected_at").dropDuplicates(["id"]))
+    got = with_ordinal(raw, ["device_id"], ["collected_at", "id"], hot_rows=hot_rows)
+    w = Window.partitionBy("device_id").orderBy("collected_at", "id")
+    want = raw.select("id", F.row_number().over(w).cast("long").alias("seq"))
+    assert sorted(got.select("id", "seq").collect()) == sorted(want.collect())

@@ -69,6 +69,7 @@ MORE = [
     ("remediation_plan", q.remediation_plan, S.REMEDIATION_PLAN_SQL),
     ("ingest_summary", q.ingest_summary, S.INGEST_SUMMARY_SQL),
     ("chronic_violations", q.chronic_violations, S.CHRONIC_VIOLATIONS_SQL),
+    ("rule_fire_streaks", q.rule_fire_streaks, S.RULE_FIRE_STREAKS_SQL),
     ("pending_alerts", q.pending_alerts, S.PENDING_ALERTS_SQL),
     ("weekly_anomaly_count", q.weekly_anomaly_count, S.WEEKLY_ANOMALY_COUNT_SQL),
     ("layer_summary", q.layer_summary, S.LAYER_SUMMARY_SQL),
