@@ -3,12 +3,14 @@
 Requests apply one at a time in (requested_at, request_id) order, and whether one is
 accepted can depend on earlier ones (a hostname freed by a rename, an id deleted
 before). Rather than replaying the log in one task, each round evaluates every request
-at once against the inventory's history implied by the previous round's decisions:
-per-device intervals of (hostname, alive) built from accepted requests, looked up with
-equi-joins on device id and on hostname plus a range condition on the order key. A
-request's decision depends only on earlier requests, so the rounds reach the
-sequential result exactly and stop when no decision changes (usually in two or three
-rounds); each round is checkpointed.
+at once against the inventory's history implied by the previous round's decisions.
+That history is a log of events per device (created, renamed, deleted) and per hostname
+(a device takes it, a device leaves it); a request reads running aggregates of the
+events before it - whether its device exists, its latest hostname, how many devices hold
+the hostname it claims and which - computed with bucketed windows (no pairing of
+requests with events). A request's decision depends only on earlier requests, so the
+rounds reach the sequential result exactly and stop when no decision changes (usually
+in two or three rounds); each round is checkpointed.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwatch.operators.sequence import totals_before, with_neighbors
+
 ACTIONS = ("create", "update", "delete")
 VENDORS = ("cisco", "juniper")
 FIELDS = ("hostname", "ip", "vendor", "platform", "port")
@@ -27,11 +31,6 @@ _MIN_TS = "0001-01-01 00:00:00"
 _MIN_ID = -(1 << 63)
 
 
-def _before(t1: str, r1: str, t2: str, r2: str) -> Column:
-    """(t1, r1) < (t2, r2) in request order."""
-    return (F.col(t1) < F.col(t2)) | ((F.col(t1) == F.col(t2)) & (F.col(r1) < F.col(r2)))
-
-
 def prepare(requests: DataFrame) -> DataFrame:
     """One row per request id, with its static (state-independent) outcome, if any."""
     req = requests.dropDuplicates(["request_id"])
@@ -51,53 +50,60 @@ def prepare(requests: DataFrame) -> DataFrame:
                       ((action == "update") & F.array_contains(sup, "hostname")).alias("_renames"))
 
 
-def _intervals(devices: DataFrame, decided: DataFrame) -> DataFrame:
-    """Per device, the spans of request order over which it holds a hostname and exists."""
-    from pyspark.sql import Window
-
+def _device_events(devices: DataFrame, decided: DataFrame) -> DataFrame:
+    """Per device, the events that set its hostname or existence, in request order:
+    initial rows and accepted creates (alive +1), accepted renames (0) and deletes (-1)."""
     initial = devices.select(F.col("id").alias("device_id"), F.to_timestamp(F.lit(_MIN_TS)).alias("t"),
-                             F.lit(_MIN_ID).cast("long").alias("rid"), "hostname", F.lit(True).alias("alive"))
+                             F.lit(_MIN_ID).cast("long").alias("rid"), "hostname", F.lit(1).alias("alive"))
     acc = decided.filter(F.col("outcome").isin(*ACCEPTED))
-    creates = acc.filter(F.col("action") == "create").select(
-        F.col("target_id").alias("device_id"), F.col("requested_at").alias("t"),
-        F.col("request_id").alias("rid"), "hostname", F.lit(True).alias("alive"))
-    renames = acc.filter((F.col("action") == "update") & F.col("_renames")).select(
-        F.col("target_id").alias("device_id"), F.col("requested_at").alias("t"),
-        F.col("request_id").alias("rid"), "hostname", F.lit(True).alias("alive"))
-    deletes = acc.filter(F.col("action") == "delete").select(
-        F.col("target_id").alias("device_id"), F.col("requested_at").alias("t"),
-        F.col("request_id").alias("rid"), F.lit(None).cast("string").alias("hostname"), F.lit(False).alias("alive"))
-    events = initial.unionByName(creates).unionByName(renames).unionByName(deletes)
-    w = Window.partitionBy("device_id").orderBy("t", "rid")
-    return events.select("device_id", "hostname", "alive", F.col("t").alias("start_t"), F.col("rid").alias("start_r"),
-                         F.lead("t").over(w).alias("end_t"), F.lead("rid").over(w).alias("end_r"))
-
-
-def _holds_at(req_t: str, req_r: str) -> Column:
-    """Interval covers the moment just before the request."""
-    starts_before = _before("start_t", "start_r", req_t, req_r)
-    ends_after = F.col("end_t").isNull() | ~_before("end_t", "end_r", req_t, req_r)
-    return starts_before & ends_after
+
+    def events(cond: Column, hostname: Column, alive: int) -> DataFrame:
+        return acc.filter(cond).select(F.col("target_id").alias("device_id"), F.col("requested_at").alias("t"),
+                                       F.col("request_id").alias("rid"), hostname.alias("hostname"),
+                                       F.lit(alive).alias("alive"))
+
+    return (initial
+            .unionByName(events(F.col("action") == "create", F.col("hostname"), 1))
+            .unionByName(events((F.col("action") == "update") & F.col("_renames"), F.col("hostname"), 0))
+            .unionByName(events(F.col("action") == "delete", F.lit(None).cast("string"), -1)))
+
+
+def _hostname_events(device_events: DataFrame) -> DataFrame:
+    """+1 (and +device id) when a device takes a hostname, -1 (and -id) when it leaves it."""
+    nxt = with_neighbors(device_events, ["device_id"], ["t", "rid"], ["t", "rid"], prev_prefix=None)
+    holds = nxt.filter(F.col("alive") >= 0)
+    gains = holds.select("hostname", "t", "rid", F.lit(1).alias("d_count"), F.col("device_id").alias("d_id"))
+    losses = (holds.filter(F.col("next_t").isNotNull())
+              .select("hostname", F.col("next_t").alias("t"), F.col("next_rid").alias("rid"),
+                      F.lit(-1).alias("d_count"), (-F.col("device_id")).alias("d_id")))
+    return gains.unionByName(losses).filter(F.col("hostname").isNotNull())
 
 
 def _decide(prepared: DataFrame, devices: DataFrame, decided: DataFrame, referenced: DataFrame) -> DataFrame:
-    iv = _intervals(devices, decided)
+    dev_events = (_device_events(devices, decided)
+                  .withColumn("_host", F.struct("t", "rid", "hostname")).checkpoint(eager=True))
     base = decided.select("request_id", "action", "target_id", "hostname", "requested_at", "_static",
                           "_null_required", "_bad_vendor_upd", "_renames", "_referenced")
-    # State of the target device just before each update or delete.
-    tgt = (base.filter(F.col("action").isin("update", "delete"))
-           .select("request_id", F.col("target_id").alias("device_id"), "requested_at")
-           .join(iv.select("device_id", "alive", F.col("hostname").alias("_host_before"), "start_t", "start_r",
-                           "end_t", "end_r"), "device_id")
-           .filter(_holds_at("requested_at", "request_id"))
-           .select("request_id", F.col("alive").alias("_exists"), "_host_before"))
-    # Whether another live device holds the requested hostname just before the request.
-    claims = base.filter((F.col("action") == "create") | F.col("_renames")).select(
-        "request_id", F.col("target_id").alias("_self"), "hostname", "requested_at")
-    taken = (claims.join(iv.filter("alive").select("device_id", "hostname", "start_t", "start_r", "end_t", "end_r"),
-                         "hostname")
-             .filter(_holds_at("requested_at", "request_id") & ~F.col("device_id").eqNullSafe(F.col("_self")))
-             .select("request_id").distinct().withColumn("_taken", F.lit(True)))
+    # State of the target device just before each update or delete: the sum of its
+    # existence changes and its latest hostname-setting event.
+    targets = (base.filter(F.col("action").isin("update", "delete"))
+               .select(F.col("target_id").alias("device_id"), F.col("requested_at").alias("t"),
+                       F.col("request_id").alias("rid")))
+    host_events = dev_events.withColumn("_host", F.when(F.col("alive") >= 0, F.col("_host")))
+    tgt = (totals_before(targets, host_events, ["device_id"], "t", "rid",
+                         {"_alive": ("alive", "sum"), "_last": ("_host", "max")})
+           .select(F.col("rid").alias("request_id"), (F.col("_alive") > 0).alias("_exists"),
+                   F.when(F.col("_alive") > 0, F.col("_last.hostname")).alias("_host_before")))
+    # Whether another live device holds the requested hostname just before the request:
+    # the running number of holders and the running sum of their ids (the id when one).
+    claims = (base.filter(((F.col("action") == "create") | F.col("_renames")) & F.col("hostname").isNotNull())
+              .select("hostname", F.col("requested_at").alias("t"), F.col("request_id").alias("rid"),
+                      F.col("target_id").alias("_self")))
+    held = totals_before(claims, _hostname_events(dev_events.drop("_host")), ["hostname"], "t", "rid",
+                         {"_holders": ("d_count", "sum"), "_id_sum": ("d_id", "sum")})
+    taken = held.select(F.col("rid").alias("request_id"),
+                        ((F.col("_holders") >= 2) | ((F.col("_holders") == 1) & (F.col("_id_sum") != F.col("_self"))))
+                        .alias("_taken"))
     j = base.join(tgt, "request_id", "left").join(taken, "request_id", "left")
     exists = F.coalesce(F.col("_exists"), F.lit(False))
     is_taken = F.coalesce(F.col("_taken"), F.lit(False))

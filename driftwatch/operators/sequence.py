@@ -147,3 +147,51 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], car
         out += [F.when(F.col("_last"), F.col(f"_next_edge.{c}")).otherwise(F.col(f"_ln_{c}"))
                 .alias(f"{next_prefix}{c}") for c in carry]
     return joined.select(*out)
+
+
+def totals_before(queries: DataFrame, events: DataFrame, keys: Sequence[str], ts: str, tie: str,
+                  aggs: dict[str, tuple[str, str]], materialize: bool = True,
+                  hot_rows: int = HOT_ROWS) -> DataFrame:
+    """For each query row, aggregates over the events of its key strictly before it.
+
+    Both inputs carry ``keys``, ``ts`` and ``tie`` (a total order within a key); an event
+    at exactly a query's position counts as after it. ``aggs`` maps an output name to
+    (event column, "sum" or "max"). A key's events and queries are cut into (key, day)
+    buckets (hot days sliced); running aggregates inside a bucket come from one window,
+    and earlier buckets' contributions from a running aggregate over the small per-bucket
+    table, so no task holds a hot key's whole history and no pairs are formed.
+    Missing events give 0 for sums and null for maxima.
+    """
+    keys = list(keys)
+    qcols = [c for c in queries.columns if c not in keys + [ts, tie]]
+    ev = events.select(*keys, ts, tie, F.lit(1).alias("_kind"),
+                       *[F.col(src).alias(f"_v_{name}") for name, (src, _) in aggs.items()],
+                       *[F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in qcols])
+    qs = queries.select(*keys, ts, tie, F.lit(0).alias("_kind"),
+                        *[F.lit(None).cast(events.schema[src].dataType).alias(f"_v_{name}")
+                          for name, (src, _) in aggs.items()],
+                        *qcols)
+    both = _with_buckets(ev.unionByName(qs), keys, ts, None, materialize, hot_rows)
+    upto = Window.partitionBy(*keys, "_bkt").orderBy(ts, tie, "_kind").rowsBetween(Window.unboundedPreceding, 0)
+
+    def agg(kind: str, col: Column) -> Column:
+        return F.sum(col) if kind == "sum" else F.max(col)
+
+    running = both.select("*", *[agg(kind, F.col(f"_v_{name}")).over(upto).alias(f"_r_{name}")
+                                 for name, (_, kind) in aggs.items()])
+    if materialize:
+        running = running.checkpoint(eager=True)
+    earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = (running.groupBy(*keys, "_bkt")
+                  .agg(*[agg(kind, F.col(f"_v_{name}")).alias(f"_b_{name}") for name, (_, kind) in aggs.items()]))
+    offsets = per_bucket.select(*keys, "_bkt", *[agg(kind, F.col(f"_b_{name}")).over(earlier).alias(f"_o_{name}")
+                                                 for name, (_, kind) in aggs.items()])
+    out = running.filter(F.col("_kind") == 0).join(offsets, [*keys, "_bkt"])
+    cols = []
+    for name, (_, kind) in aggs.items():
+        r, o = F.col(f"_r_{name}"), F.col(f"_o_{name}")
+        if kind == "sum":
+            cols.append((F.coalesce(r, F.lit(0)) + F.coalesce(o, F.lit(0))).alias(name))
+        else:
+            cols.append(F.when(r.isNull(), o).when(o.isNull(), r).otherwise(F.greatest(r, o)).alias(name))
+    return out.select(*keys, ts, tie, *qcols, *cols)

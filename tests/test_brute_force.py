@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from driftwatch.operators import commands as CM
-from driftwatch.operators.sequence import with_neighbors, with_ordinal
+from driftwatch.operators.sequence import totals_before, with_neighbors, with_ordinal
 from driftwatch.plans import queries as q
 from driftwatch.sources import tables as TB
 
@@ -136,3 +136,25 @@ def test_ordinal_equals_row_number(spark, odd_dir, hot_rows):
     w = Window.partitionBy("device_id").orderBy("collected_at", "id")
     want = raw.select("id", F.row_number().over(w).cast("long").alias("seq"))
     assert sorted(got.select("id", "seq").collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("hot_rows", [2, 10**6])
+def test_totals_before_against_python(spark, hot_rows):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(7)
+    base = dt.datetime(2025, 2, 1)
+    events = [(rnd.randint(1, 3), base + dt.timedelta(hours=rnd.randint(0, 100)), i, rnd.randint(-3, 5))
+              for i in range(300)]
+    queries = [(rnd.randint(1, 4), base + dt.timedelta(hours=rnd.randint(0, 100)), 1000 + i, f"q{i}")
+               for i in range(120)]
+    # Queries that share an event's exact position must not see that event.
+    queries += [(k, t, r, f"same{r}") for k, t, r, _ in events[:20]]
+    ev = spark.createDataFrame(events, "k int, t timestamp, r long, v int")
+    qs = spark.createDataFrame(queries, "k int, t timestamp, r long, name string")
+    got = {row.name: (row.total, row.top) for row in totals_before(
+        qs, ev, ["k"], "t", "r", {"total": ("v", "sum"), "top": ("v", "max")}, hot_rows=hot_rows).collect()}
+    for k, t, r, name in queries:
+        before = [v for ek, et, er, v in events if ek == k and (et, er) < (t, r)]
+        assert got[name] == (sum(before), max(before) if before else None), name
