@@ -28,6 +28,11 @@ DEFAULT_PORT = 22
 ACCEPTED = ("inserted", "updated", "deleted")
 
 _MIN_TS = "0001-01-01 00:00:00"
+
+
+def _day() -> Column:
+    """Request day: the bucket for per-device and per-hostname event windows."""
+    return F.floor(F.unix_micros(F.col("t")) / F.lit(86_400_000_000))
 _MIN_ID = -(1 << 63)
 
 
@@ -70,7 +75,8 @@ def _device_events(devices: DataFrame, decided: DataFrame) -> DataFrame:
 
 def _hostname_events(device_events: DataFrame) -> DataFrame:
     """+1 (and +device id) when a device takes a hostname, -1 (and -id) when it leaves it."""
-    nxt = with_neighbors(device_events, ["device_id"], ["t", "rid"], ["t", "rid"], prev_prefix=None)
+    nxt = with_neighbors(device_events, ["device_id"], ["t", "rid"], ["t", "rid"], prev_prefix=None,
+                         materialize=False, bucket=_day())
     holds = nxt.filter(F.col("alive") >= 0)
     gains = holds.select("hostname", "t", "rid", F.lit(1).alias("d_count"), F.col("device_id").alias("d_id"))
     losses = (holds.filter(F.col("next_t").isNotNull())
@@ -90,8 +96,12 @@ def _decide(prepared: DataFrame, devices: DataFrame, decided: DataFrame, referen
                .select(F.col("target_id").alias("device_id"), F.col("requested_at").alias("t"),
                        F.col("request_id").alias("rid")))
     host_events = dev_events.withColumn("_host", F.when(F.col("alive") >= 0, F.col("_host")))
+    # The request and event logs are small next to snapshot facts and already checkpointed,
+    # so the helpers recompute their windows rather than materialising them, and bucket by
+    # request day without a hot-day count.
     tgt = (totals_before(targets, host_events, ["device_id"], "t", "rid",
-                         {"_alive": ("alive", "sum"), "_last": ("_host", "max")})
+                         {"_alive": ("alive", "sum"), "_last": ("_host", "max")}, materialize=False,
+                         bucket=_day())
            .select(F.col("rid").alias("request_id"), (F.col("_alive") > 0).alias("_exists"),
                    F.when(F.col("_alive") > 0, F.col("_last.hostname")).alias("_host_before")))
     # Whether another live device holds the requested hostname just before the request:
@@ -100,7 +110,8 @@ def _decide(prepared: DataFrame, devices: DataFrame, decided: DataFrame, referen
               .select("hostname", F.col("requested_at").alias("t"), F.col("request_id").alias("rid"),
                       F.col("target_id").alias("_self")))
     held = totals_before(claims, _hostname_events(dev_events.drop("_host")), ["hostname"], "t", "rid",
-                         {"_holders": ("d_count", "sum"), "_id_sum": ("d_id", "sum")})
+                         {"_holders": ("d_count", "sum"), "_id_sum": ("d_id", "sum")}, materialize=False,
+                         bucket=_day())
     taken = held.select(F.col("rid").alias("request_id"),
                         ((F.col("_holders") >= 2) | ((F.col("_holders") == 1) & (F.col("_id_sum") != F.col("_self"))))
                         .alias("_taken"))

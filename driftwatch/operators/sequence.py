@@ -151,7 +151,7 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], car
 
 def totals_before(queries: DataFrame, events: DataFrame, keys: Sequence[str], ts: str, tie: str,
                   aggs: dict[str, tuple[str, str]], materialize: bool = True,
-                  hot_rows: int = HOT_ROWS) -> DataFrame:
+                  hot_rows: int = HOT_ROWS, bucket: Column | None = None) -> DataFrame:
     """For each query row, aggregates over the events of its key strictly before it.
 
     Both inputs carry ``keys``, ``ts`` and ``tie`` (a total order within a key); an event
@@ -159,8 +159,9 @@ def totals_before(queries: DataFrame, events: DataFrame, keys: Sequence[str], ts
     (event column, "sum" or "max"). A key's events and queries are cut into (key, day)
     buckets (hot days sliced); running aggregates inside a bucket come from one window,
     and earlier buckets' contributions from a running aggregate over the small per-bucket
-    table, so no task holds a hot key's whole history and no pairs are formed.
-    Missing events give 0 for sums and null for maxima.
+    table, so no task holds a hot key's whole history and no pairs are formed. A given
+    ``bucket`` (non-decreasing along the order) replaces the day buckets and skips the
+    hot-day count. Missing events give 0 for sums and null for maxima.
     """
     keys = list(keys)
     qcols = [c for c in queries.columns if c not in keys + [ts, tie]]
@@ -171,7 +172,7 @@ def totals_before(queries: DataFrame, events: DataFrame, keys: Sequence[str], ts
                         *[F.lit(None).cast(events.schema[src].dataType).alias(f"_v_{name}")
                           for name, (src, _) in aggs.items()],
                         *qcols)
-    both = _with_buckets(ev.unionByName(qs), keys, ts, None, materialize, hot_rows)
+    both = _with_buckets(ev.unionByName(qs), keys, ts, bucket, materialize, hot_rows)
     upto = Window.partitionBy(*keys, "_bkt").orderBy(ts, tie, "_kind").rowsBetween(Window.unboundedPreceding, 0)
 
     def agg(kind: str, col: Column) -> Column:
@@ -182,7 +183,7 @@ def totals_before(queries: DataFrame, events: DataFrame, keys: Sequence[str], ts
     if materialize:
         running = running.checkpoint(eager=True)
     earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = (running.groupBy(*keys, "_bkt")
+    per_bucket = (both.groupBy(*keys, "_bkt")
                   .agg(*[agg(kind, F.col(f"_v_{name}")).alias(f"_b_{name}") for name, (_, kind) in aggs.items()]))
     offsets = per_bucket.select(*keys, "_bkt", *[agg(kind, F.col(f"_b_{name}")).over(earlier).alias(f"_o_{name}")
                                                  for name, (_, kind) in aggs.items()])
