@@ -125,6 +125,15 @@ def _mapped(docs: DataFrame, rank_lines: bytes, row, schema: str) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame, rank_lines: bytes) -> DataFrame:
+    """Per document: its token ids."""
+
+    def row(codec: ByteBPE, texts: list[str]) -> list[pa.Array]:
+        return [pa.array([ids.astype(np.int32) for ids in codec.encode(texts)], pa.list_(pa.int32()))]
+
+    return _mapped(docs, rank_lines, row, "ids array<int>")
+
+
+def encode_with_offsets(docs: DataFrame, rank_lines: bytes) -> DataFrame:
     """Per document: its ids, and the first and end character of each token."""
 
     def row(codec: ByteBPE, texts: list[str]) -> list[pa.Array]:
@@ -154,7 +163,11 @@ def token_digests(docs: DataFrame, rank_lines: bytes) -> DataFrame:
     return _mapped(docs, rank_lines, row, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
+def tokenizer_ranks(tokenizer_dir: str | None = None) -> bytes:
+    """The rank file of the folder, which defaults to the environment's TOKENIZER_DIR."""
+    return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token counts and digests of every document. The folder of rank files defaults to TOKENIZER_DIR."""
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return token_digests(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks)
+    """Token counts and digests of every document."""
+    return token_digests(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_ranks(tokenizer_dir))

@@ -1,0 +1,39 @@
+"""Connected components of a table of links, by alternating star operations.
+
+Each round replaces links by links to smaller ids: first every node ties its larger neighbours
+to its smallest one, then its smaller neighbours. Links end as one star per component, whose centre is
+the component's smallest id. The rounds needed grow with the logarithm of the longest chain.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """id and root (smallest id of its component, itself included) for every id in the links (u, v)."""
+    low, high = F.least("u", "v"), F.greatest("u", "v")
+    links = links.select(high.alias("u"), low.alias("v")).filter("u > v").distinct().checkpoint()
+    before = _state(links)
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.filter("u > v").distinct().checkpoint()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.explode(F.array(
+            F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct(F.col("u"), F.col("m").alias("v"))
+        )).alias("e")).select("e.*")
+        links = small.filter("u > v").distinct().checkpoint()
+        after = _state(links)
+        if after == before:
+            break
+        before = after
+    return links.select(F.col("u").alias("id"), F.col("v").alias("root")).unionByName(
+        links.select(F.col("v").alias("id"), F.col("v").alias("root")).distinct()
+    )

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftwatch.session import ensure_checkpoint_dir
+
 SCALE = 1024
 PIVOTS = 128
 SAMPLE = 2048
@@ -79,6 +81,7 @@ def _groups(sizes: np.ndarray, pivots: np.ndarray, most: int) -> tuple[np.ndarra
 def top_scores(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
     """query_id, rank, vec_id and score of the `k` best vectors of each query; both frames have id and v."""
     spark = data.sparkSession
+    ensure_checkpoint_dir(spark)
     data = data.checkpoint()
     sample = data.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
     width = data.agg(F.max(F.size("v"))).first()[0] or 0

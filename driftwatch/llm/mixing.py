@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwatch.llm.words import words
+from driftwatch.session import ensure_checkpoint_dir
 
 BLOCK = 128
 MAX_COPIES = 3
@@ -87,6 +88,7 @@ _DONE = "array<struct<id:bigint,text_hash:bigint,extra:int>>"
 
 def copies(docs: DataFrame, seed: int = 0, max_copies: int = MAX_COPIES, block: int = BLOCK) -> DataFrame:
     """Per id and text hash: source_size, target, size, n_rows and copies. `docs` has id, text_hash, source and size."""
+    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.checkpoint()
     targets = source_targets(docs, max_copies).checkpoint()
     units = docs.groupBy("id", "text_hash", "source").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))

@@ -19,6 +19,8 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftwatch.session import ensure_checkpoint_dir
+
 SLICES = 1 << 14
 POINTS = 64
 SHARDS = 8
@@ -65,6 +67,7 @@ def deal(counts: dict[int, int], n_shards: int, points: int = POINTS, slices: in
 
 def shard_rows(docs: DataFrame, n_shards: int = SHARDS) -> DataFrame:
     """Adds shard and slot (numbered from 0 without gaps in each shard). `docs` has doc_id, size and text_crc32."""
+    ensure_checkpoint_dir(docs.sparkSession)
     place = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("text_crc32", "size"))
     placed = docs.withColumn("place", place).withColumn("piece", F.pmod("place", F.lit(SLICES)).cast("int")).checkpoint()
     counts = {r["piece"]: r["count"] for r in placed.groupBy("piece").count().collect()}
