@@ -37,9 +37,6 @@ CHECK_KINDS = ("require_all", "forbid_any")
 # Vendors that have their own rule set; every other vendor is checked with the fallback set.
 FALLBACK_VENDOR = "juniper"
 
-# A policy catalog is small by nature; refuse one that is not.
-MAX_CATALOG_RULES = 5_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -59,13 +56,11 @@ class Rule:
         return SEVERITY_DEDUCTIONS.get(self.severity, 0)
 
 
-def load_catalog(policy_rules: DataFrame, max_rules: int = MAX_CATALOG_RULES) -> list[Rule]:
-    """Read the policy catalog into rule specs, refusing one larger than ``max_rules``."""
+def load_catalog(policy_rules: DataFrame) -> list[Rule]:
+    """Read the policy catalog, a fixed table, into rule specs."""
     cols = ["rule_id", "vendor", "severity", "description", "check_kind", "patterns",
             "enabled", "remediation_template"]
-    rows = policy_rules.select(*cols).limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"policy catalog has more than {max_rules} rules")
+    rows = policy_rules.select(*cols).collect()
     rules = [
         Rule(
             rule_id=r.rule_id, vendor=r.vendor, severity=r.severity, description=r.description,

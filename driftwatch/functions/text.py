@@ -11,5 +11,5 @@ def config_lines(text: Column) -> Column:
 
     Lines otherwise compare exactly (case and spaces matter).
     """
-    lines = F.transform(F.split(text, "\n", -1), lambda l: F.regexp_replace(l, "\r$", ""))
+    lines = F.transform(F.split(text, "\n", -1), lambda l: F.regexp_replace(l, r"\r\z", ""))
     return F.array_distinct(F.filter(lines, lambda l: l != F.lit("")))

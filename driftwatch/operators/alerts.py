@@ -9,15 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwatch.operators.anomaly import ALERT_COLUMNS, ALERT_KEY
+from driftwatch.operators.anomaly import ALERT_COLUMNS, ALERT_KEY, NEW_VIOLATION, SCORE_DROP, VIOLATION_SPIKE
 
-# Chat icon per alert type; any other type gets a bell.
-ALERT_ICONS = {
-    "score_drop": ":red_circle:",
-    "violation_spike": ":warning:",
-    "new_violation": ":large_yellow_circle:",
-}
-DEFAULT_ICON = ":bell:"
+# Symbol that opens an alert's line in a chat message, by alert type.
+SYMBOLS = {SCORE_DROP: "\U0001F4C9", VIOLATION_SPIKE: "\U0001F4C8", NEW_VIOLATION: "\U0001F195"}
+BELL = "\U0001F514"
 
 
 def alert_id(cols: list[str] = ALERT_KEY) -> Column:
@@ -50,29 +46,16 @@ def pending_alerts(alerts: DataFrame, k: int = 20) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def _detail_json() -> Column:
-    detail = F.struct(
-        F.col("z_score"), F.col("latest_score"), F.col("latest_violations"),
-        F.col("avg_7day").alias("7day_avg"))
-    return F.to_json(detail)
-
-
-def _icon(col: Column) -> Column:
-    expr = F.lit(DEFAULT_ICON)
-    for kind, icon in reversed(list(ALERT_ICONS.items())):
-        expr = F.when(col == F.lit(kind), F.lit(icon)).otherwise(expr)
-    return expr
-
-
 def digest(pending: DataFrame) -> DataFrame:
-    """One chat payload ``{"text": ...}`` for the ranked pending alerts; no row when none."""
-    line = F.format_string("%s *%s* (%s) - `%s` | %s", _icon(F.col("alert_type")),
-                           F.col("hostname"), F.col("vendor"), F.col("alert_type"), _detail_json())
-    lines = (pending.select("rank", line.alias("line"))
-             .agg(F.count(F.lit(1)).alias("alert_count"),
-                  F.array_sort(F.collect_list(F.struct("rank", "line"))).alias("_lines")))
-    header = F.format_string("*Configuration compliance: %d anomaly alert(s) detected*", F.col("alert_count"))
-    text = F.concat_ws("\n", header, F.lit(""), F.array_join(F.transform("_lines", lambda x: x["line"]), "\n"))
-    return (lines.filter(F.col("alert_count") > 0)
-            .select(F.col("alert_count").cast("long").alias("alert_count"),
-                    F.to_json(F.struct(text.alias("text"))).alias("payload")))
+    """One chat payload ``{"text": ...}`` that lists the ranked pending alerts; no row when none."""
+    symbol = F.coalesce(F.get(F.array(*(
+        F.lit(s) for s in SYMBOLS.values())), F.array_position(F.lit(list(SYMBOLS)), F.col("alert_type")).cast("int") - 1),
+        F.lit(BELL))
+    figures = F.to_json(F.struct("latest_score", "latest_violations", "avg_7day", "z_score"))
+    line = F.concat_ws(" ", symbol, "hostname", F.concat(F.lit("("), "vendor", F.lit("):")), "alert_type", figures)
+    return (pending.groupBy()
+            .agg(F.count("*").alias("alert_count"), F.sort_array(F.collect_list(F.struct("rank", line.alias("line")))).alias("listed"))
+            .filter(F.col("alert_count") > 0)
+            .select("alert_count", F.to_json(F.struct(F.array_join(F.concat(
+                F.array(F.format_string("Open compliance alerts: %d", "alert_count")), F.col("listed.line")), "\n").alias("text")))
+                .alias("payload")))

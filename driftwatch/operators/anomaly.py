@@ -39,14 +39,18 @@ VIOLATION_SPIKE = "violation_spike"
 NEW_VIOLATION = "new_violation"
 
 
-def device_history(device_daily: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
-    """Daily rows with ``report_date >= date(as_of) - days``, ordered by device and date.
+def recent_days(device_daily: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
+    """Daily rows with ``report_date >= date(as_of) - days``.
 
     ``device_daily`` must already be limited to snapshots collected before ``as_of``.
     """
     lo = as_of_date(as_of) - dt.timedelta(days=days)
-    return (device_daily.filter(F.col("report_date") >= F.lit(lo))
-            .orderBy("device_id", "report_date"))
+    return device_daily.filter(F.col("report_date") >= F.lit(lo))
+
+
+def device_history(device_daily: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
+    """The recent days, ordered by device and date."""
+    return recent_days(device_daily, as_of, days).orderBy("device_id", "report_date")
 
 
 def _z(latest: Column, mean: Column, std: Column) -> Column:

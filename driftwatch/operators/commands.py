@@ -27,7 +27,7 @@ REACHABLE_MARKERS = ("!!!", "Success rate is 100")
 def _field(output: Column, patterns: Sequence[str]) -> Column:
     value = F.lit(None).cast("string")
     for p in reversed(patterns):
-        hit = F.regexp_replace(F.regexp_extract(output, p, 1), "\r$", "")
+        hit = F.regexp_replace(F.regexp_extract(output, p, 1), r"\r\z", "")
         value = F.when(output.rlike(p), hit).otherwise(value)
     return value
 

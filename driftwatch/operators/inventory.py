@@ -130,10 +130,12 @@ def _decide(prepared: DataFrame, devices: DataFrame, decided: DataFrame, referen
     return (prepared.join(j.select("request_id", outcome.alias("outcome"), "_host_before"), "request_id"))
 
 
-def apply_requests(devices: DataFrame, requests: DataFrame, referenced_ids: DataFrame,
-                   max_rounds: int = 100) -> DataFrame:
+def apply_requests(devices: DataFrame, requests: DataFrame, referenced_ids: DataFrame) -> DataFrame:
     """Decide every request. Returns the prepared requests with ``outcome``, ``target_id``
-    (the new id for creates) and ``_host_before`` (target hostname before the request)."""
+    (the new id for creates) and ``_host_before`` (target hostname before the request).
+
+    A request depends on earlier ones only, so each round settles at least the earliest
+    request still open, and the rounds end."""
     max_id = devices.agg(F.max("id")).first()[0] or 0
     prepared = prepare(requests)
     prepared = prepared.withColumn(
@@ -153,7 +155,7 @@ def apply_requests(devices: DataFrame, requests: DataFrame, referenced_ids: Data
              .otherwise(F.lit("deleted")))
     decided = (prepared.withColumn("outcome", first)
                .withColumn("_host_before", F.lit(None).cast("string")).checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:
         nxt = _decide(prepared, devices, decided, refs).checkpoint(eager=True)
         changed = (nxt.select("request_id", F.col("outcome").alias("_o"))
                    .join(decided.select("request_id", "outcome"), "request_id")
@@ -161,7 +163,6 @@ def apply_requests(devices: DataFrame, requests: DataFrame, referenced_ids: Data
         decided = nxt
         if changed == 0:
             return decided
-    raise RuntimeError(f"inventory requests did not settle in {max_rounds} rounds")
 
 
 def final_inventory(devices: DataFrame, decided: DataFrame) -> DataFrame:

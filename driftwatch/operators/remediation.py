@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.operators.joins import bounded_broadcast, join_dimension
 from driftwatch.operators.views import latest_per_key
 from driftwatch.sources.tables import CONTEXT_FIELDS
 
@@ -24,7 +23,7 @@ def latest_violations(staging: DataFrame, devices: DataFrame) -> DataFrame:
     latest = latest_per_key(staging, "device_id", ["collected_at", "raw_snapshot_id"],
                             ["raw_snapshot_id", "violations"])
     known = devices.select(F.col("id").alias("device_id"))
-    return (join_dimension(latest, known, "device_id", "left_semi")
+    return (latest.join(known, "device_id", "left_semi")
             .select("device_id", "raw_snapshot_id", F.posexplode("violations").alias("_pos", "_v"))
             .select("device_id", "raw_snapshot_id", F.col("_v.rule_id").alias("rule_id")))
 
@@ -34,8 +33,8 @@ def _routes(violations: DataFrame, policy_rules: DataFrame, fix_templates: DataF
     templates = fix_templates.select(F.col("template_name").alias("remediation_template"),
                                      "body", "variables", "needs_review",
                                      F.lit(True).alias("_has_template"))
-    return (violations.join(bounded_broadcast(rules), "rule_id", "left")
-            .join(bounded_broadcast(templates), "remediation_template", "left")
+    return (violations.join(F.broadcast(rules), "rule_id", "left")
+            .join(F.broadcast(templates), "remediation_template", "left")
             .withColumn("template_name",
                         F.when(F.col("_has_template"), F.col("remediation_template"))))
 
@@ -81,7 +80,7 @@ def render_plan(staging: DataFrame, devices: DataFrame, policy_rules: DataFrame,
     """Rendered commands per violation of each device's latest snapshot (manual rows apart)."""
     routed = _routes(latest_violations(staging, devices), policy_rules, fix_templates)
     dev = devices.select(F.col("id").alias("device_id"), "hostname", "context")
-    routed = join_dimension(routed, dev, "device_id", "left")
+    routed = routed.join(dev, "device_id", "left")
     manual = (routed.filter(F.col("template_name").isNull())
               .select("device_id", "hostname", "raw_snapshot_id", "rule_id",
                       F.lit(None).cast("string").alias("template_name"), F.lit("manual").alias("status"),
@@ -104,7 +103,7 @@ def catalog_check(policy_rules: DataFrame, fix_templates: DataFrame) -> DataFram
     """Problems in the policy catalog and templates as (subject, issue) rows; none when clean."""
     t = fix_templates.select(F.col("template_name").alias("remediation_template"),
                              F.col("vendor").alias("_t_vendor"), F.lit(True).alias("_known"))
-    r = policy_rules.join(bounded_broadcast(t), "remediation_template", "left")
+    r = policy_rules.join(F.broadcast(t), "remediation_template", "left")
     named = F.col("remediation_template").isNotNull()
     issues = F.array_compact(F.array(
         F.when(~F.col("severity").isin("high", "medium", "low") | F.col("severity").isNull(),

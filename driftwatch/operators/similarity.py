@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.text import config_lines
-from driftwatch.operators.joins import bounded_broadcast
 from driftwatch.operators.views import latest_per_key
 
 
@@ -25,7 +24,7 @@ def latest_line_sets(raw: DataFrame) -> DataFrame:
         "id", "device_id", "vendor", "collected_at")
     latest = latest_per_key(keys, "device_id", ["collected_at", "id"], ["id", "vendor"])
     # One id per device: a bounded broadcast keeps the config text from shuffling.
-    text = raw.select("id", "raw_config").join(bounded_broadcast(latest.select("id")), "id", "left_semi")
+    text = raw.select("id", "raw_config").join(latest.select("id"), "id", "left_semi")
     text = text.dropDuplicates(["id"])
     return (latest.join(text, "id")
             .select("device_id", "vendor", F.array_sort(config_lines(F.col("raw_config"))).alias("lines")))

@@ -73,7 +73,6 @@ def recent_snapshots(raw: DataFrame, k: int = 10, device_id: int | None = None)
     shuffle, so a device with millions of snapshots ships at most k rows per task. Config
     text is fetched only for the kept ids (a size-checked broadcast of k ids per device).
     """
-    from driftwatch.operators.joins import bounded_broadcast
 
     if device_id is not None:
         raw = raw.filter(F.col("device_id") == F.lit(device_id))
@@ -82,7 +81,7 @@ def recent_snapshots(raw: DataFrame, k: int = 10, device_id: int | None = None)
     w = Window.partitionBy("device_id").orderBy(F.desc("collected_at"), F.desc("id"))
     ranked = keys.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     text = (raw.select("id", F.col("raw_config").alias("config"))
-            .join(bounded_broadcast(ranked.select("id")), "id", "left_semi")
+            .join(ranked.select("id"), "id", "left_semi")
             .dropDuplicates(["id"]))
     return (ranked.join(text, "id")
             .select("device_id", "rank", "id", "config", "collected_at",

@@ -37,6 +37,7 @@ RAW = "raw_snapshots"
 LANDING_REJECTS = "landing_rejects"
 AUDIT = "audit_logs"
 DEVICES = "devices"
+QUALITY = "quality_checks"
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -63,17 +64,16 @@ OUTBOX_SCHEMA = T.StructType([
 ])
 
 
-def transform_job(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: Store,
-                  since: dt.date | None = None) -> None:
+QUALITY_SCHEMA = (T.StructType().add("check", "string").add("observed", "long")
+                  .add("threshold", "double").add("passed", "boolean"))
+
+
+def transform_job(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: Store) -> None:
     """Stage every raw snapshot that has no staging row yet; reject null configurations.
 
-    ``since`` limits the scan to snapshots collected on or after that date (late rows land
-    within days, so incremental runs need not re-read all history). Scoring is
-    deterministic, so a retried task writes the same rows; the anti-join on staged ids
-    makes a rerun after a stop add nothing.
+    Scoring is deterministic, so a retried task writes the same rows; the anti-join on
+    staged ids makes a rerun after a stop add nothing.
     """
-    if since is not None:
-        raw = raw.filter(F.col("collected_at") >= ts_lit(since))
     existing = store.read(STAGING, ST.STAGING_STORED)
     fresh = ST.with_collected_date(ST.insert_new(existing, ST.stage(raw, dispatch)))
     # Sorted within each task by date, device and time, so Parquet row-group statistics
@@ -110,7 +110,7 @@ def inventory_apply_job(devices: DataFrame, requests: DataFrame, referenced: Dat
 
     decided = INV.apply_requests(devices, requests, referenced)
     inventory = INV.final_inventory(devices, decided).withColumn("version", F.lit(version))
-    store.append(inventory, DEVICES, ["version"])
+    store.overwrite_partitions(inventory, DEVICES, ["version"])
     existing = store.read(AUDIT, AUDIT_SCHEMA).select("request_id")
     store.append(INV.audit_rows(decided).join(existing, "request_id", "left_anti"), AUDIT)
     store.overwrite(decided.filter(~F.col("outcome").isin(*INV.ACCEPTED))
@@ -222,12 +222,14 @@ def acknowledge_alerts(store: Store, identities: DataFrame) -> None:
     store.overwrite_partitions(updated, ALERTS, ["report_date"])
 
 
-def quality_gate(raw: DataFrame, staging: DataFrame, fail: bool = True) -> DataFrame:
-    """The four checks as rows; with ``fail`` the job raises after reporting all of them."""
-    report = Q.gate_report(raw, staging)
-    if fail:
-        Q.enforce(report)
-    return report
+def quality_gate(raw: DataFrame, staging: DataFrame, store: Store) -> None:
+    """Store the four checks as rows, then raise if any failed."""
+    store.overwrite(Q.gate_report(raw, staging), QUALITY)
+    Q.enforce(quality_report(store))
+
+
+def quality_report(store: Store) -> DataFrame:
+    return store.read(QUALITY, QUALITY_SCHEMA)
 
 
 def rescore_history(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: Store,

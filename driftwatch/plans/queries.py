@@ -9,6 +9,7 @@ results never depend on when a query runs.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -251,7 +252,7 @@ def device_history(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAUL
 
 
 def device_zscores(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return AN.device_zscores(AN.device_history(_device_daily_before(spark, folder, as_of, 7), as_of))
+    return AN.device_zscores(AN.recent_days(_device_daily_before(spark, folder, as_of, 7), as_of))
 
 
 def score_drop_alerts(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -326,8 +327,11 @@ def quality_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """The four checks over staging; the gate job would fail on any failed row."""
-    return J.quality_gate(TB.raw_snapshots(spark, folder), staging(spark, folder), fail=False)
+    """Run the gate over staging and return the four rows it stored, whether it passed or failed."""
+    store = Store(spark, fresh_work_dir(spark, "quality"))
+    with suppress(Q.QualityGateError):
+        J.quality_gate(TB.raw_snapshots(spark, folder), staging(spark, folder), store)
+    return J.quality_report(store)
 
 
 def layer_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -516,7 +520,8 @@ def _referenced(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_insert(spark: SparkSession, folder: str) -> DataFrame:
     devices = TB.devices(spark, folder)
-    decided = INV.apply_requests(devices, _requests(spark, folder, "create"), _referenced(spark, folder))
+    decided = INV.apply_requests(devices, _requests(spark, folder, "create"),
+                                 spark.createDataFrame([], "device_id long"))  # only deletes ask for references
     ok = F.col("outcome") == "inserted"
     return decided.select("request_id", "hostname", "outcome",
                           F.when(ok, F.coalesce("port", F.lit(INV.DEFAULT_PORT))).cast("int").alias("port"))
@@ -524,7 +529,8 @@ def device_insert(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_update(spark: SparkSession, folder: str) -> DataFrame:
     devices = TB.devices(spark, folder)
-    decided = INV.apply_requests(devices, _requests(spark, folder, "update"), _referenced(spark, folder))
+    decided = INV.apply_requests(devices, _requests(spark, folder, "update"),
+                                 spark.createDataFrame([], "device_id long"))  # only deletes ask for references
     after = (F.when((F.col("outcome") == "updated") & F.col("_renames"), F.col("hostname"))
              .otherwise(F.col("_host_before")))
     return decided.select("request_id", "device_id", "outcome", after.alias("hostname_after"))

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.operators.joins import bounded_broadcast
 
 NAME_PATTERN = r"(?:^|/)run-([0-9]+)/([^/]+)__([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?)Z\.cfg$"
 SUPPORTED_VENDORS = ("cisco", "juniper")
@@ -54,7 +53,7 @@ def match_devices(landed: DataFrame, devices: DataFrame) -> DataFrame:
     files = parse_names(landed.dropDuplicates(["file_path"]))
     dev = devices.select(F.col("id").alias("_dev_id"), F.col("hostname").alias("_host"),
                          F.col("vendor").alias("_dev_vendor"))
-    j = files.join(bounded_broadcast(dev), "_host", "left")
+    j = files.join(dev, "_host", "left")
     status = (F.when(F.col("_collected").isNull() | F.col("_host").isNull(), F.lit("bad_name"))
               .when(F.col("_dev_id").isNull(), F.lit("unknown_hostname"))
               .when(~F.col("_dev_vendor").isin(*SUPPORTED_VENDORS) | F.col("_dev_vendor").isNull(),

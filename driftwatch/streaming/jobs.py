@@ -126,9 +126,11 @@ def rollup_stream(staging: DataFrame, store: Store, checkpoint: str, lateness_da
     """
 
     def batch(df: DataFrame, epoch: int) -> None:
-        fresh = _append_arrived(store, df)
+        _append_arrived(store, df)
         old = store.read(WATERMARK, WATERMARK_SCHEMA).agg(F.max("max_event").alias("m"))
-        new = fresh.agg(F.max("collected_at").alias("b"), F.collect_set("collected_date").alias("touched"))
+        # Taken from the whole batch, not from its new rows: a batch that runs again after a
+        # stop has no new rows, but its days may still wait for their repair.
+        new = df.agg(F.max("collected_at").alias("b"), F.collect_set(utc_date("collected_at")).alias("touched"))
         lag = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
         # Two single-row aggregates side by side.
         state = (old.crossJoin(new)
@@ -189,13 +191,15 @@ def _recompute_alert_runs(store: Store, dates: list[dt.date], closed: dt.date, d
         return
     daily = J.device_daily_table(store)
     z = AN.alerts_by_run(daily, runs, days, threshold)
-    store.overwrite_partitions(z, ALERT_RUNS, ["run_date"])
+    # A row without a device keeps each run's partition, so runs left without alerts lose the old ones.
+    empty = store.spark.createDataFrame([(r,) for r in runs], "run_date date")
+    store.overwrite_partitions(z.unionByName(empty, allowMissingColumns=True), ALERT_RUNS, ["run_date"])
 
 
 def stream_alerts(store: Store) -> DataFrame:
     """Alerts of all closed-day runs so far, each identity from its earliest run."""
     runs = store.read(ALERT_RUNS, T.StructType(AN.ALERTS.fields + [T.StructField("run_date", T.DateType())]))
-    return AN.first_alert_per_identity(runs.drop("run_date"))
+    return AN.first_alert_per_identity(runs.filter(F.col("device_id").isNotNull()).drop("run_date"))
 
 
 def stream_device_daily(store: Store) -> DataFrame:
@@ -372,14 +376,20 @@ def _repair_late_devices(store: Store, late_rows: DataFrame, devices: DataFrame)
     scope = history.filter(F.col("collected_date").isin(dates)).select("raw_snapshot_id")
     alerts = (EP.new_violation_alerts(history).join(scope, "raw_snapshot_id", "left_semi")
               .withColumn("collected_date", utc_date("collected_at")))
-    kept = (store.read(NEW_ALERTS, NEW_ALERT_SCHEMA).filter(F.col("collected_date").isin(dates))
+    kept = (_new_alerts(store).filter(F.col("collected_date").isin(dates))
             .join(devices, "device_id", "left_anti"))
     out = kept.unionByName(alerts.select(*[f.name for f in NEW_ALERT_SCHEMA.fields]))
-    store.overwrite_partitions(out, NEW_ALERTS, ["collected_date"])
+    # A row without a device keeps each date's partition, so dates left without alerts lose the old ones.
+    empty = store.spark.createDataFrame([(d,) for d in dates], "collected_date date")
+    store.overwrite_partitions(out.unionByName(empty, allowMissingColumns=True), NEW_ALERTS, ["collected_date"])
+
+
+def _new_alerts(store: Store) -> DataFrame:
+    return store.read(NEW_ALERTS, NEW_ALERT_SCHEMA).filter(F.col("device_id").isNotNull())
 
 
 def new_violation_table(store: Store) -> DataFrame:
-    return store.read(NEW_ALERTS, NEW_ALERT_SCHEMA).drop("collected_date")
+    return _new_alerts(store).drop("collected_date")
 
 
 def staged_rows(store: Store) -> DataFrame:

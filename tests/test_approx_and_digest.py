@@ -55,4 +55,4 @@ def test_no_pending_alerts_gives_no_digest(spark):
                                       "z_score double, latest_score double, latest_violations bigint, avg_7day double")
     assert AL.digest(empty).count() == 0
     unknown = spark.createDataFrame([(1, "drift", "h1", "cisco", 1.0, None, None, None)], empty.schema)
-    assert ":bell:" in json.loads(AL.digest(unknown).first().payload)["text"]
+    assert "\U0001F514" in json.loads(AL.digest(unknown).first().payload)["text"]

@@ -90,12 +90,13 @@ def test_notification_without_pending_alerts_stores_nothing(spark):
 
 def test_quality_gate_reports_then_fails(spark, sf_small):
     raw = TB.raw_snapshots(spark, sf_small)
-    report = {r.check: r for r in J.quality_gate(raw, q.staging(spark, sf_small), fail=False).collect()}
-    assert set(report) == {"nulls", "score_range", "duplicates", "row_counts"}
-    assert report["duplicates"].observed == 0 and report["score_range"].passed
+    store = Store(spark, fresh_work_dir(spark, "gate"))
     with pytest.raises(Q.QualityGateError) as err:
-        J.quality_gate(raw, q.staging(spark, sf_small))
+        J.quality_gate(raw, q.staging(spark, sf_small), store)
     assert "nulls" in str(err.value)
+    report = {r.check: r for r in J.quality_report(store).collect()}
+    assert set(report) == {"nulls", "score_range", "duplicates", "row_counts"}
+    assert report["duplicates"].observed == 0 and report["score_range"].passed
 
 
 def test_ingest_rerun_adds_nothing(spark, sf_small):

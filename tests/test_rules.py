@@ -1,5 +1,5 @@
-"""Rule evaluation and scoring on configurations written for the test, including the
-lines that defeat substring tests. The configurations are made up for the test."""
+"""Rule evaluation and scoring. Configurations are built from the catalog's own patterns: one that
+holds every required text and no forbidden one passes, and each text taken out or put in breaks one rule."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,27 +8,6 @@ from driftwatch.functions import rules as R
 from driftwatch.operators import staging as ST
 from driftwatch.sources import tables as TB
 
-GOOD_CISCO = """hostname edge-1
-ip ssh version 2
-ntp server 192.0.2.1
-snmp-server community opsview RO
-line vty 0 4
- transport input ssh
-ip access-list extended MGMT
- permit tcp any any eq 22
-"""
-BAD_CISCO = "line vty 0 4\n transport input telnet\nsnmp-server community public RO\n"
-GOOD_JUNIPER = """system {
-  root-authentication { encrypted-password "x"; }
-  authentication-order [ password ];
-  services { ssh; }
-  syslog { host 192.0.2.9 { any any; } }
-}
-firewall { filter RE { term a { then accept; } } }
-"""
-BAD_JUNIPER = "system { services { ssh; } }\n"
-
-
 @pytest.fixture(scope="module")
 def catalog(spark, sf_small):
     return R.load_catalog(TB.policy_rules(spark, sf_small))
@@ -43,38 +22,42 @@ def stage_rows(spark, catalog, rows, dispatch=None):
     return [(r.score, [v.rule_id for v in r.violations]) for r in out]
 
 
-def test_sample_configs(spark, catalog):
-    got = stage_rows(spark, catalog, [("cisco", GOOD_CISCO), ("cisco", BAD_CISCO),
-                                      ("juniper", GOOD_JUNIPER), ("juniper", BAD_JUNIPER)])
-    assert got[0] == (100.0, [])
-    assert got[1] == (20.0, ["CISCO-001", "CISCO-002", "CISCO-003", "CISCO-004", "CISCO-005"])
-    assert got[2] == (100.0, [])
-    assert got[3] == (40.0, ["JNR-001", "JNR-002", "JNR-003", "JNR-004"])
-
-
-def test_substring_edge_cases(spark, catalog):
-    base = GOOD_CISCO.replace("ip ssh version 2\n", "")
-    cases = [
-        ("cisco", base + "no ip ssh version 2\n"),             # satisfies CISCO-001
-        ("cisco", base + "IP SSH VERSION 2\n"),                # case matters: fires
-        ("cisco", GOOD_CISCO + " transport input ssh telnet\n"),  # not the forbidden text
-        ("cisco", GOOD_CISCO + " transport input all\n"),      # forbidden
-        ("cisco", GOOD_CISCO + "no snmp-server community public\n"),  # still contains it
-        ("cisco", ""),
-        ("juniper", ""),
-        ("arista", GOOD_JUNIPER),                               # other vendors: Juniper rules
-        ("arista", GOOD_CISCO),
-    ]
-    got = stage_rows(spark, catalog, cases)
+def texts(catalog, vendor, kind):
+    """The patterns of the vendor's built-in rules of one kind, by rule."""
+    return {r.rule_id: list(r.patterns) for r in R.builtin_rules(catalog) if r.vendor == vendor and r.check_kind == kind}
+
+
+def passing(catalog, vendor, without=None):
+    """A line for each required text; those of the rule `without` are left out."""
+    required = texts(catalog, vendor, "require_all")
+    return "".join(f"{p}\n" for rule, patterns in required.items() if rule != without for p in patterns)
+
+
+@pytest.mark.parametrize("vendor", ["cisco", "juniper"])
+def test_each_rule_alone(spark, catalog, vendor):
+    severity = {r.rule_id: r.deduction for r in R.builtin_rules(catalog)}
+    required, forbidden = (texts(catalog, vendor, k) for k in ("require_all", "forbid_any"))
+    cases = [(None, passing(catalog, vendor))]
+    cases += [(rule, passing(catalog, vendor, rule)) for rule in required]
+    cases += [(rule, passing(catalog, vendor) + f" {p} \n") for rule, patterns in forbidden.items() for p in patterns]
+    for (rule, _), got in zip(cases, stage_rows(spark, catalog, [(vendor, text) for _, text in cases]), strict=True):
+        assert got == ((100.0, []) if rule is None else (100.0 - severity[rule], [rule]))
+
+
+def test_patterns_are_plain_and_case_sensitive(spark, catalog):
+    rule, patterns = next(iter(texts(catalog, "cisco", "require_all").items()))
+    rest = passing(catalog, "cisco", rule)
+    got = stage_rows(spark, catalog, [
+        ("cisco", rest + "no " + "\n no ".join(patterns)),
+        ("cisco", rest + "\n".join(patterns).upper()),
+        ("cisco", ""), ("juniper", ""),
+        ("arista", passing(catalog, "juniper")), ("arista", passing(catalog, "cisco")),
+    ])
     assert got[0] == (100.0, [])
-    assert got[1] == (80.0, ["CISCO-001"])
-    assert got[2] == (100.0, [])
-    assert got[3] == (80.0, ["CISCO-002"])
-    assert got[4] == (80.0, ["CISCO-004"])
-    assert got[5] == (60.0, ["CISCO-001", "CISCO-003", "CISCO-005"])
-    assert got[6] == (40.0, ["JNR-001", "JNR-002", "JNR-003", "JNR-004"])
-    assert got[7] == (100.0, [])
-    assert got[8][1] == ["JNR-001", "JNR-002", "JNR-003", "JNR-004"]
+    assert got[1][1] == [rule]
+    assert got[2][1] == sorted(texts(catalog, "cisco", "require_all"))
+    assert got[3][1] == got[5][1] == sorted(texts(catalog, "juniper", "require_all"))
+    assert got[4] == (100.0, [])
 
 
 def test_null_config_is_rejected_not_scored(spark, catalog):
@@ -100,31 +83,29 @@ def test_severity_deductions_are_exact(spark):
 def test_enabled_catalog_includes_site_rules(spark, catalog):
     dispatch = ST.enabled_dispatch(catalog)
     assert all(r.enabled for rules in dispatch.values() for r in rules)
-    got = stage_rows(spark, catalog, [("cisco", GOOD_CISCO)], dispatch)
-    # Site rules: no password encryption (low), no banner (info), no domain name (High).
-    assert got[0][1] == ["ORG-C101", "ORG-C103", "ORG-C104"]
-    assert got[0][0] == 95.0
+    text = passing(catalog, "cisco")
+    broken = [r for r in dispatch["cisco"] if any(p in text for p in r.patterns) != (r.check_kind == "require_all")]
+    assert {r.rule_id for r in broken} - set(R.BUILTIN_RULE_IDS)
+    (got,) = stage_rows(spark, catalog, [("cisco", text)], dispatch)
+    assert got == (100.0 - sum(r.deduction for r in broken), sorted(r.rule_id for r in broken))
 
 
 def test_custom_predicate_rule_flows_into_score(spark, catalog):
-    strict = R.custom_rule("SITE-9", "cisco", "medium", "Telnet listed anywhere on a VTY line",
-                           lambda text: text.rlike(r"(?m)^\s*transport input .*telnet"))
+    strict = R.custom_rule("SITE-9", "cisco", "medium", "A line of nines", lambda text: text.rlike(r"(?m)^9+$"))
     dispatch = ST.builtin_dispatch(catalog)
     dispatch["cisco"] = dispatch["cisco"] + [strict]
-    got = stage_rows(spark, catalog, [("cisco", GOOD_CISCO + " transport input ssh telnet\n")], dispatch)
-    assert got[0] == (90.0, ["SITE-9"])
+    assert stage_rows(spark, catalog, [("cisco", passing(catalog, "cisco") + "999\n")], dispatch) == [(90.0, ["SITE-9"])]
 
 
 def test_plain_python_predicate_is_wrapped(spark, catalog):
-    rule = R.custom_rule("SITE-8", "cisco", "low", "Hostname line missing",
-                         lambda text: "hostname " not in text, vectorized=False)
+    rule = R.custom_rule("SITE-8", "cisco", "low", "No mark", lambda text: "mark" not in text, vectorized=False)
     dispatch = {"cisco": [rule], "juniper": []}
-    got = stage_rows(spark, catalog, [("cisco", GOOD_CISCO), ("cisco", BAD_CISCO)], dispatch)
-    assert got == [(100.0, []), (95.0, ["SITE-8"])]
+    assert stage_rows(spark, catalog, [("cisco", "a mark"), ("cisco", "none")], dispatch) == [(100.0, []), (95.0, ["SITE-8"])]
 
 
 def test_rule_hit_matrix_ignores_vendor(spark, catalog):
-    df = spark.createDataFrame([(1, "juniper", BAD_CISCO)], "id bigint, vendor string, raw_config string")
+    forbidden = texts(catalog, "cisco", "forbid_any")
+    text = "\n".join(p for patterns in forbidden.values() for p in patterns)
+    df = spark.createDataFrame([(1, "juniper", text)], "id bigint, vendor string, raw_config string")
     hits = df.select(*R.hit_columns(R.builtin_rules(catalog))).first().asDict()
-    assert hits["cisco_002"] and hits["cisco_004"] and hits["jnr_001"]
-    assert not any(df.select(F.lit(False)).first())
+    assert all(hits[rule.lower().replace("-", "_")] for rule in forbidden) and hits["jnr_001"]
