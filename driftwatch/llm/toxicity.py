@@ -27,6 +27,7 @@ MAX_CHARS = 20_000
 THRESHOLD = 0.3
 ROUNDS = 6
 BATCH = 128
+LEAST_STEPS = 40  # in each round, however few the windows
 KEPT_WORDS = 300_000
 WINDOWS_AT_ONCE = 16_384
 
@@ -76,7 +77,8 @@ def train(sample: list[tuple[str, int]], seed: int = 0) -> tuple[Network, float,
             picked.append(take)
             marks.append(np.full(len(take), y[i]))
         picked, marks = np.concatenate(picked), np.concatenate(marks).astype(np.float32)
-        order = draw.permutation(len(picked))
+        passes = max(1, LEAST_STEPS * BATCH // len(picked))
+        order = np.concatenate([draw.permutation(len(picked)) for _ in range(passes)])
         for at in range(0, len(order), BATCH):
             part = every[picked[order[at : at + BATCH]]].T
             used, inverse = np.unique(part, return_inverse=True)
