@@ -20,7 +20,6 @@ null id counts as larger than all others; rows that repeat an id don't take word
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,12 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.llm.words import WordHasher, free_name, sequence_hashes
-from driftwatch.session import ensure_checkpoint_dir
+from driftwatch.session import fresh_work_dir
 
 LENGTH = 13
 ANCHOR = 5
 FREQUENT = 1000
 SHARD_FRAGMENTS = 10_000
+WORDS_AT_ONCE = 2_000_000
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 NO_ID = (1 << 63) - 1
 
 
@@ -124,34 +125,55 @@ def _text_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(every), pa.array(rows)], ["anchor", "row"])
 
 
+def _items(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """Where each list begins and ends among the items of all lists; a null list has none."""
+    ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+    return ends, lists.flatten()
+
+
+def _joined_runs(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of every run, one run after the other."""
+    before = np.cumsum(length) - length
+    return np.repeat(start - before, length) + np.arange(length.sum())
+
+
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row, id, start, anchor, words) for the runs of windows whose anchor other texts have too."""
     hasher = WordHasher()
+
+    def packed() -> pa.RecordBatch:
+        """What has gathered, as one batch."""
+        row, own_id, start, key, length, words = (np.concatenate(column) for column in zip(*gathered, strict=True))
+        ends = np.append(0, np.cumsum(length * 4)).astype(np.int32)
+        data = pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(words)])
+        columns = [pa.array(row), pa.array(own_id), pa.array(start.astype(np.int32)), pa.array(key.view(np.int64)), data]
+        return pa.RecordBatch.from_arrays(columns, ["row", "id", "start", "anchor", "words"])
+
     for batch in batches:
+        rows, ids = batch["row"].to_numpy(), batch["id"].to_numpy()
+        (shared_at, shared), (frequent_at, frequent) = _items(batch["shared"]), _items(batch["frequent"])
+        shared, frequent = shared.to_numpy().view(np.uint64), frequent.to_numpy().view(np.uint64)
+        gathered, waiting = [], 0
         for i, text in enumerate(batch["text"]):
             hashed = hasher((text.as_py() or "").encode("utf-8", "replace"))
             own = anchors(hashed)
-            shared = np.array(batch["shared"][i].as_py(), np.int64).view(np.uint64)
-            frequent = np.array(batch["frequent"][i].as_py(), np.int64).view(np.uint64)
-            alone = np.isin(own, frequent)
+            alone = np.isin(own, frequent[frequent_at[i] : frequent_at[i + 1]])
             cut = np.flatnonzero(np.append(True, own[1:] != own[:-1]) | alone)
             end = np.append(cut[1:], len(own))
-            wanted = np.isin(own[cut], shared)
+            wanted = np.isin(own[cut], shared[shared_at[i] : shared_at[i + 1]])
             start, end, alone = cut[wanted], end[wanted], alone[cut[wanted]]
             key = own[start]
             if alone.any():
                 key[alone] = sequence_hashes(hashed, LENGTH)[start[alone]]
-            short = hashed.astype(np.uint32)
-            words = [short[s : e + LENGTH - 1].tobytes() for s, e in zip(start, end, strict=True)]
-            n = len(start)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(n, batch["row"][i].as_py(), np.int64)),
-                    pa.array(np.full(n, batch["id"][i].as_py(), np.int64)),
-                    pa.array(start.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(words, pa.binary()),
-                ],
-                ["row", "id", "start", "anchor", "words"],
-            )
+            length = end - start + LENGTH - 1
+            words = hashed.astype(np.uint32)[_joined_runs(start, length)]
+            gathered.append((np.full(len(start), rows[i]), np.full(len(start), ids[i]), start, key, length, words))
+            waiting += len(words)
+            if waiting > WORDS_AT_ONCE:
+                yield packed()
+                gathered, waiting = [], 0
+        if gathered:
+            yield packed()
 
 
 def _shard_owners(shard: pd.DataFrame) -> pd.DataFrame:
@@ -165,16 +187,18 @@ def _shard_owners(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"fragment": shard["fragment"], "owners": owners})[earlier]
 
 
-def without_repeats(text: str | None, own_id: int, spans: list[tuple[int, list[int]]]) -> tuple[int, list[tuple[int, int]]]:
-    """Number of words, and (start, end) bytes of the words to remove; spans are (first window, owners)."""
-    start, end = WordHasher().bounds((text or "").encode("utf-8", "replace"))
+def kept_parts(data: bytes, windows: np.ndarray, hasher: WordHasher) -> tuple[int, int, list[bytes]]:
+    """Number of words, number of words in the given windows, and the text between these."""
+    start, end = hasher.bounds(data)
+    if not len(windows):
+        return len(start), 0, [data]
     change = np.zeros(len(start) + 1, np.int64)
-    for first, owners in spans:
-        at = first + np.flatnonzero(np.array(owners) < own_id)
-        np.add.at(change, at, 1)
-        np.add.at(change, at + LENGTH, -1)
+    change[windows] += 1
+    change[windows + LENGTH] -= 1
     gone = np.cumsum(change[:-1]) > 0
-    return len(start), list(zip(start[gone].tolist(), end[gone].tolist(), strict=True))
+    edge = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+    first, last = start[edge[::2]].tolist(), end[edge[1::2] - 1].tolist()
+    return len(start), int(gone.sum()), [data[a:b] for a, b in zip([0, *last], [*first, len(data)], strict=True)]
 
 
 def _keyed(docs: DataFrame, row: str = "row", own: str = "id") -> DataFrame:
@@ -184,9 +208,25 @@ def _keyed(docs: DataFrame, row: str = "row", own: str = "id") -> DataFrame:
     })
 
 
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written as a table in the shared work folder and read back.
+
+    Spark keeps shuffle files until the driver next collects garbage; those of a step that is
+    written are dropped at once, so the steps' files don't add up.
+    """
+    spark = frame.sparkSession
+    path = f"{fresh_work_dir(spark, name)}/table"
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        frame.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """row (the key of id and text) and spans (start, owners) of the texts that repeat another one."""
-    ensure_checkpoint_dir(docs.sparkSession)
     keyed = _keyed(docs.select("doc_id", "text"))
     pairs = keyed.select("text", "row").mapInArrow(_text_anchors, "anchor long, row long")
     shared = pairs.groupBy("anchor").count().filter("count > 1")
@@ -194,25 +234,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     lists = pairs.join(shared, "anchor").groupBy("row").agg(
         F.collect_set("anchor").alias("shared"), F.collect_set(frequent).alias("frequent")
     )
-    found = keyed.join(lists, "row").select("row", "id", "text", "shared", "frequent").mapInArrow(
-        _fragments, "row long, id long, start int, anchor long, words binary"
-    ).withColumn("fragment", F.xxhash64("anchor", "words")).checkpoint()
+    found = _stored(
+        keyed.join(lists, "row").select("row", "id", "text", "shared", "frequent").mapInArrow(
+            _fragments, "row long, id long, start int, anchor long, words binary"
+        ).withColumn("fragment", F.xxhash64("anchor", "words")),
+        "fragments",
+    )
     different = found.groupBy("anchor", "fragment", "words").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shards = max(1, found.count() // SHARD_FRAGMENTS)
     owners = different.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard").applyInPandas(
         _shard_owners, "fragment long, owners array<long>"
     )
-    return found.select("row", "id", "start", "fragment").join(owners, "fragment").filter(
+    spans = found.select("row", "id", "start", "fragment").join(owners, "fragment").filter(
         F.array_min("owners") < F.col("id")
     ).groupBy("row").agg(F.collect_set(F.struct("start", "owners")).alias("spans"))
+    return _stored(spans, "repeats")
 
 
-def _removals(batch: pa.RecordBatch, own: str, spans: str) -> Iterator[tuple[bytes, int, list[tuple[int, int]]]]:
-    """Of each text: its bytes, number of words, and the stretches to remove."""
-    for text, own_id, found in zip(batch["text"], batch[own], batch[spans], strict=True):
-        yield (text.as_py() or "").encode("utf-8", "replace"), *without_repeats(
-            text.as_py(), own_id.as_py(), [(s["start"], s["owners"]) for s in found.as_py() or []]
-        )
+def _kept(batch: pa.RecordBatch, own: str, spans: str) -> Iterator[tuple[int, int, list[bytes]]]:
+    """`kept_parts` of each text, without the windows that a smaller id holds."""
+    hasher = WordHasher()
+    span_at, found = _items(batch[spans])
+    window_at, owners = _items(found.field("owners"))
+    windows = _joined_runs(found.field("start").to_numpy(), np.diff(window_at))
+    text_at, owners, ids = window_at[span_at], owners.to_numpy(), batch[own].to_numpy()
+    for i, text in enumerate(batch["text"]):
+        here = slice(text_at[i], text_at[i + 1])
+        yield kept_parts((text.as_py() or "").encode("utf-8", "replace"), windows[here][owners[here] < ids[i]], hasher)
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
@@ -221,8 +269,8 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (n, len(gone), hashlib.sha256(b" ".join(cut(data, gone).split())).hexdigest())
-                for data, n, gone in _removals(batch, "id", "spans")
+                (n, gone, hashlib.sha256(b" ".join(b" ".join(parts).split())).hexdigest())
+                for n, gone, parts in _kept(batch, "id", "spans")
             ]
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names)
@@ -241,10 +289,10 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                re.sub(rb"[ \t]{2,}", b" ", cut(data, gone)).decode() if gone else None
-                for data, _, gone in _removals(batch, own, spans)
+                b"".join([*(p.rstrip(b" \t") for p in parts[:-1]), parts[-1]]).decode() if gone else text.as_py()
+                for text, (_, gone, parts) in zip(batch["text"], _kept(batch, own, spans), strict=True)
             ]
-            text = pa.array([t.as_py() if new is None else new for t, new in zip(batch["text"], texts, strict=True)], pa.string())
+            text = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([text if c == "text" else batch[c] for c in names], names)
 
     names = docs.columns
@@ -252,14 +300,6 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     return _keyed(docs, row, own).join(found, row, "left").mapInArrow(run, docs.schema)
 
 
-def cut(data: bytes, gone: list[tuple[int, int]]) -> bytes:
-    """The bytes without the given stretches."""
-    if not gone:
-        return data
-    edges = [0, *(at for stretch in gone for at in stretch), len(data)]
-    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-
-
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document lie in passages of 13 words or more that an earlier document has."""
     return repeat_digests(spark.read.parquet(f"{sf_dir}/documents.parquet"))
