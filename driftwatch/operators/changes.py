@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.text import config_lines
 from driftwatch.functions.timecols import hours_between, ts_lit, utc_date
 from driftwatch.operators.sequence import with_neighbors
+from driftwatch.operators.views import latest_per_key, recent_snapshots
 from driftwatch.sources.tables import spread_for_cpu
 
 
@@ -60,6 +61,40 @@ def config_change_log(raw: DataFrame) -> DataFrame:
                     F.coalesce("lines_removed", F.lit(0)).cast("long").alias("lines_removed")))
 
 
+def diff_report(raw: DataFrame) -> DataFrame:
+    """Per device, its two latest configurations' different lines as text: removed lines, then added ones.
+
+    Repeats count: of a line that occurs n times more often in one configuration, the last n
+    there differ. Moved lines are no difference. Devices with one snapshot give no row.
+    """
+    usable = raw.filter(F.col("device_id").isNotNull() & F.col("raw_config").isNotNull())
+    two = recent_snapshots(usable, 2)
+    lines = F.transform(F.split("config", "\n", -1), lambda l: F.regexp_replace(l, r"\r\z", ""))
+    placed = two.select("device_id", "rank", F.posexplode(lines).alias("at", "line")).filter("line != ''")
+
+    def places(rank: int) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("rank") == rank, F.col("at"))))
+
+    more = F.size("new") - F.size("old")
+    surplus = F.when(more > 0, F.slice("new", -more, more)).otherwise(F.slice("old", more, -more))
+    sides = (placed.groupBy("device_id", "line").agg(places(1).alias("new"), places(2).alias("old")).filter(more != 0)
+             .select("device_id", "line", (more > 0).alias("is_new"), F.explode(surplus).alias("at"))
+             .groupBy("device_id").agg(
+                 F.count_if("is_new").alias("added"), F.count_if(~F.col("is_new")).alias("removed"),
+                 F.sort_array(F.collect_list(F.struct("is_new", "at", "line"))).alias("changes")))
+    text = F.array_join(F.transform("changes", lambda c: F.concat(
+        F.when(c["is_new"], F.lit("+ ")).otherwise(F.lit("- ")), c["line"])), "\n")
+    pairs = (two.groupBy("device_id").agg(F.max(F.when(F.col("rank") == 1, F.col("id"))).alias("raw_snapshot_id"),
+                                          F.max(F.when(F.col("rank") == 2, F.col("id"))).alias("previous_snapshot_id"))
+             .filter(F.col("previous_snapshot_id").isNotNull()))
+    names = latest_per_key(usable, "device_id", ["collected_at", "id"], ["hostname"])
+    return (pairs.join(names, "device_id").join(sides, "device_id", "left")
+            .select("device_id", "hostname", "raw_snapshot_id", "previous_snapshot_id",
+                    F.coalesce("added", F.lit(0)).cast("long").alias("lines_added"),
+                    F.coalesce("removed", F.lit(0)).cast("long").alias("lines_removed"),
+                    F.coalesce(text, F.lit("No differences")).alias("diff")))
+
+
 def collection_gaps(raw: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
     """Consecutive collections of a device further apart than the threshold."""
     pairs = (raw.filter(F.col("device_id").isNotNull() & F.col("collected_at").isNotNull())

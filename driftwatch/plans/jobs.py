@@ -20,6 +20,7 @@ from driftwatch.functions import rules as R
 from driftwatch.functions.timecols import as_of_date, ts_lit, utc_date
 from driftwatch.operators import alerts as AL
 from driftwatch.operators import anomaly as AN
+from driftwatch.operators import followup as FU
 from driftwatch.operators import quality as Q
 from driftwatch.operators import rollups as RU
 from driftwatch.operators import staging as ST
@@ -38,6 +39,7 @@ LANDING_REJECTS = "landing_rejects"
 AUDIT = "audit_logs"
 DEVICES = "devices"
 QUALITY = "quality_checks"
+CHANGE_SETS = "change_sets"
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -64,6 +66,8 @@ OUTBOX_SCHEMA = T.StructType([
 ])
 
 
+CHANGE_SET_SCHEMA = (T.StructType().add("device_id", "long").add("hostname", "string").add("raw_snapshot_id", "long")
+                     .add("rule_ids", T.ArrayType(T.StringType())).add("commands", T.ArrayType(T.StringType())))
 QUALITY_SCHEMA = (T.StructType().add("check", "string").add("observed", "long")
                   .add("threshold", "double").add("passed", "boolean"))
 
@@ -232,6 +236,29 @@ def quality_report(store: Store) -> DataFrame:
     return store.read(QUALITY, QUALITY_SCHEMA)
 
 
+def dispatch_fixes(staging: DataFrame, devices: DataFrame, policy_rules: DataFrame, fix_templates: DataFrame,
+                   pushes: DataFrame, store: Store) -> None:
+    """Store one change set per device with a fix left, then an audit row for each set that has none.
+
+    A device gets one set per snapshot, so a rerun issues nothing. Audit rows come from the
+    stored sets, so a stop between the two writes loses none.
+    """
+    staging = staging.checkpoint(eager=True)
+    fresh = FU.change_sets(staging, devices, policy_rules, fix_templates, pushes)
+    issued = issued_change_sets(store).select("device_id", "raw_snapshot_id")
+    store.append(fresh.join(issued, ["device_id", "raw_snapshot_id"], "left_anti"), CHANGE_SETS)
+    written = audit_table(store).filter(F.col("action") == "remediate").select("device_id", "detail")
+    audit = issued_change_sets(store).select(
+        F.lit(None).cast("long").alias("request_id"), "device_id", F.lit("remediate").alias("action"),
+        F.lit("scheduler").alias("actor"), F.to_json(F.struct("raw_snapshot_id", "rule_ids")).alias("detail"),
+        F.current_timestamp().alias("created_at"))
+    store.append(audit.join(written, ["device_id", "detail"], "left_anti").select(*AUDIT_SCHEMA.names), AUDIT)
+
+
+def issued_change_sets(store: Store) -> DataFrame:
+    return store.read(CHANGE_SETS, CHANGE_SET_SCHEMA)
+
+
 def rescore_history(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: Store,
                     start: dt.date | None = None, end: dt.date | None = None) -> None:
     """Re-evaluate staged history with a changed catalog, replacing the staged rows.

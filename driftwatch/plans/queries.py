@@ -19,8 +19,10 @@ from driftwatch.functions.rounding import round_half_up
 from driftwatch.functions.timecols import as_of_date, utc_date, utc_ts
 from driftwatch.operators import alerts as AL
 from driftwatch.operators import changes as CH
+from driftwatch.operators import collection as CO
 from driftwatch.operators import commands as CM
 from driftwatch.operators import episodes as EP
+from driftwatch.operators import followup as FU
 from driftwatch.operators import inventory as INV
 from driftwatch.operators import remediation as RM
 from driftwatch.operators import report as REP
@@ -458,6 +460,40 @@ def policy_catalog_check(spark: SparkSession, folder: str) -> DataFrame:
     return RM.catalog_check(TB.policy_rules(spark, folder), TB.fix_templates(spark, folder))
 
 
+def remediation_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pushed fix: whether the device's next snapshot no longer lists the violated rule."""
+    return FU.verify_fixes(TB.remediation_pushes(spark, folder), staging(spark, folder))
+
+
+def unsafe_push_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pushed fix that left its device unreachable: the configuration to restore."""
+    return FU.rollbacks(TB.remediation_pushes(spark, folder), TB.raw_snapshots(spark, folder))
+
+
+def remediation_dispatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue one change set per device into a new store; return the issued sets."""
+    store = Store(spark, fresh_work_dir(spark, "dispatch"))
+    J.dispatch_fixes(staging(spark, folder), TB.devices(spark, folder), TB.policy_rules(spark, folder),
+                     TB.fix_templates(spark, folder), TB.remediation_pushes(spark, folder), store)
+    return J.issued_change_sets(store)
+
+
+def collection_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a device's collection kept failing."""
+    return CO.collection_outages(TB.collection_failures(spark, folder), TB.raw_snapshots(spark, folder))
+
+
+def collection_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collection run: devices collected and failed, and the time files took to land."""
+    return CO.run_report(TB.collection_runs(spark, folder), TB.landed_configs(spark, folder),
+                         TB.collection_failures(spark, folder), TB.devices(spark, folder))
+
+
+def config_diff_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device, the text of the lines that differ between its two latest configurations."""
+    return CH.diff_report(TB.raw_snapshots(spark, folder))
+
+
 def open_violation_backlog(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return EP.open_violation_backlog(staging(spark, folder), TB.policy_rules(spark, folder), utc_ts(as_of))
 

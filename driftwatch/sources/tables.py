@@ -87,6 +87,28 @@ FIX_TEMPLATES = T.StructType([
     T.StructField("needs_review", T.BooleanType()),
 ])
 
+COLLECTION_RUNS = T.StructType([
+    T.StructField("pipeline_run", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+])
+
+COLLECTION_FAILURES = T.StructType([
+    T.StructField("failure_id", T.LongType()),
+    T.StructField("pipeline_run", T.StringType()),
+    T.StructField("device_id", T.LongType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("failed_at", T.TimestampType()),
+])
+
+REMEDIATION_PUSHES = T.StructType([
+    T.StructField("push_id", T.LongType()),
+    T.StructField("device_id", T.LongType()),
+    T.StructField("rule_id", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("check_output", T.StringType()),
+    T.StructField("pushed_at", T.TimestampType()),
+])
+
 VIOLATION = T.StructType([
     T.StructField("rule_id", T.StringType()),
     T.StructField("severity", T.StringType()),
@@ -102,6 +124,9 @@ SCHEMAS = {
     "device_requests": DEVICE_REQUESTS,
     "policy_rules": POLICY_RULES,
     "fix_templates": FIX_TEMPLATES,
+    "collection_runs": COLLECTION_RUNS,
+    "collection_failures": COLLECTION_FAILURES,
+    "remediation_pushes": REMEDIATION_PUSHES,
 }
 
 
@@ -142,6 +167,18 @@ def fix_templates(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "fix_templates")
 
 
+def collection_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "collection_runs")
+
+
+def collection_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "collection_failures")
+
+
+def remediation_pushes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "remediation_pushes")
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores before CPU-heavy text work, if the scan cannot.
 

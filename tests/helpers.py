@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("devices", "raw_snapshots", "landed_configs", "command_outputs", "device_requests",
-          "policy_rules", "fix_templates")
+          "policy_rules", "fix_templates", "collection_runs", "collection_failures", "remediation_pushes")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
