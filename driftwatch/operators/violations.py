@@ -85,14 +85,18 @@ def rule_pass_rate_daily(staging: DataFrame, dispatch: dict[str, list], fallback
     rule_class = F.lit(fallback_vendor)
     for v in listed:
         rule_class = F.when(F.col("vendor") == F.lit(v), F.lit(v)).otherwise(rule_class)
-    dated = staging.select(utc_date("collected_at").alias("report_date"), "vendor", "violations")
-    checked = (dated.groupBy("report_date", "vendor").agg(F.count(F.lit(1)).alias("checked"))
+    # Each snapshot counts once under no rule and once under every rule it violates, so that
+    # one pass over the texts gives both numbers.
+    counted = (staging.select(utc_date("collected_at").alias("report_date"), "vendor",
+                              F.explode(F.concat(F.array(F.lit(None).cast("string")), "violations.rule_id")).alias("rule_id"))
+               .groupBy("report_date", "vendor", "rule_id").agg(F.count(F.lit(1)).alias("n")))
+    fired = F.collect_list(F.when(F.col("rule_id").isNotNull(), F.struct("rule_id", "n")))
+    checked = (counted.groupBy("report_date", "vendor")
+               .agg(F.max(F.when(F.col("rule_id").isNull(), F.col("n"))).alias("checked"),
+                    F.map_from_entries(fired).alias("fired"))
                .withColumn("rule_class", rule_class))
-    violated = (dated.select("report_date", "vendor", F.explode("violations.rule_id").alias("rule_id"))
-                .groupBy("report_date", "vendor", "rule_id").agg(F.count(F.lit(1)).alias("violated")))
-    # The applicable-rule table has one row per compiled rule (a checked catalog size).
-    grid = checked.join(F.broadcast(applicable), "rule_class")
-    return (grid.join(violated, ["report_date", "vendor", "rule_id"], "left")
-            .select("report_date", "vendor", "rule_id", F.col("checked").cast("long"),
-                    F.coalesce("violated", F.lit(0)).cast("long").alias("violated"))
+    # The applicable-rule table has one row per compiled rule.
+    return (checked.join(F.broadcast(applicable), "rule_class")
+            .select("report_date", "vendor", "rule_id", "checked",
+                    F.coalesce(F.col("fired")[F.col("rule_id")], F.lit(0)).cast("long").alias("violated"))
             .withColumn("fail_rate", F.col("violated") / F.col("checked")))
