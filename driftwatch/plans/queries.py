@@ -119,9 +119,12 @@ def rule_hit_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_rule_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Score against every enabled catalog rule, built-in and site-added."""
-    staged = ST.stage(TB.raw_snapshots(spark, folder), ST.enabled_dispatch(catalog(spark, folder)))
-    return staged.select("raw_snapshot_id", "vendor",
+    """Stage with the built-in rules, then rescore that history with every enabled rule of the catalog."""
+    store = Store(spark, fresh_work_dir(spark, "rescored"))
+    raw, rules = TB.raw_snapshots(spark, folder), catalog(spark, folder)
+    J.transform_job(raw, ST.builtin_dispatch(rules), store)
+    J.rescore_history(raw, ST.enabled_dispatch(rules), store)
+    return J.staged_table(store).select("raw_snapshot_id", "vendor",
                          F.transform("violations", lambda v: v["rule_id"]).alias("rule_ids"), "score")
 
 
