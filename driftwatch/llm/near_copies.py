@@ -8,10 +8,11 @@ runs of NODE in the order of further chosen shingles, another order in each tree
 all documents are compared, first by sketch.
 
 Documents so tied together are candidates. Each candidate's full set is then sent once to its
-candidate group and links are confirmed on full sets; groups above NODE documents are cut into
-runs again, CUTS times by other orders. Sketches miss a pair at the threshold with a chance
-below 1 in 10,000; a pair inside a group of more than NODE may be missed, but its documents
-stay joined through any other link that either has.
+candidate group and links are confirmed on full sets. Groups above NODE documents are cut into
+runs first, CUTS times by other orders, which ties most of their copies cheaply. All their other
+pairs are then found by an exact join: shingles are ordered from rare to frequent within the
+group, and two sets that are similar enough must share one of their rarest (prefix filter). So
+every link inside a candidate group is found, whatever the group's size.
 
 Texts with fewer words than a shingle count as one shingle of all their words. Null and blank
 texts have none and are linked with nothing. Rows that repeat an id stay separate rows of one
@@ -153,6 +154,43 @@ def _set_links(percent: int):
     return confirm
 
 
+def _remaining_links(held: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) between different components of a group, by an exact prefix-filter join.
+
+    `held` has group, id, root (the component so far), key (one per set), n and shingles. Of two
+    sets in different components one is outside the group's largest component, so only those
+    look for partners. The partners under a frequent shingle are dealt over parts of about NODE.
+    """
+    tokens = held.select("group", "key", "n", F.explode("shingles").alias("token"))
+    shared = tokens.groupBy("group", "token").agg(F.count("*").alias("holders")).filter("holders > 1")
+    of_set = Window.partitionBy("key")
+    prefixes = (
+        tokens.join(shared, ["group", "token"])
+        .withColumn("place", F.row_number().over(of_set.orderBy(F.desc("holders"), F.desc("token"))))
+        .filter(F.col("place") >= F.ceil(F.col("n") * percent / F.lit(100)))
+        .drop("n", "group")
+    )
+    largest = held.groupBy("group", "root").count().groupBy("group").agg(F.max_by("root", "count").alias("largest"))
+    sets = held.drop("shingles").join(largest, "group")
+    rows = prefixes.join(sets, "key").withColumn("parts", F.floor(F.col("holders") / NODE) + 1).checkpoint()
+    seeking = rows.filter("root <> largest").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    a, b = seeking.alias("a"), rows.withColumn("part", F.pmod("key", "parts")).alias("b")
+    small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
+    pairs = a.join(
+        b,
+        (F.col("a.group") == F.col("b.group")) & (F.col("a.token") == F.col("b.token")) & (F.col("a.part") == F.col("b.part"))
+        & (F.col("a.root") != F.col("b.root")) & ((F.col("b.root") == F.col("b.largest")) | (F.col("a.key") < F.col("b.key")))
+        & (100 * small >= percent * large)
+        & ((100 + percent) * F.least("a.place", "b.place") >= percent * (small + large)),
+    ).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(held.select(F.col("key").alias(side), F.struct("id", "n", "shingles").alias(f"set_{side}")), side)
+    common = F.size(F.array_intersect("set_a.shingles", "set_b.shingles"))
+    return pairs.filter((100 + percent) * common >= percent * (F.col("set_a.n") + F.col("set_b.n"))).select(
+        F.col("set_a.id").alias("u"), F.col("set_b.id").alias("v")
+    )
+
+
 def near_copy_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Per row of `docs`: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
 
@@ -181,6 +219,15 @@ def near_copy_components(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
             found = [shingles(t.as_py(), k, hasher).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["runs"], pa.array(found, pa.binary())], ["id", "runs", "shingles"])
 
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            found = [shingles(t.as_py(), k, hasher).view(np.int64) for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["group"], batch["root"], pa.array(map(len, found), pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                ["id", "group", "root", "n", "shingles"],
+            )
+
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     wanted = runs.groupBy("id").agg(F.collect_set("run").alias("runs"))
     sent = texts.join(wanted, "id").select("id", "runs", "text").mapInArrow(
@@ -189,7 +236,15 @@ def near_copy_components(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
     links = sent.select(F.explode("runs").alias("run"), "id", "shingles").groupBy("run").applyInPandas(
         _set_links(percent), "u long, v long"
     )
-    roots = component_roots(links).withColumnRenamed("id", "set_id")
+    roots = component_roots(links)
+    grouped = members.filter(F.col("count") > NODE).select("id", F.col("root").alias("group")).join(roots, "id", "left")
+    held = texts.join(grouped.withColumn("root", F.coalesce("root", "id")), "id").mapInArrow(
+        whole_sets, "id long, group long, root long, n long, shingles array<long>"
+    ).withColumn("key", F.xxhash64("id", "shingles")).dropDuplicates(["key"]).checkpoint()
+    if not held.isEmpty():
+        tied = roots.select(F.col("id").alias("u"), F.col("root").alias("v"))
+        roots = component_roots(tied.unionByName(_remaining_links(held, percent)))
+    roots = roots.withColumnRenamed("id", "set_id")
     of_set = sets.select(*same, F.col("id").alias("set_id")).join(roots, "set_id", "left").select(
         *same, F.coalesce("root", "set_id").alias("root")
     )

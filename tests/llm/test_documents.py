@@ -1,6 +1,7 @@
 """Operators on documents against plain readings of what they promise; none fails on empty tables."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -67,6 +68,22 @@ def test_near_copies(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_near_copies_in_a_large_group(spark, monkeypatch):
+    """Made-up notices that share a long template; each has one near copy."""
+    monkeypatch.setattr(near_copies, "NODE", 4)
+    draw = random.Random(2)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    template = [word() for _ in range(150)]
+    texts = []
+    for _ in range(300):
+        own = [word() for _ in range(40)]
+        texts.append(" ".join(template + own))
+        own[3::8] = ["changed"] * 5
+        texts.append(" ".join(template + own))
+    got = near_copies.near_copy_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in range(600)}
+
+
 def test_mix_meets_targets(docs, rows):
     plain = docs.dropDuplicates(["doc_id"])
     got = mixing.copies(mixing._sized(plain)).collect()
