@@ -1,11 +1,12 @@
 """Near-duplicate documents: a chosen-path similarity join over word shingles, then connected components.
 
-Texts with the same set of shingles are one node of the graph. The join grows TREES independent
-trees: a tree branches documents by their smallest shingle under a random order, and branches
-again while a node holds more than NODE documents. Similar documents mostly choose the same
-path. Nodes that stay large after DEPTH branchings hold documents much alike; they are cut into
-runs of NODE in the order of further chosen shingles, another order in each tree. Within a node
-all documents are compared, first by sketch.
+Texts with the same set of shingles are one node of the graph. The join grows independent trees:
+a tree branches documents by their smallest shingle under a random order, and branches again
+while a node holds more than NODE documents, DEPTH times at most. Similar documents mostly choose
+the same path. There are as many trees as it takes for a pair at the threshold to share a path of
+full depth in one of them with a chance of RECALL, so recall does not fall as nodes grow. Within
+a small node all documents are compared by sketch; a node still large at full depth is a
+candidate group as a whole.
 
 Documents so tied together are candidates. Each candidate's full set is then sent once to its
 candidate group and links are confirmed on full sets. Groups above NODE documents are cut into
@@ -22,6 +23,7 @@ component.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,7 @@ from driftwatch.llm.components import component_roots
 from driftwatch.llm.words import WordHasher, mix, sequence_hashes
 from driftwatch.session import ensure_checkpoint_dir
 
-TREES = 6
+RECALL = 0.9999
 DEPTH = 4
 NODE = 512
 CUTS = 6
@@ -48,28 +50,35 @@ def shingles(text: str | None, k: int, hasher: WordHasher) -> np.ndarray:
     return np.unique(sequence_hashes(hashed, k))
 
 
-def sketches(docs: DataFrame, k: int) -> DataFrame:
-    """Per row: doc_id, n_shingles, a 128-bit fingerprint of the set (a, b), and its chosen shingles."""
+def trees_needed(percent: int) -> int:
+    """Trees in which a pair with `percent` % common shingles shares a full path at least once, with a chance of RECALL."""
+    together = (percent / 100) ** DEPTH
+    return max(CUTS, ceil(log(1 - RECALL) / log(1 - together)) if together < 1 else 1)
+
+
+def sketches(docs: DataFrame, k: int, trees: int) -> DataFrame:
+    """Per row: doc_id, n_shingles, a 128-bit fingerprint of the set (a, b), and DEPTH chosen shingles for each tree."""
+    n_chosen = trees * DEPTH
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, orders = WordHasher(), mix(np.arange(n_chosen, dtype=np.uint64))[:, None]
         for batch in batches:
             size, a, b = (np.zeros(batch.num_rows, np.int64) for _ in range(3))
-            chosen = np.zeros((batch.num_rows, TREES * DEPTH), np.int64)
+            chosen = np.zeros((batch.num_rows, n_chosen), np.int32)
             for i, text in enumerate(batch["text"]):
                 found = shingles(text.as_py(), k, hasher)
                 if len(found):
                     size[i] = len(found)
                     a[i], b[i] = (mix(found, s).sum(dtype=np.uint64).astype(np.int64) for s in (1001, 1002))
-                    chosen[i] = [mix(found, s).min().astype(np.int64) for s in range(TREES * DEPTH)]
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(chosen.ravel()), TREES * DEPTH).cast(pa.list_(pa.int64()))
+                    chosen[i] = mix(found ^ orders).min(axis=1).astype(np.uint32).view(np.int32)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(chosen.ravel()), n_chosen).cast(pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(size), pa.array(a), pa.array(b), lists],
                 ["doc_id", "n_shingles", "a", "b", "chosen"],
             )
 
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, a long, b long, chosen array<long>"
+        run, "doc_id long, n_shingles long, a long, b long, chosen array<int>"
     )
 
 
@@ -83,24 +92,23 @@ def cut_into_runs(rows: DataFrame, key: str, order: list) -> DataFrame:
     return ranged.withColumn("run", F.xxhash64(key, "part", F.floor(place / NODE))).drop("part")
 
 
-def _tree_nodes(sets: DataFrame) -> DataFrame:
-    """(run, id, chosen) for every small node of every tree with two documents or more."""
-    level = sets.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "id", "chosen")
-    level = level.withColumn("path", F.col("tree").cast("long"))
+def _tree_nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
+    """Small nodes of two documents or more as (run, id, chosen), and links (u, v) that tie each large node together."""
+    level = sets.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "id", "chosen").select(
+        "id", F.col("tree").cast("long").alias("path"), F.slice("chosen", F.col("tree") * DEPTH + 1, DEPTH).alias("steps")
+    )
     leaves = []
     for depth in range(DEPTH):
-        level = level.withColumn("path", F.xxhash64("path", F.get("chosen", F.col("tree") * DEPTH + depth)))
+        level = level.withColumn("path", F.xxhash64("path", F.get("steps", F.lit(depth))))
         sizes = level.groupBy("path").count().filter("count > 1")
         level = level.join(sizes, "path").checkpoint()
-        leaves.append(level.filter(F.col("count") <= NODE).select(F.col("path").alias("run"), "id", "chosen"))
+        leaves.append(level.filter(F.col("count") <= NODE).select(F.col("path").alias("run"), "id"))
         level = level.filter(F.col("count") > NODE).drop("count")
-    ahead = [F.get("chosen", (F.col("tree") * DEPTH + DEPTH + i) % (TREES * DEPTH)) for i in range(3)]
-    level = level.withColumns({f"next{i}": c for i, c in enumerate(ahead)})
-    leaves.append(cut_into_runs(level, "path", ["next0", "next1", "next2", "id"]).select("run", "id", "chosen"))
-    out = leaves[0]
+    small = leaves[0]
     for leaf in leaves[1:]:
-        out = out.unionByName(leaf)
-    return out
+        small = small.unionByName(leaf)
+    first = level.groupBy("path").agg(F.min("id").alias("v"))
+    return small.join(sets.select("id", "chosen"), "id"), level.join(first, "path").select(F.col("id").alias("u"), "v")
 
 
 class _Joined:
@@ -197,12 +205,14 @@ def near_copy_components(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
     Two documents are linked if `percent` % or more of their joint `k`-word shingles are common.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = sketches(docs, k).checkpoint()
+    trees = trees_needed(percent)
+    rows = sketches(docs, k, trees).checkpoint()
     same = ["n_shingles", "a", "b"]
     sets = rows.filter("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("id"), F.first("chosen").alias("chosen")
     ).checkpoint()
-    candidates = component_roots(_tree_nodes(sets).groupBy("run").applyInPandas(_sketch_links, "u long, v long"))
+    small, large = _tree_nodes(sets, trees)
+    candidates = component_roots(small.groupBy("run").applyInPandas(_sketch_links, "u long, v long").unionByName(large))
     sizes = candidates.groupBy("root").count()
     members = candidates.join(sizes, "root").join(sets.select("id", "chosen"), "id").checkpoint()
     large = members.filter(F.col("count") > NODE).select(

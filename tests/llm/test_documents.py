@@ -84,6 +84,18 @@ def test_near_copies_in_a_large_group(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in range(600)}
 
 
+def test_near_copies_at_the_threshold(spark, monkeypatch):
+    """Made-up pairs just above the threshold are found however deep the trees have to branch."""
+    monkeypatch.setattr(near_copies, "NODE", 1)
+    draw = random.Random(4)
+    texts = []
+    for _ in range(400):
+        own = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(85)]
+        texts += [" ".join(own), " ".join([*own[:75], *reversed(own[75:])])]
+    got = near_copies.near_copy_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 75)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in range(800)}
+
+
 def test_mix_meets_targets(docs, rows):
     plain = docs.dropDuplicates(["doc_id"])
     got = mixing.copies(mixing._sized(plain)).collect()
