@@ -1,8 +1,9 @@
 """Licence scan: phrases that name a licence, and text blocks that contain a licence notice almost whole.
 
-Notices are found by an exact set-similarity join between the lines of all documents and a
-table of notice texts. The notices' words are ordered from rare to frequent over the whole
-corpus. A line that holds enough of a notice must share one of its rarest words (prefix
+Notices are found by an exact set-similarity join between text blocks of all documents and a
+table of notice texts. Blocks are overlapping windows of words, whatever the line breaks, so every
+notice lies whole in some block, also with half as many words again (comment marks) in between.
+The notices' words are ordered from rare to frequent over the whole corpus. A block that holds enough of a notice must share one of its rarest words (prefix
 filter), hold enough notice words at all (length filter), and have enough of them left from
 the first shared word on (positional filter); only such pairs are compared in full.
 
@@ -12,11 +13,15 @@ Documents are matched to their labels by id and text, so repeated rows and ids a
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwatch.llm.words import let
+
 # Phrases that name a licence wherever their words stand side by side, with its label.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -78,6 +83,29 @@ def phrase_places(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def notice_blocks(
+    docs: DataFrame, key: list[str], notices: dict[str, str] = NOTICES, min_contained: float = MIN_CONTAINED
+) -> DataFrame:
+    """The key and distinct lower-case words (tokens) of every block of the documents that may hold a notice.
+
+    Documents that lack too many words of every notice are left out; none of their blocks could hold one.
+    """
+    bodies = [sorted(set(body.split())) for body in notices.values()]
+    longest = max(len(body.split()) for body in notices.values())
+    step = longest // 2
+    size = longest + longest // 2 + step
+    enough = lambda h: reduce(
+        or_, (F.size(F.array_intersect(h, F.lit(b))) >= ceil(min_contained * len(b) - 1e-9) for b in bodies)
+    )
+    held = F.array_intersect(F.lit(sorted({w for b in bodies for w in b})), "words")
+    return (
+        docs.select(*key, F.split(F.trim(F.lower(spaced_words(F.col("text")))), " ").alias("words"))
+        .filter(let(held, enough))
+        .select(*key, "words", F.explode(F.sequence(F.lit(1), F.size("words"), F.lit(step))).alias("start"))
+        .select(*key, F.array_distinct(F.slice("words", F.col("start"), size)).alias("tokens"))
+    )
+
+
 def notice_table(blocks: DataFrame, notices: dict[str, str], min_contained: float) -> DataFrame:
     """One row per notice and prefix word: label, ordered words, the word's place and the overlap needed.
 
@@ -126,14 +154,11 @@ def contained_notices(
 def license_scan(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per document: its licence phrases (count, first and last place), labels of phrases and notices, and a score.
 
-    The score is 1 where a phrase stands, else the best share of a notice that a line holds.
+    The score is 1 where a phrase stands, else the best share of a notice that a block holds.
     """
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     key = ["doc_id", "text_hash"]
-    blocks = keyed.select(*key, F.explode(F.split("text", "\n")).alias("line")).select(
-        *key, F.array_distinct(F.split(F.lower(spaced_words(F.col("line"))), " ")).alias("tokens")
-    )
-    found = contained_notices(blocks, key).withColumnRenamed("doc_id", "found_id").withColumnRenamed("text_hash", "found_hash")
+    found = contained_notices(notice_blocks(keyed, key), key).withColumnRenamed("doc_id", "found_id").withColumnRenamed("text_hash", "found_hash")
     places = phrase_places(keyed)
     joined = places.join(
         found, places["doc_id"].eqNullSafe(found["found_id"]) & (places["text_hash"] == found["found_hash"]), "left"

@@ -144,6 +144,18 @@ def test_licences(spark):
     assert [got[i].labels for i in (0, 1, 5, 6)] == ["cc-by,mit", "", "mit", "cc-by,cc-by-nc-4.0"]
 
 
+def test_wrapped_notices(spark):
+    """Every notice is found when it is wrapped into short comment lines, wherever it stands in a text."""
+    rows = []
+    for i, body in enumerate(licenses.NOTICES.values()):
+        words = body.split()
+        lines = "\n".join("# " + " ".join(words[k : k + 6]) for k in range(0, len(words), 6))
+        rows += [(100 * i + n, "code " * n + lines + "\nend" * 50) for n in range(0, 40, 3)]
+    got = licenses.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert all(list(licenses.NOTICES)[r.doc_id // 100] in r.labels.split(",") and r.score == 1 for r in got)
+
+
 def test_empty_tables(no_docs):
     assert quality.quality_report(no_docs).count() == quality.keep_clean(no_docs).count() == 0
     assert repeated_text.repeat_digests(no_docs).count() == repeated_text.drop_repeats(no_docs).count() == 0
