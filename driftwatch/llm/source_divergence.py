@@ -41,26 +41,31 @@ def terms(text: str | None) -> list[bytes]:
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """lang, source, term, n (occurrences) and docs (documents with the term) over all documents."""
-    copies = docs.groupBy("lang", "source", "text").agg(F.count("*").alias("n"))
-    texts = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
+    docs = docs.withColumn("digest", F.md5("text"))
+    copies = docs.groupBy("lang", "source", "digest").agg(F.count("*").alias("n"))
+    copies = copies.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
+    texts = docs.groupBy("lang", "digest").agg(F.first("text").alias("text")).join(copies, ["lang", "digest"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[tuple[str, str], Counter] = defaultdict(Counter)
         having: dict[tuple[str, str], Counter] = defaultdict(Counter)
 
         def handed_on() -> Iterator[pa.RecordBatch]:
+            """One row per language and term, with a list entry for each source."""
+            parts = []
             for (lang, source), counts in total.items():
-                found = having[lang, source]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang] * len(counts), pa.string()), pa.array([source] * len(counts), pa.string()),
-                        pa.array(list(counts), pa.binary()).cast(pa.string()),
-                        pa.array(counts.values(), pa.int64()), pa.array([found[t] for t in counts], pa.int64()),
-                    ],
-                    ["lang", "source", "term", "n", "docs"],
-                )
+                found, n = having[lang, source], len(counts)
+                parts.append(pa.table({
+                    "lang": pa.repeat(lang, n), "term": pa.array(list(counts), pa.binary()).cast(pa.string()),
+                    "source": pa.repeat(source, n), "n": pa.array(counts.values(), pa.int64()),
+                    "docs": pa.array([found[t] for t in counts], pa.int64()),
+                }))
             total.clear()
             having.clear()
+            if parts:
+                by_term = pa.concat_tables(parts).group_by(["lang", "term"], use_threads=False)
+                lists = by_term.aggregate([("source", "list"), ("n", "list"), ("docs", "list")])
+                yield from lists.rename_columns(["lang", "term", "source", "n", "docs"]).to_batches(10_000)
 
         for batch in batches:
             for lang, text, sources in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -79,16 +84,19 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 yield from handed_on()
         yield from handed_on()
 
-    counted = texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    counted = texts.select("lang", "text", "copies").mapInArrow(
+        count, "lang string, term string, source array<string>, n array<long>, docs array<long>"
+    )
+    entries = counted.repartition("lang", "term").select("lang", "term", F.explode(F.arrays_zip("source", "n", "docs")).alias("e"))
+    return entries.select("lang", "term", "e.*").groupBy("lang", "source", "term").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs")
+    )
 
 
 def _share(n: Column, total: Column, vocabulary: Column) -> Column:
     """A term's smoothed share in billionths, from 1."""
-    parts = F.struct(
-        ((n + 2).cast("decimal(20,0)") * F.lit(1_000_000_000)).alias("a"), (total + 2 * vocabulary).cast("decimal(20,0)").alias("b")
-    )
-    return 1 + F.transform(F.array(parts), lambda x: F.call_function("div", x["a"], x["b"]))[0]
+    wide = lambda c: c.cast("decimal(19,0)")
+    return 1 + F.call_function("div", wide(n + 2) * F.lit(1_000_000_000), wide(total + 2 * vocabulary))
 
 
 def _difference(p: Column, q: Column) -> Column:

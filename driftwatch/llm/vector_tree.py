@@ -10,8 +10,8 @@ sample of CALIBRATION queries is answered exactly against all vectors, and visit
 the leaves visited hold TARGET_RECALL of those true neighbours. A query also goes on until it has
 seen enough vectors to fill its answer.
 
-Queries meet the vectors of a leaf in buckets of bounded size, so neither a crowded leaf nor one
-vector repeated many times lands in one task. Distances are taken between the original vectors in
+Queries meet the vectors in buckets of bounded size: small leaves are packed together and crowded ones
+split, so one vector repeated many times does not land in one task either. Distances are taken between the original vectors in
 double precision; equal distances rank by the smaller id.
 
 Vectors that are null, empty or zero, or hold null or non-finite components, take no part. Shorter vectors
@@ -174,6 +174,17 @@ def leaf_visits(tree: Tree, queries: np.ndarray, leaves: list[list[int]]) -> int
     return max(visits, 1)
 
 
+def packs(rows_in: np.ndarray) -> np.ndarray:
+    """The pack of each leaf: leaves side by side share one while they hold few rows together."""
+    pack, held, out = 0, 0, []
+    for n in rows_in:
+        if held and held + n > VECTORS_IN_BUCKET:
+            pack, held = pack + 1, 0
+        out.append(pack)
+        held += n
+    return np.array(out)
+
+
 def tree_neighbors(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
     """query_id, rank, vec_id and score of about the `k` nearest vectors of each query.
 
@@ -207,31 +218,49 @@ def tree_neighbors(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
     leaves = {r["query"]: r["leaves"] for r in true.collect()}
     visits = leaf_visits(tree, matrix(trial["v"], width), [leaves.get(q, []) for q in trial["key"]])
 
+    pack = packs(rows_in)
+    rows_in_pack = np.bincount(pack, rows_in).astype(np.int64)
+
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            visited = []
-            for distances in squares(matrix(b["v"], width), tree.centres):
+            rows, packed, visited = [], [], []
+            for row, distances in enumerate(squares(matrix(b["v"], width), tree.centres)):
                 seen, found = 0, []
                 for leaf in best_bins(tree, distances):
                     if len(found) >= visits and seen > k:
                         break
                     found.append(leaf)
                     seen += rows_in[leaf]
-                visited.append(found)
-            yield b.assign(leaf=visited)
-
-    asked = queries.select("key", "id", "v").mapInPandas(walk, "key long, id long, v array<double>, leaf array<int>")
-    asked = asked.withColumn("leaf", F.explode("leaf")).checkpoint()
-    parts = np.ones(len(rows_in), np.int64)
-    for r in asked.groupBy("leaf").count().collect():
-        parts[r["leaf"]] = ceil(r["count"] / QUERIES_IN_PART)
-    per_leaf = lambda values: F.get(F.lit([int(v) for v in values]), F.col("leaf"))
-    buckets, parts = per_leaf(np.maximum(1, -(-rows_in // VECTORS_IN_BUCKET))), per_leaf(parts)
+                for p, leaves in pd.Series(found).groupby(pack[found]):
+                    rows.append(row)
+                    packed.append(p)
+                    visited.append(leaves.to_numpy())
+            yield b.iloc[rows].assign(pack=packed, leaves=visited)
+
+    asked = queries.select("key", "id", "v").mapInPandas(
+        walk, "key long, id long, v array<double>, pack int, leaves array<int>"
+    ).checkpoint()
+    parts = np.ones(len(rows_in_pack), np.int64)
+    for r in asked.groupBy("pack").count().collect():
+        parts[r["pack"]] = ceil(r["count"] / QUERIES_IN_PART)
+    of_pack = lambda values: F.get(F.lit([int(v) for v in values]), F.col("pack"))
+    buckets, parts = of_pack(np.maximum(1, -(-rows_in_pack // VECTORS_IN_BUCKET))), of_pack(parts)
     every = lambda number: F.explode(F.sequence(F.lit(0).cast("long"), number - 1))
     asked = asked.withColumn("part", F.pmod("key", parts)).withColumn("bucket", every(buckets))
-    stored = filed.withColumn("bucket", F.pmod(F.xxhash64("key"), buckets)).withColumn("part", every(parts))
-    at = ["leaf", "bucket", "part"]
-    found = asked.groupBy(*at).cogroup(stored.groupBy(*at)).applyInPandas(lambda q, x: nearest_rows(q, x, k, width), FOUND)
+    stored = filed.withColumn("pack", F.get(F.lit([int(p) for p in pack]), F.col("leaf"))).withColumn(
+        "bucket", F.pmod(F.xxhash64("key"), buckets)
+    ).withColumn("part", every(parts))
+
+    def solve(asking: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        """The best `k` of a bucket for each query, leaf by leaf among the queries that visit it."""
+        visiting = asking[["key", "id", "v", "leaves"]].explode("leaves").groupby("leaves")
+        found = [nearest_rows(visiting.get_group(leaf), x, k, width) for leaf, x in rows.groupby("leaf") if leaf in visiting.groups]
+        if not found:
+            return nearest_rows(asking.iloc[:0], rows, k, width)
+        return pd.concat(found).sort_values(["score", "vec_id", "key"]).groupby("query").head(k)
+
+    at = ["pack", "bucket", "part"]
+    found = asked.groupBy(*at).cogroup(stored.groupBy(*at)).applyInPandas(solve, FOUND)
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
