@@ -196,3 +196,18 @@ def totals_before(queries: DataFrame, events: DataFrame, keys: Sequence[str], ts
         else:
             cols.append(F.when(r.isNull(), o).when(o.isNull(), r).otherwise(F.greatest(r, o)).alias(name))
     return out.select(*keys, ts, tie, *qcols, *cols)
+
+
+def with_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add each row's position (from 1) in one order over the whole frame, without a task that holds all rows.
+
+    Rows are split by ranges of the order and numbered within each range; the ranges' sizes, one
+    row each, say where each range starts. The numbered rows are checkpointed.
+    """
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id counts up within a partition from 2^33 times the partition's number.
+    held = ranges.withColumn("_id", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_id", 33)).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = held.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return held.join(starts, "_range").withColumn(name, place).drop("_id", "_range", "_start")

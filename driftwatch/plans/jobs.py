@@ -4,7 +4,7 @@
 * :func:`rollup_backfill` rebuilds both daily tables for a date range and upserts them.
 * :func:`anomaly_job` detects alerts for one ``as_of`` and appends unseen ones.
 * :func:`alert_history_backfill` replays detection over a range of days in one plan.
-* :func:`notification_run` stores a digest of pending alerts, then acknowledges them.
+* :func:`deliver_alerts` stores numbered digests of pending alerts, then acknowledges them.
 * :func:`quality_gate` reports the four staging checks and fails on any failure.
 """
 
@@ -20,6 +20,7 @@ from driftwatch.functions import rules as R
 from driftwatch.functions.timecols import as_of_date, ts_lit, utc_date
 from driftwatch.operators import alerts as AL
 from driftwatch.operators import anomaly as AN
+from driftwatch.operators import episodes as EP
 from driftwatch.operators import followup as FU
 from driftwatch.operators import quality as Q
 from driftwatch.operators import rollups as RU
@@ -56,15 +57,14 @@ LANDING_REJECTS_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
-ALERTS_STORED = T.StructType(AN.ALERTS.fields + [T.StructField("alert_id", T.LongType())])
-OUTBOX_SCHEMA = T.StructType([
-    T.StructField("message_id", T.LongType()),
-    T.StructField("alert_count", T.LongType()),
-    T.StructField("payload", T.StringType()),
-    T.StructField("alert_ids", T.ArrayType(T.LongType())),
-    T.StructField("created_at", T.TimestampType()),
-])
-
+ALERTS_STORED = T.StructType(AN.ALERTS.fields)
+for _name, _type in AL.VIOLATION_COLUMNS.items():
+    ALERTS_STORED = ALERTS_STORED.add(_name, _type)
+# One row per digest, in a partition for each delivery run.
+OUTBOX_SCHEMA = (T.StructType().add("digest_no", "long").add("alert_count", "long").add("payload", "string")
+                 .add("alerts", T.ArrayType(T.StructType([T.StructField("rank", T.IntegerType())] + [
+                     ALERTS_STORED[c] for c in AL.SENT_COLUMNS[1:]])))
+                 .add("created_at", "timestamp").add("run", "long"))
 
 CHANGE_SET_SCHEMA = (T.StructType().add("device_id", "long").add("hostname", "string").add("raw_snapshot_id", "long")
                      .add("rule_ids", T.ArrayType(T.StringType())).add("commands", T.ArrayType(T.StringType())))
@@ -168,10 +168,8 @@ def fleet_daily_table(store: Store) -> DataFrame:
 
 
 def store_alerts(store: Store, fresh: DataFrame) -> int:
-    """Append alerts whose identity is not stored yet (id = hash of the identity)."""
-    existing = store.read(ALERTS, ALERTS_STORED)
-    new = AL.new_alerts(existing, fresh).withColumn("alert_id", AL.alert_id())
-    new = new.checkpoint(eager=True)
+    """Append alerts whose identity is not stored yet."""
+    new = AL.new_alerts(store.read(ALERTS, ALERTS_STORED), fresh).checkpoint(eager=True)
     store.append(new, ALERTS, ["report_date"])
     return new.count()
 
@@ -195,25 +193,55 @@ def alert_history_backfill(staging: DataFrame, store: Store, first: dt.date, las
     return store_alerts(store, AN.replay_alerts(daily, first, last, days, threshold))
 
 
-def notification_run(store: Store, k: int = 20, now: dt.datetime | None = None) -> DataFrame | None:
-    """Store one digest of the k newest pending alerts, then acknowledge exactly those.
+def violation_alert_job(staging: DataFrame, store: Store) -> int:
+    """Put an alert into the queue for every rule that a device's snapshot newly violates."""
+    staging = staging.checkpoint(eager=True)
+    return store_alerts(store, AL.violation_alerts(EP.new_violation_alerts(staging), staging))
+
 
-    Returns the sent alerts (ranked) or None when nothing is pending. The outbox row is
-    written before any alert is acknowledged; a crash in between re-sends, never loses.
+def deliver_alerts(store: Store, k: int = 20, only_newest: bool = False, now: dt.datetime | None = None) -> DataFrame:
+    """Store digests of k pending alerts each, newest first, until none is pending; return the digests.
+
+    An alert is sent once its digest stands in the outbox, and acknowledged after that. A run that
+    was stopped in between left alerts that were sent but are still pending. They can only be in
+    the outbox's latest run, so each run first acknowledges what that one holds: nothing is
+    sent twice, and what was not stored is sent now. Digests are numbered on from those stored.
+    With ``only_newest``, one digest is sent and the other alerts stay pending.
     """
+    last = store.read(OUTBOX, OUTBOX_SCHEMA).agg(F.max("run").alias("run")).first()["run"]
+    first_no = 0
+    if last is not None:
+        stored = _delivered(store, last)
+        first_no = stored.agg(F.max("digest_no")).first()[0]
+        left = store.read(ALERTS, ALERTS_STORED).filter(~F.col("acknowledged")).select("report_date")
+        acknowledge_alerts(store, sent_alerts(stored).join(left, "report_date", "left_semi"))
     alerts = store.read(ALERTS, ALERTS_STORED)
-    sent = AL.pending_alerts(alerts, k).checkpoint(eager=True)
+    ranked = (AL.pending_alerts(alerts, k).withColumn("digest_no", F.lit(1).cast("long")) if only_newest
+              else AL.queued_alerts(alerts, k))
+    run = (last or 0) + 1
+    created = F.current_timestamp() if now is None else ts_lit(now)
+    fresh = AL.digests(ranked).withColumns({
+        "digest_no": F.col("digest_no") + first_no, "created_at": created, "run": F.lit(run).cast("long")})
+    store.append(fresh.select(*OUTBOX_SCHEMA.names), OUTBOX, ["run"])
+    delivered = _delivered(store, run)
+    acknowledge_alerts(store, sent_alerts(delivered))
+    return delivered
+
+
+def _delivered(store: Store, run: int) -> DataFrame:
+    return store.read(OUTBOX, OUTBOX_SCHEMA).filter(F.col("run") == run)
+
+
+def sent_alerts(digests: DataFrame) -> DataFrame:
+    """The alerts of stored digests, one row each, with digest_no and rank."""
+    return digests.select("digest_no", F.explode("alerts").alias("a")).select("digest_no", "a.*")
+
+
+def notification_run(store: Store, k: int = 20, now: dt.datetime | None = None) -> DataFrame | None:
+    """Send one digest of the k newest pending alerts. Returns them ranked, or None when nothing is pending."""
+    sent = sent_alerts(deliver_alerts(store, k, only_newest=True, now=now))
     if sent.isEmpty():
         return None
-    message = AL.digest(sent)
-    created = F.current_timestamp() if now is None else ts_lit(now)
-    ids = sent.agg(F.array_sort(F.collect_list("alert_id")).alias("alert_ids"))
-    # Both sides are single rows.
-    outbox = (message.crossJoin(ids)
-              .select(F.xxhash64("alert_ids").alias("message_id"), "alert_count", "payload",
-                      "alert_ids", created.alias("created_at")))
-    store.append(outbox, OUTBOX)
-    acknowledge_alerts(store, sent)
     return sent.select("rank", "device_id", "alert_type", "report_date", "hostname", "vendor")
 
 
@@ -275,7 +303,7 @@ def rescore_history(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: St
 
 __all__ = [
     "transform_job", "ingest_job", "inventory_apply_job", "rollup_backfill", "anomaly_job",
-    "alert_history_backfill", "store_alerts", "notification_run", "acknowledge_alerts", "quality_gate",
+    "alert_history_backfill", "store_alerts", "violation_alert_job", "deliver_alerts", "sent_alerts", "notification_run", "acknowledge_alerts", "quality_gate",
     "rescore_history", "staged_table", "raw_table", "device_daily_table", "fleet_daily_table",
     "alerts_table", "audit_table", "inventory_version",
 ]

@@ -304,6 +304,19 @@ def alert_notification_run(spark: SparkSession, folder: str, k: int = 20) -> Dat
     return sent
 
 
+def alert_queue_delivery(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Queue score drops, violation spikes and new violations of the whole history, and send them all.
+
+    Returns every alert with the number of its digest and its rank there.
+    """
+    store = Store(spark, fresh_work_dir(spark, "alert-queue"))
+    scored = staging(spark, folder).checkpoint(eager=True)
+    J.alert_history_backfill(scored, store, BACKFILL_FIRST, BACKFILL_LAST)
+    J.violation_alert_job(scored, store)
+    return J.sent_alerts(J.deliver_alerts(store, k)).select(
+        "digest_no", "rank", "device_id", "alert_type", "raw_snapshot_id", "rule_id", "hostname", "vendor", "detected_at")
+
+
 def weekly_anomaly_count(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
                          days: int = 7) -> DataFrame:
     as_of = utc_ts(as_of)
