@@ -1,24 +1,28 @@
 """Device inventory changes: create, update and delete requests applied in request order.
 
 Requests apply one at a time in (requested_at, request_id) order, and whether one is
-accepted can depend on earlier ones (a hostname freed by a rename, an id deleted
-before). Rather than replaying the log in one task, each round evaluates every request
-at once against the inventory's history implied by the previous round's decisions.
-That history is a log of events per device (created, renamed, deleted) and per hostname
-(a device takes it, a device leaves it); a request reads running aggregates of the
-events before it - whether its device exists, its latest hostname, how many devices hold
-the hostname it claims and which - computed with bucketed windows (no pairing of
-requests with events). A request's decision depends only on earlier requests, so the
-rounds reach the sequential result exactly and stop when no decision changes (usually
-in two or three rounds); each round is checkpointed.
+accepted can depend on earlier ones: a hostname freed by a rename, an id deleted before.
+But a request only depends on others that concern its device or the hostname it claims. So
+devices and hostnames that a request ties together form groups (connected components),
+different groups are replayed side by side, and each group is replayed once, in order,
+as a stream of narrow rows; memory holds the names in use in one group.
+
+Only requests that can change who exists or who has which hostname are replayed: valid creates
+and renames, and deletes of devices that nothing refers to. All others leave that state as it
+is. They are decided after the replay, by what it says about their device at their time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.operators.sequence import totals_before, with_neighbors
+from driftwatch.functions.timecols import MICROS_PER_DAY
+from driftwatch.operators.components import component_roots
+from driftwatch.operators.sequence import totals_before
 
 ACTIONS = ("create", "update", "delete")
 VENDORS = ("cisco", "juniper")
@@ -30,9 +34,6 @@ ACCEPTED = ("inserted", "updated", "deleted")
 _MIN_TS = "0001-01-01 00:00:00"
 
 
-def _day() -> Column:
-    """Request day: the bucket for per-device and per-hostname event windows."""
-    return F.floor(F.unix_micros(F.col("t")) / F.lit(86_400_000_000))
 _MIN_ID = -(1 << 63)
 
 
@@ -55,87 +56,64 @@ def prepare(requests: DataFrame) -> DataFrame:
                       ((action == "update") & F.array_contains(sup, "hostname")).alias("_renames"))
 
 
-def _device_events(devices: DataFrame, decided: DataFrame) -> DataFrame:
-    """Per device, the events that set its hostname or existence, in request order:
-    initial rows and accepted creates (alive +1), accepted renames (0) and deletes (-1)."""
-    initial = devices.select(F.col("id").alias("device_id"), F.to_timestamp(F.lit(_MIN_TS)).alias("t"),
-                             F.lit(_MIN_ID).cast("long").alias("rid"), "hostname", F.lit(1).alias("alive"))
-    acc = decided.filter(F.col("outcome").isin(*ACCEPTED))
-
-    def events(cond: Column, hostname: Column, alive: int) -> DataFrame:
-        return acc.filter(cond).select(F.col("target_id").alias("device_id"), F.col("requested_at").alias("t"),
-                                       F.col("request_id").alias("rid"), hostname.alias("hostname"),
-                                       F.lit(alive).alias("alive"))
-
-    return (initial
-            .unionByName(events(F.col("action") == "create", F.col("hostname"), 1))
-            .unionByName(events((F.col("action") == "update") & F.col("_renames"), F.col("hostname"), 0))
-            .unionByName(events(F.col("action") == "delete", F.lit(None).cast("string"), -1)))
-
-
-def _hostname_events(device_events: DataFrame) -> DataFrame:
-    """+1 (and +device id) when a device takes a hostname, -1 (and -id) when it leaves it."""
-    nxt = with_neighbors(device_events, ["device_id"], ["t", "rid"], ["t", "rid"], prev_prefix=None,
-                         materialize=False, bucket=_day())
-    holds = nxt.filter(F.col("alive") >= 0)
-    gains = holds.select("hostname", "t", "rid", F.lit(1).alias("d_count"), F.col("device_id").alias("d_id"))
-    losses = (holds.filter(F.col("next_t").isNotNull())
-              .select("hostname", F.col("next_t").alias("t"), F.col("next_rid").alias("rid"),
-                      F.lit(-1).alias("d_count"), (-F.col("device_id")).alias("d_id")))
-    return gains.unionByName(losses).filter(F.col("hostname").isNotNull())
-
-
-def _decide(prepared: DataFrame, devices: DataFrame, decided: DataFrame, referenced: DataFrame) -> DataFrame:
-    dev_events = (_device_events(devices, decided)
-                  .withColumn("_host", F.struct("t", "rid", "hostname")).checkpoint(eager=True))
-    base = decided.select("request_id", "action", "target_id", "hostname", "requested_at", "_static",
-                          "_null_required", "_bad_vendor_upd", "_renames", "_referenced")
-    # State of the target device just before each update or delete: the sum of its
-    # existence changes and its latest hostname-setting event.
-    targets = (base.filter(F.col("action").isin("update", "delete"))
-               .select(F.col("target_id").alias("device_id"), F.col("requested_at").alias("t"),
-                       F.col("request_id").alias("rid")))
-    host_events = dev_events.withColumn("_host", F.when(F.col("alive") >= 0, F.col("_host")))
-    # The request and event logs are small next to snapshot facts and already checkpointed,
-    # so the helpers recompute their windows rather than materialising them, and bucket by
-    # request day without a hot-day count.
-    tgt = (totals_before(targets, host_events, ["device_id"], "t", "rid",
-                         {"_alive": ("alive", "sum"), "_last": ("_host", "max")}, materialize=False,
-                         bucket=_day())
-           .select(F.col("rid").alias("request_id"), (F.col("_alive") > 0).alias("_exists"),
-                   F.when(F.col("_alive") > 0, F.col("_last.hostname")).alias("_host_before")))
-    # Whether another live device holds the requested hostname just before the request:
-    # the running number of holders and the running sum of their ids (the id when one).
-    claims = (base.filter(((F.col("action") == "create") | F.col("_renames")) & F.col("hostname").isNotNull())
-              .select("hostname", F.col("requested_at").alias("t"), F.col("request_id").alias("rid"),
-                      F.col("target_id").alias("_self")))
-    held = totals_before(claims, _hostname_events(dev_events.drop("_host")), ["hostname"], "t", "rid",
-                         {"_holders": ("d_count", "sum"), "_id_sum": ("d_id", "sum")}, materialize=False,
-                         bucket=_day())
-    taken = held.select(F.col("rid").alias("request_id"),
-                        ((F.col("_holders") >= 2) | ((F.col("_holders") == 1) & (F.col("_id_sum") != F.col("_self"))))
-                        .alias("_taken"))
-    j = base.join(tgt, "request_id", "left").join(taken, "request_id", "left")
-    exists = F.coalesce(F.col("_exists"), F.lit(False))
-    is_taken = F.coalesce(F.col("_taken"), F.lit(False))
-    action = F.col("action")
-    outcome = (F.when(F.col("_static").isNotNull(), F.col("_static"))
-               .when(action == "create", F.when(is_taken, F.lit("duplicate_hostname")).otherwise(F.lit("inserted")))
-               .when(~exists, F.lit("unknown_id"))
-               .when(action == "delete", F.when(F.col("_referenced"), F.lit("referenced")).otherwise(F.lit("deleted")))
-               .when(F.col("_null_required"), F.lit("null_required"))
-               .when(F.col("_bad_vendor_upd"), F.lit("bad_vendor"))
-               .when(F.col("_renames") & is_taken, F.lit("hostname_taken"))
-               .otherwise(F.lit("updated")))
-    return (prepared.join(j.select("request_id", outcome.alias("outcome"), "_host_before"), "request_id"))
+def _initial(devices: DataFrame) -> DataFrame:
+    """The inventory as events before all requests."""
+    return devices.select(F.lit("create").alias("action"), F.col("id").alias("device_id"), "hostname",
+                          F.to_timestamp(F.lit(_MIN_TS)).alias("t"), F.lit(_MIN_ID).cast("long").alias("rid"))
+
+
+def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decide requests that arrive group by group, in order, each group after the devices it starts with.
+
+    A create or rename fails if another device has the hostname, and anything but a create if
+    its device is not there.
+    """
+    group, name_of, holders = None, {}, {}
+    for b in batches:
+        outcomes, before = [], []
+        for at, action, device, hostname in zip(b["grp"], b["action"], b["device_id"], b["hostname"], strict=True):
+            if at != group:
+                group, name_of, holders = at, {}, {}
+            old = name_of.get(device)
+            before.append(old)
+            if action != "create" and device not in name_of:
+                outcomes.append("unknown_id")
+            elif action == "delete":
+                outcomes.append("deleted")
+                holders[name_of.pop(device)].discard(device)
+            elif holders.get(hostname, set()) - {device}:
+                outcomes.append("duplicate_hostname" if action == "create" else "hostname_taken")
+            else:
+                outcomes.append("inserted" if action == "create" else "updated")
+                holders.get(old, set()).discard(device)
+                holders.setdefault(hostname, set()).add(device)
+                name_of[device] = hostname
+        decided = pd.DataFrame({"request_id": b["rid"], "outcome": outcomes, "_host_before": before})
+        yield decided[b["rid"] != _MIN_ID]
+
+
+def _replayed(devices: DataFrame, requests: DataFrame) -> DataFrame:
+    """request_id, outcome and the device's hostname before, of requests that may change names or existence."""
+    asked = requests.select("action", F.col("target_id").alias("device_id"),
+                            F.when(F.col("action") != "delete", F.col("hostname")).alias("hostname"),
+                            F.col("requested_at").alias("t"), F.col("request_id").alias("rid"))
+    # Devices that no request names and whose hostname none claims play no part.
+    initial = _initial(devices)
+    concerned = initial.join(asked.select("device_id").distinct(), "device_id", "left_semi").unionByName(
+        initial.join(asked.select("hostname").distinct(), "hostname", "left_semi")).distinct()
+    events = concerned.unionByName(asked).checkpoint(eager=True)
+    # Hashes name the nodes; should two clash, their groups are replayed as one, with the same outcomes.
+    device, name = F.xxhash64(F.lit("device"), "device_id"), F.xxhash64(F.lit("hostname"), "hostname")
+    roots = component_roots(events.filter("hostname is not null").select(device.alias("u"), name.alias("v")))
+    grouped = (events.withColumn("id", device).join(roots, "id", "left")
+               .select(F.coalesce("root", "id").alias("grp"), "action", "device_id", "hostname", "t", "rid"))
+    return (grouped.repartition("grp").sortWithinPartitions("grp", "t", "rid").drop("t")
+            .mapInPandas(replay, "request_id long, outcome string, _host_before string"))
 
 
 def apply_requests(devices: DataFrame, requests: DataFrame, referenced_ids: DataFrame) -> DataFrame:
     """Decide every request. Returns the prepared requests with ``outcome``, ``target_id``
-    (the new id for creates) and ``_host_before`` (target hostname before the request).
-
-    A request depends on earlier ones only, so each round settles at least the earliest
-    request still open, and the rounds end."""
+    (the new id for creates) and ``_host_before`` (target hostname before the request)."""
     max_id = devices.agg(F.max("id")).first()[0] or 0
     prepared = prepare(requests)
     prepared = prepared.withColumn(
@@ -144,25 +122,36 @@ def apply_requests(devices: DataFrame, requests: DataFrame, referenced_ids: Data
     refs = referenced_ids.select(F.col("device_id").alias("target_id")).filter(F.col("target_id").isNotNull()).distinct()
     prepared = (prepared.join(refs.withColumn("_referenced", F.lit(True)), "target_id", "left")
                 .withColumn("_referenced", F.coalesce("_referenced", F.lit(False))))
-    prepared = prepared.checkpoint(eager=True)
-    # Round 0: every request that passes its own checks is taken as accepted.
     action = F.col("action")
-    first = (F.when(F.col("_static").isNotNull(), F.col("_static"))
-             .when(action == "create", F.lit("inserted"))
-             .when((action == "update") & (F.col("_null_required") | F.col("_bad_vendor_upd")), F.lit("null_required"))
-             .when(action == "update", F.lit("updated"))
-             .when(F.col("_referenced"), F.lit("referenced"))
-             .otherwise(F.lit("deleted")))
-    decided = (prepared.withColumn("outcome", first)
-               .withColumn("_host_before", F.lit(None).cast("string")).checkpoint(eager=True))
-    while True:
-        nxt = _decide(prepared, devices, decided, refs).checkpoint(eager=True)
-        changed = (nxt.select("request_id", F.col("outcome").alias("_o"))
-                   .join(decided.select("request_id", "outcome"), "request_id")
-                   .filter(F.col("_o") != F.col("outcome")).limit(1).count())
-        decided = nxt
-        if changed == 0:
-            return decided
+    changes = F.col("_static").isNull() & F.col("target_id").isNotNull() & (
+        (action == "create") | ((action == "delete") & ~F.col("_referenced"))
+        | (F.col("_renames") & ~F.col("_null_required") & ~F.col("_bad_vendor_upd")))
+    prepared = prepared.withColumn("_changes", changes).checkpoint(eager=True)
+
+    asked = prepared.filter("_changes")
+    replayed = asked.join(_replayed(devices, asked), "request_id").checkpoint(eager=True)
+    done = replayed.filter(F.col("outcome").isin(*ACCEPTED)).select(
+        "action", F.col("target_id").alias("device_id"), "hostname", F.col("requested_at").alias("t"),
+        F.col("request_id").alias("rid"))
+    others = prepared.filter("not _changes")
+    state = _initial(devices).unionByName(done).select(
+        "device_id", "t", "rid", F.struct("t", "rid", F.when(F.col("action") != "delete", F.col("hostname")).alias("name")).alias("state"))
+    # Each device's latest state before a request. Both logs are small next to snapshots, so a day
+    # of requests is one bucket and nothing is written in between.
+    found = totals_before(
+        others.filter("_static is null").select(F.col("target_id").alias("device_id"), F.col("requested_at").alias("t"),
+                                                F.col("request_id").alias("rid")),
+        state, ["device_id"], "t", "rid", {"_last": ("state", "max")}, materialize=False,
+        bucket=F.floor(F.unix_micros("t") / F.lit(MICROS_PER_DAY)),
+    ).select(F.col("rid").alias("request_id"), F.col("_last.name").alias("_host_before"))
+    outcome = (F.when(F.col("_static").isNotNull(), F.col("_static"))
+               .when(F.col("_host_before").isNull(), F.lit("unknown_id"))
+               .when(action == "delete", F.lit("referenced"))
+               .when(F.col("_null_required"), F.lit("null_required"))
+               .when(F.col("_bad_vendor_upd"), F.lit("bad_vendor"))
+               .otherwise(F.lit("updated")))
+    others = others.join(found, "request_id", "left").withColumn("outcome", outcome)
+    return replayed.unionByName(others).drop("_changes").checkpoint(eager=True)
 
 
 def final_inventory(devices: DataFrame, decided: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Inventory requests: the round-based Spark engine against a plain sequential replay."""
+"""Inventory requests: groups replayed side by side against one plain replay of the whole log."""
 
 import datetime as dt
 
@@ -110,3 +110,21 @@ def test_rename_chain_and_reuse(spark):
     assert sorted(inv) == [2, 6]
     assert inv[2]["hostname"] == "a" and inv[2]["platform"] is None and inv[2]["port"] == 830
     assert inv[6]["hostname"] == "b" and inv[6]["port"] == 22
+
+
+def test_long_chain_of_renames(spark):
+    """Each of 150 devices takes the hostname that the one before it has just left, and each new name is claimed twice."""
+    start = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    devices = spark.createDataFrame(
+        [(i, f"h{i}", "10.0.0.1", "cisco", None, 22, None, start) for i in range(150)], TB.DEVICES)
+    rows = []
+    for i in range(150):
+        for j, device in enumerate((i, (i + 75) % 150)):
+            rows.append((2 * i + j, "update", device, f"h{i - 1}" if i else "free", None, None, None, None, ["hostname"],
+                         "ops", start + dt.timedelta(minutes=i)))
+    want, inventory = replay(_rows(devices), [dict(zip(TB.DEVICE_REQUESTS.names, r, strict=True)) for r in rows], set())
+    decided = INV.apply_requests(devices, _req(spark, rows), spark.createDataFrame([], "device_id bigint"))
+    assert {r["request_id"]: r["outcome"] for r in decided.collect()} == want
+    assert sum(o == "updated" for o in want.values()) == 150
+    assert {r["id"]: r["hostname"] for r in INV.final_inventory(devices, decided).collect()} == {
+        i: d["hostname"] for i, d in inventory.items()}
