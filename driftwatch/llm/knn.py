@@ -10,8 +10,9 @@ bounded size, each solved by one matrix product, and the best of all buckets are
 
 Components are turned into whole numbers first, so scores are exact and ties are real.
 Vectors that are null, or hold null or non-finite components, take no part. Shorter vectors
-count as filled up with zeros. Rows that repeat an id count once, with the smallest vector. A
-query that has no other vector beside it has no rows in the result.
+count as filled up with zeros. Every row is a vector of its own, also where rows repeat an id: a
+query's neighbours are all rows but its own. A query that has no other vector beside it has no
+rows in the result.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ VECTORS_IN_BUCKET = 8192
 
 
 def whole_vectors(df: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", scale: int = SCALE) -> DataFrame:
-    """id and v, the components times `scale`, rounded down; one row per id."""
+    """row (a number of its own for each), id and v, the components times `scale`, rounded down."""
+    ensure_checkpoint_dir(df.sparkSession)
     fine = F.forall(F.col(embedding), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (
         df.filter(F.col(embedding).isNotNull() & fine & F.col(vec_id).isNotNull())
@@ -42,7 +44,8 @@ def whole_vectors(df: DataFrame, vec_id: str = "vec_id", embedding: str = "embed
             F.col(vec_id).cast("long").alias("id"),
             F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)).alias("v"),
         )
-        .groupBy("id").agg(F.min("v").alias("v"))
+        .withColumn("row", F.monotonically_increasing_id())
+        .checkpoint()
     )
 
 
@@ -79,16 +82,14 @@ def _groups(sizes: np.ndarray, pivots: np.ndarray, most: int) -> tuple[np.ndarra
 
 
 def top_scores(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
-    """query_id, rank, vec_id and score of the `k` best vectors of each query; both frames have id and v."""
+    """query_id, rank, vec_id and score of the `k` best vectors of each query; both frames come from `whole_vectors`."""
     spark = data.sparkSession
-    ensure_checkpoint_dir(spark)
-    data = data.checkpoint()
-    sample = data.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
+    sample = data.orderBy(F.xxhash64("id", "v"), "row").limit(SAMPLE).collect()
     width = data.agg(F.max(F.size("v"))).first()[0] or 0
     schema = "query_id long, rank int, vec_id long, score long"
     if not sample:
         return spark.createDataFrame([], schema)
-    sample_ids, sample_v = np.array([r["id"] for r in sample]), _matrix([r["v"] for r in sample], width)
+    sample_rows, sample_v = np.array([r["row"] for r in sample]), _matrix([r["v"] for r in sample], width)
     pivots = sample_v[:PIVOTS]
 
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,7 +99,7 @@ def top_scores(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
             cell = far.argmin(axis=1)
             yield b.assign(cell=cell.astype(np.int32), dist=np.sqrt(np.maximum(far[np.arange(len(b)), cell], 0)))
 
-    in_cells = "id long, v array<long>, cell int, dist double"
+    in_cells = "id long, v array<long>, row long, cell int, dist double"
     data, queries = data.mapInPandas(nearest, in_cells).checkpoint(), queries.mapInPandas(nearest, in_cells).checkpoint()
     n_data, radius, n_queries = np.zeros(len(pivots), int), np.full(len(pivots), -1.0), np.zeros(len(pivots), int)
     for r in data.groupBy("cell").agg(F.count("*").alias("n"), F.max("dist").alias("r")).collect():
@@ -111,7 +112,7 @@ def top_scores(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
         """For each group and cell, the least distance from the pivot at which a vector may still matter."""
         for b in batches:
             q = _matrix(b["v"], width)
-            known = np.where(b["id"].to_numpy()[:, None] == sample_ids, -np.inf, q @ sample_v.T)
+            known = np.where(b["row"].to_numpy()[:, None] == sample_rows, -np.inf, q @ sample_v.T)
             floor = np.partition(known, -k, axis=1)[:, -k] if known.shape[1] >= k else np.full(len(q), -np.inf)
             with np.errstate(divide="ignore", invalid="ignore"):
                 need = (floor[:, None] - q @ pivots.T) / np.sqrt((q**2).sum(axis=1))[:, None]
@@ -122,7 +123,7 @@ def top_scores(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
                 yield pd.DataFrame({"grp": group, "cell": cells, "least": least[cells]})
 
     at = lambda values: F.element_at(F.lit([int(v) for v in values]), F.col("cell") + 1)
-    queries = queries.withColumn("grp", at(first) + F.pmod(F.xxhash64("id"), at(parts)).cast("int")).checkpoint()
+    queries = queries.withColumn("grp", at(first) + F.pmod(F.xxhash64("row"), at(parts)).cast("int")).checkpoint()
     wanted = queries.mapInPandas(needs, "grp int, cell int, least double").groupBy("grp", "cell").agg(
         F.min("least").alias("least")
     )
@@ -131,33 +132,33 @@ def top_scores(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
     ).checkpoint()
     sent = (
         data.join(wanted, "cell").filter(F.col("dist") >= F.col("least"))
-        .select("grp", F.pmod(F.xxhash64("id"), "buckets").alias("bucket"), "id", "v")
+        .select("grp", F.pmod(F.xxhash64("row"), "buckets").alias("bucket"), "row", "id", "v")
     )
     asked = queries.join(wanted.select("grp", "buckets").distinct(), "grp").select(
-        "grp", F.explode(F.sequence(F.lit(0).cast("long"), F.col("buckets") - 1)).alias("bucket"), "id", "v"
+        "grp", F.explode(F.sequence(F.lit(0).cast("long"), F.col("buckets") - 1)).alias("bucket"), "row", "id", "v"
     )
 
     def solve(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         """The best k of a bucket for each query of the group, ties to the smaller id."""
-        right = right.sort_values("id")
-        ids, x = right["id"].to_numpy(), _matrix(right["v"], width)
+        right = right.sort_values(["id", "row"])
+        ids, rows, x = right["id"].to_numpy(), right["row"].to_numpy(), _matrix(right["v"], width)
         out = []
         for start in range(0, len(left) if len(ids) else 0, 256):
             part = left.iloc[start : start + 256]
-            own = part["id"].to_numpy()
+            own = part["row"].to_numpy()
             scores = _scores(_matrix(part["v"], width), x)
             best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
             found = pd.DataFrame({
-                "query_id": np.repeat(own, best.shape[1]), "vec_id": ids[best].ravel(),
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                "query": np.repeat(own, best.shape[1]), "query_id": np.repeat(part["id"].to_numpy(), best.shape[1]),
+                "row": rows[best].ravel(), "vec_id": ids[best].ravel(), "score": np.take_along_axis(scores, best, axis=1).ravel(),
             })
-            out.append(found[found["query_id"] != found["vec_id"]].groupby("query_id").head(k))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+            out.append(found[found["query"] != found["row"]].groupby("query").head(k))
+        return pd.concat(out) if out else pd.DataFrame({c: [] for c in ("query", "query_id", "row", "vec_id", "score")}, dtype="int64")
 
     found = asked.groupBy("grp", "bucket").cogroup(sent.groupBy("grp", "bucket")).applyInPandas(
-        solve, "query_id long, vec_id long, score long"
+        solve, "query long, query_id long, row long, vec_id long, score long"
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )

@@ -12,7 +12,8 @@ if its fraction is a half or more. A source of any size is thus spread over many
 Random numbers are hashes of ids and the seed, so reruns agree.
 
 Documents without words have size 0 and take part with 0 words. A null source is a source of
-its own. Rows that repeat both id and text get the same number of copies.
+its own. Rows that repeat id, text and source get the same number of copies; under another source
+the same id and text are a document of their own.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ _DONE = "array<struct<id:bigint,text_hash:bigint,extra:int>>"
 
 
 def copies(docs: DataFrame, seed: int = 0, max_copies: int = MAX_COPIES, block: int = BLOCK) -> DataFrame:
-    """Per id and text hash: source_size, target, size, n_rows and copies. `docs` has id, text_hash, source and size."""
+    """Per id, text_hash and source: source_size, target, size, n_rows and copies. `docs` has the first three and size."""
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.checkpoint()
     targets = source_targets(docs, max_copies).checkpoint()
@@ -95,7 +96,7 @@ def copies(docs: DataFrame, seed: int = 0, max_copies: int = MAX_COPIES, block:
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = (
         units.join(targets, units["source"].eqNullSafe(targets["source"]))
-        .drop(units["source"]).drop(targets["source"])
+        .drop(units["source"])
         .withColumn("whole", F.floor(rate)).withColumn("p", rate - F.floor(rate))
     )
     top = targets.agg(F.max("n_docs")).first()[0] or 0
@@ -113,19 +114,18 @@ def copies(docs: DataFrame, seed: int = 0, max_copies: int = MAX_COPIES, block:
             .select("rank", F.floor(F.col("block") / block).alias("block"), "s.held", "s.done")
             .checkpoint()
         )
-        decided.append(folded.select(F.explode("done").alias("d")).select("d.*"))
+        decided.append(folded.select("rank", F.explode("done").alias("d")).select("rank", "d.*"))
         fractional = folded.select("rank", "block", F.col("held").alias("doc"))
         if n_blocks == 1:
             break
         n_blocks, level = ceil(n_blocks / block), level + 1
-    extra = fractional.select("doc.id", "doc.text_hash", (F.col("doc.p") >= 0.5).cast("int").alias("extra"))
+    extra = fractional.select("rank", "doc.id", "doc.text_hash", (F.col("doc.p") >= 0.5).cast("int").alias("extra"))
     for part in decided:
         extra = extra.unionByName(part)
-    extra = extra.select(F.col("id").alias("extra_id"), F.col("text_hash").alias("extra_hash"), "extra")
-    return rated.join(
-        extra, rated["id"].eqNullSafe(extra["extra_id"]) & (rated["text_hash"] == extra["extra_hash"]), "left"
-    ).select(
-        "id", "text_hash", "source_size", "target", "size", "n_rows",
+    extra = extra.select(F.col("rank").alias("of"), F.col("id").alias("extra_id"), F.col("text_hash").alias("extra_hash"), "extra")
+    same = rated["id"].eqNullSafe(extra["extra_id"]) & (rated["text_hash"] == extra["extra_hash"]) & (rated["rank"] == extra["of"])
+    return rated.join(extra, same, "left").select(
+        "id", "text_hash", "source", "source_size", "target", "size", "n_rows",
         (F.col("whole") + F.coalesce("extra", F.lit(0))).alias("copies"),
     )
 
@@ -141,11 +141,9 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns it came with."""
     taken = copies(_sized(docs), seed).filter("copies > 0")
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = F.col("doc.doc_id").cast("long").eqNullSafe(taken["id"]) & F.col("doc.source").eqNullSafe(taken["source"])
     return (
-        rows.join(
-            taken,
-            F.col("doc.doc_id").cast("long").eqNullSafe(taken["id"]) & (F.xxhash64("doc.text") == taken["text_hash"]),
-        )
+        rows.join(taken, same & (F.xxhash64("doc.text") == taken["text_hash"]))
         .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
         .select("doc.*")
     )

@@ -16,8 +16,8 @@ group, and two sets that are similar enough must share one of their rarest (pref
 every link inside a candidate group is found, whatever the group's size.
 
 Texts with fewer words than a shingle count as one shingle of all their words. Null and blank
-texts have none and are linked with nothing. Rows that repeat an id stay separate rows of one
-component.
+texts have none and are linked with nothing. Rows are told apart by id and text: rows that repeat
+an id with other texts are documents of their own, and rows without an id can be copies too.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwatch.llm.components import component_roots
 from driftwatch.llm.words import WordHasher, mix, sequence_hashes
+from driftwatch.operators.components import component_roots
 from driftwatch.session import ensure_checkpoint_dir
 
 RECALL = 0.9999
@@ -41,6 +41,9 @@ NODE = 512
 CUTS = 6
 SKETCHED = 0.5
 
+# What tells rows apart.
+ROW = ("cast(doc_id as bigint) doc_id", "xxhash64(text) text_hash")
+
 
 def shingles(text: str | None, k: int, hasher: WordHasher) -> np.ndarray:
     """Hashes of the distinct k-word shingles of a text, sorted; letters A-Z count as a-z."""
@@ -57,7 +60,7 @@ def trees_needed(percent: int) -> int:
 
 
 def sketches(docs: DataFrame, k: int, trees: int) -> DataFrame:
-    """Per row: doc_id, n_shingles, a 128-bit fingerprint of the set (a, b), and DEPTH chosen shingles for each tree."""
+    """Per row: doc_id, text_hash, n_shingles, a 128-bit fingerprint of the set (a, b), and DEPTH chosen shingles for each tree."""
     n_chosen = trees * DEPTH
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,12 +76,12 @@ def sketches(docs: DataFrame, k: int, trees: int) -> DataFrame:
                     chosen[i] = mix(found ^ orders).min(axis=1).astype(np.uint32).view(np.int32)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(chosen.ravel()), n_chosen).cast(pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(size), pa.array(a), pa.array(b), lists],
-                ["doc_id", "n_shingles", "a", "b", "chosen"],
+                [batch["doc_id"], batch["text_hash"], pa.array(size), pa.array(a), pa.array(b), lists],
+                ["doc_id", "text_hash", "n_shingles", "a", "b", "chosen"],
             )
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, a long, b long, chosen array<int>"
+    return docs.selectExpr(*ROW, "text").mapInArrow(
+        run, "doc_id long, text_hash long, n_shingles long, a long, b long, chosen array<int>"
     )
 
 
@@ -199,18 +202,16 @@ def _remaining_links(held: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def near_copy_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of `docs`: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
-
-    Two documents are linked if `percent` % or more of their joint `k`-word shingles are common.
-    """
+def near_copy_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """Per row of `docs`: doc_id, text_hash, n_shingles and the number of its component; null for texts without words."""
     ensure_checkpoint_dir(docs.sparkSession)
     trees = trees_needed(percent)
     rows = sketches(docs, k, trees).checkpoint()
     same = ["n_shingles", "a", "b"]
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
     sets = rows.filter("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("id"), F.first("chosen").alias("chosen")
-    ).checkpoint()
+        first.alias("row"), F.first("chosen").alias("chosen")
+    ).withColumn("id", F.monotonically_increasing_id()).checkpoint()
     small, large = _tree_nodes(sets, trees)
     candidates = component_roots(small.groupBy("run").applyInPandas(_sketch_links, "u long, v long").unionByName(large))
     sizes = candidates.groupBy("root").count()
@@ -238,9 +239,16 @@ def near_copy_components(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
                 ["id", "group", "root", "n", "shingles"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = docs.selectExpr(*ROW, "text")
+
+    def with_text(wanted: DataFrame) -> DataFrame:
+        """Adds the text that each set was made from, once."""
+        wanted = wanted.join(sets.select("id", "row"), "id")
+        row = texts["doc_id"].eqNullSafe(wanted["row.doc_id"]) & (texts["text_hash"] == wanted["row.text_hash"])
+        return texts.join(wanted, row).drop("row", "doc_id", "text_hash")
+
     wanted = runs.groupBy("id").agg(F.collect_set("run").alias("runs"))
-    sent = texts.join(wanted, "id").select("id", "runs", "text").mapInArrow(
+    sent = with_text(wanted).select("id", "runs", "text").mapInArrow(
         full_sets, "id long, runs array<long>, shingles binary"
     )
     links = sent.select(F.explode("runs").alias("run"), "id", "shingles").groupBy("run").applyInPandas(
@@ -248,9 +256,9 @@ def near_copy_components(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
     )
     roots = component_roots(links)
     grouped = members.filter(F.col("count") > NODE).select("id", F.col("root").alias("group")).join(roots, "id", "left")
-    held = texts.join(grouped.withColumn("root", F.coalesce("root", "id")), "id").mapInArrow(
+    held = with_text(grouped.withColumn("root", F.coalesce("root", "id"))).mapInArrow(
         whole_sets, "id long, group long, root long, n long, shingles array<long>"
-    ).withColumn("key", F.xxhash64("id", "shingles")).dropDuplicates(["key"]).checkpoint()
+    ).withColumn("key", F.col("id")).dropDuplicates(["key"]).checkpoint()
     if not held.isEmpty():
         tied = roots.select(F.col("id").alias("u"), F.col("root").alias("v"))
         roots = component_roots(tied.unionByName(_remaining_links(held, percent)))
@@ -258,19 +266,41 @@ def near_copy_components(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
     of_set = sets.select(*same, F.col("id").alias("set_id")).join(roots, "set_id", "left").select(
         *same, F.coalesce("root", "set_id").alias("root")
     )
-    return rows.drop("chosen").join(of_set, same, "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
+    return rows.drop("chosen").join(of_set, same, "left").select("doc_id", "text_hash", "n_shingles", "root")
+
+
+def near_copy_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """Per row of `docs`: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
+
+    Two documents are linked if `percent` % or more of their joint `k`-word shingles are common.
+    """
+    rows = near_copy_groups(docs, k, percent).checkpoint()
+    first = rows.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
+    return rows.join(first, "root", "left").select(
+        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
     )
 
 
 def drop_near_copies(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """The documents, one of each component (that with the smallest id); columns as they came.
 
-    Rows without an id are kept; of rows that repeat an id, one is kept.
+    Texts without words have no copies. Of rows that repeat both id and text, one is kept.
     """
-    gone = near_copy_components(docs, k, percent).filter("doc_id <> component_id").select("doc_id").distinct()
-    left = docs.join(gone, docs["doc_id"].cast("long") == gone["doc_id"], "left_anti")
-    return left.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.filter("doc_id is null"))
+    row = ["doc_id", "text_hash"]
+    rows = near_copy_groups(docs, k, percent).groupBy(*row, "root").count().checkpoint()
+    place = F.struct(F.col("doc_id").isNull(), *row)
+    first = rows.filter("root is not null").groupBy("root").agg(F.min(place).alias("first"))
+    gone = rows.join(first, "root").filter(place != F.col("first")).select(*row)
+    repeated = rows.filter("count > 1 and (doc_id is not null or root is not null)").select(*row)
+
+    def matches(left: DataFrame, right: DataFrame):
+        return left["doc_id"].cast("long").eqNullSafe(right["doc_id"]) & (F.xxhash64(left["text"]) == right["text_hash"])
+
+    left = docs.join(gone, matches(docs, gone), "left_anti")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, matches(left, repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, matches(left, repeated), "left_anti").unionByName(once)
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

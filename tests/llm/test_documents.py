@@ -115,6 +115,33 @@ def test_mix_meets_targets(docs, rows):
     assert mixing.mix_documents(plain).count() == sum(r.copies for r in got)
 
 
+def test_mix_of_repeated_rows(spark):
+    """One id with other texts, and one id and text under two sources, are documents of their own."""
+    draw = random.Random(3)
+    prose = lambda n: " ".join(draw.choices("abcdefgh", k=n))
+    rows = [(i % 30, prose(draw.randint(1, 60)), draw.choice(["a", "b", None, "c"])) for i in range(90)]
+    rows += [(i, text, "b") for i, text, source in rows[:20] if source != "b"] + rows[40:45]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    decided = mixing.copies(mixing._sized(docs)).collect()
+    assert sum(r.n_rows for r in decided) == len(rows) and len(decided) == len(set(rows))
+    taken = Counter(map(tuple, mixing.mix_documents(docs).collect()))
+    assert max(n / rows.count(r) for r, n in taken.items()) <= 3
+    assert sum(taken.values()) == sum(r.copies * r.n_rows for r in decided)
+    for source in {r[2] for r in rows}:
+        target = next(r.target for r in decided if r.source == source)
+        assert abs(sum(n * len(r[1].split()) for r, n in taken.items() if r[2] == source) - target) <= 120
+
+
+def test_copies_are_dropped_by_id_and_text(spark):
+    """Made-up texts: other texts under a known id stay, and copies go also where they have no id."""
+    draw = random.Random(7)
+    a, b, c, d = (" ".join(draw.choices(["".join(draw.choices("abcdef", k=5)) for _ in range(99)], k=80)) for _ in range(4))
+    rows = [(5, a), (5, b), (5, a + " more"), (7, b + " more"), (8, c), (8, c), (None, c), (None, d), (None, d), (9, None), (9, None), (3, "")]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(r.doc_id for r in kept) == {5: 2, 8: 1, None: 1, 9: 1, 3: 1}
+    assert {r.text for r in kept if r.doc_id == 5} in ({a, b}, {a + " more", b})
+
+
 def test_shards_hold_equal_counts(docs, rows):
     text = F.coalesce("text", F.lit(""))
     sized = docs.select("doc_id", F.octet_length(text).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))

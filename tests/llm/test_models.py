@@ -13,19 +13,21 @@ from driftwatch.llm import bpe, html_text, knn, toxicity
 def test_nearest_vectors(spark, monkeypatch):
     draw = random.Random(3)
     rows = [(i, [draw.gauss(0, 1) for _ in range(6)]) for i in range(300)]
-    rows += [(300, None), (301, [1.0, None]), (302, [math.nan] * 6), (303, [math.inf] * 6), (304, []), (305, rows[7][1]), rows[9]]
+    rows += [(300, None), (301, [1.0, None]), (302, [math.nan] * 6), (303, [math.inf] * 6), (304, []), (305, rows[7][1]), rows[9], (300, rows[11][1])]
     monkeypatch.setattr(knn, "VECTORS_IN_BUCKET", 50)
     monkeypatch.setattr(knn, "QUERIES_IN_GROUP", 8)
     monkeypatch.setattr(knn, "SAMPLE", 60)
     monkeypatch.setattr(knn, "PIVOTS", 9)
     data = knn.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
-    whole = {r.id: r.v for r in data.collect()}
-    assert set(whole) == {*range(300), 304, 305}
+    whole = [(r.id, r.v) for r in data.collect()]
+    assert sorted(i for i, _ in whole) == sorted([*range(300), 300, 304, 305, 9])
     got = sorted(tuple(r) for r in knn.top_scores(data.filter("id % 5 = 0"), data, 4).collect())
     want = []
-    for q in sorted(i for i in whole if i % 5 == 0):
-        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
-        want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(scores[:4])]
+    for at, (q, own) in enumerate(whole):
+        if q % 5 == 0:
+            scores = sorted((-sum(a * b for a, b in zip(own, v)), i) for n, (i, v) in enumerate(whole) if n != at)
+            want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(scores[:4])]
+    want.sort()
     assert got == want
     assert knn.top_scores(data.limit(0), data.limit(0), 4).count() == 0
 
