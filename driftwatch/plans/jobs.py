@@ -25,6 +25,7 @@ from driftwatch.operators import followup as FU
 from driftwatch.operators import quality as Q
 from driftwatch.operators import rollups as RU
 from driftwatch.operators import staging as ST
+from driftwatch.operators.sequence import with_position
 from driftwatch.sources import landing as LD
 from driftwatch.sources import tables as TB
 from driftwatch.sources.store import Store
@@ -36,7 +37,8 @@ DEVICE_DAILY = "analytics_device_daily"
 ALERTS = "anomaly_alerts"
 OUTBOX = "notification_outbox"
 RAW = "raw_snapshots"
-LANDING_REJECTS = "landing_rejects"
+LANDED_FILES = "landed_files"
+SNAPSHOT_IDS = "snapshot_ids"
 AUDIT = "audit_logs"
 DEVICES = "devices"
 QUALITY = "quality_checks"
@@ -51,11 +53,11 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 RAW_STORED = T.StructType(TB.RAW_SNAPSHOTS.fields + [T.StructField("collected_date", T.DateType())])
-LANDING_REJECTS_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("landed_at", T.TimestampType()),
-])
+# The ledger of landed files: what was decided about each, and the id of its snapshot.
+LANDED_FILES_SCHEMA = (T.StructType().add("file_path", "string").add("status", "string").add("device_id", "long")
+                       .add("hostname", "string").add("vendor", "string").add("collected_at", "timestamp")
+                       .add("pipeline_run", "string").add("landed_at", "timestamp").add("id", "long")
+                       .add("folder_date", "string"))
 
 ALERTS_STORED = T.StructType(AN.ALERTS.fields)
 for _name, _type in AL.VIOLATION_COLUMNS.items():
@@ -72,38 +74,92 @@ QUALITY_SCHEMA = (T.StructType().add("check", "string").add("observed", "long")
                   .add("threshold", "double").add("passed", "boolean"))
 
 
+# Up to this many ids of unstaged snapshots are broadcast, 8 bytes each.
+BROADCAST_IDS = 1_000_000
+
+
 def transform_job(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: Store) -> None:
     """Stage every raw snapshot that has no staging row yet; reject null configurations.
 
-    Scoring is deterministic, so a retried task writes the same rows; the anti-join on
-    staged ids makes a rerun after a stop add nothing.
+    What is left to do is found by ids and times alone. Only the collection dates with
+    snapshots left are then read with their text, and of these only the snapshots left, if they are few enough
+    for their ids to be sent to every task. A rerun with nothing left reads no text at all.
+    Scoring is deterministic, so a retried task writes the same rows.
     """
     existing = store.read(STAGING, ST.STAGING_STORED)
+    old_rejects = store.read(REJECTS, ST.REJECTS).select("raw_snapshot_id")
+    done = existing.select("raw_snapshot_id").unionByName(old_rejects).select(F.col("raw_snapshot_id").alias("id"))
+    left = raw.select("id", utc_date("collected_at").alias("day")).distinct().join(done, "id", "left_anti").checkpoint(eager=True)
+    days = [r["day"] for r in left.select("day").distinct().collect()]
+    if not days:
+        return
+    dated, day = [d for d in days if d is not None], utc_date("collected_at")
+    wanted = F.lit(False)
+    if dated:
+        # The range of times is a filter that the Parquet scan can use.
+        until = max(dated) + dt.timedelta(days=1)
+        wanted = (F.col("collected_at") >= ts_lit(min(dated))) & (F.col("collected_at") < ts_lit(until)) & day.isin(dated)
+    raw = raw.filter(wanted | day.isNull() if None in days else wanted)
+    if left.count() <= BROADCAST_IDS:
+        raw = raw.join(F.broadcast(left.select("id")), "id", "left_semi")
     fresh = ST.with_collected_date(ST.insert_new(existing, ST.stage(raw, dispatch)))
     # Sorted within each task by date, device and time, so Parquet row-group statistics
     # let later scans skip by device and time.
     store.append(fresh.sortWithinPartitions("collected_date", "device_id", "collected_at"),
                  STAGING, ["collected_date"])
-    old_rejects = store.read(REJECTS, ST.REJECTS).select("raw_snapshot_id")
     store.append(ST.rejects(raw).join(old_rejects, "raw_snapshot_id", "left_anti"), REJECTS)
 
 
+def _reserve_ids(store: Store, n: int) -> int:
+    """Reserve ``n`` snapshot ids for good and return the last one before them.
+
+    The table's greatest number is the high-water mark; ids reserved by a run that stopped stay unused.
+    """
+    marks = store.read(SNAPSHOT_IDS, T.StructType().add("last_id", "long"))
+    last = marks.agg(F.max("last_id")).first()[0] or LD.FIRST_ID - 1
+    store.append(store.spark.range(1).select(F.lit(last + n).cast("long").alias("last_id")), SNAPSHOT_IDS)
+    return last
+
+
 def ingest_job(landed: DataFrame, devices: DataFrame, store: Store) -> int:
-    """Append raw snapshots for landed files that match a supported device.
+    """Append raw snapshots for landed files that match a supported device; return their number.
 
-    Ids are a hash of the file path, so files already ingested are skipped on rerun; the
-    rows are partitioned by collection date. Rejected files are listed with a reason.
+    A ledger keeps every file's path with what was decided and the id of its snapshot, by date
+    folder, so a run looks at the folders it was given only. Ids are handed out before any text
+    is written. A run that stopped after that left snapshots with an id but no row; the next run
+    over the same files writes them under those ids. Texts are written once and go through a
+    shuffle only where a path is repeated or the files are too many for a broadcast.
     """
-    matched = LD.match_devices(landed, devices)
-    existing = store.read(RAW, RAW_STORED).select("id")
-    new = (LD.ingested_rows(matched).join(existing, "id", "left_anti")
-           .withColumn("collected_date", utc_date("collected_at")))
-    new = new.checkpoint(eager=True)
+    files = LD.file_decisions(landed, devices).checkpoint(eager=True)
+    folders = [r[0] for r in files.select("folder_date").distinct().collect()]
+    ledger = store.read(LANDED_FILES, LANDED_FILES_SCHEMA).filter(F.col("folder_date").isin(folders))
+    fresh = files.join(ledger.select("file_path"), "file_path", "left_anti")
+    numbered = with_position(fresh, [(F.col("status") != "ingested").asc(), F.col("file_path").asc()], "n")
+    count = numbered.filter(F.col("status") == "ingested").count()
+    if not numbered.isEmpty():
+        last = _reserve_ids(store, count)
+        ids = F.when(F.col("status") == "ingested", F.col("n") + last)
+        store.append(numbered.withColumn("id", ids).select(*LANDED_FILES_SCHEMA.names), LANDED_FILES, ["folder_date"])
+        ledger = store.read(LANDED_FILES, LANDED_FILES_SCHEMA).filter(F.col("folder_date").isin(folders))
+    chosen = ledger.filter(F.col("status") == "ingested").join(files.select("file_path"), "file_path", "left_semi")
+    dates = [r[0] for r in chosen.select(utc_date("collected_at")).distinct().collect()]
+    stored = store.read(RAW, RAW_STORED).filter(F.col("collected_date").isin(dates)).select("id")
+    times = landed.groupBy("file_path").agg(F.count("*").alias("times"))
+    missing = chosen.join(stored, "id", "left_anti").join(times, "file_path").checkpoint(eager=True)
+    if missing.isEmpty():
+        return 0
+    texts = landed.select("file_path", F.col("content").alias("raw_config"))
+    once = texts.join(missing.filter("times = 1"), "file_path")
+    repeated = texts.join(missing.filter("times > 1"), "file_path").dropDuplicates(["id"])
+    new = once.unionByName(repeated).withColumn("collected_date", utc_date("collected_at")).select(*RAW_STORED.names)
     store.append(new.sortWithinPartitions("collected_date", "device_id", "collected_at"), RAW, ["collected_date"])
-    old = store.read(LANDING_REJECTS, LANDING_REJECTS_SCHEMA).select("file_path")
-    rej = LD.rejected_files(matched).join(old, "file_path", "left_anti").checkpoint(eager=True)
-    store.append(rej, LANDING_REJECTS)
-    return new.count()
+    return missing.count()
+
+
+def rejected_files(store: Store) -> DataFrame:
+    """Landed files that were not ingested, with the reason."""
+    files = store.read(LANDED_FILES, LANDED_FILES_SCHEMA).filter(F.col("status") != "ingested")
+    return files.select("file_path", F.col("status").alias("reason"), "landed_at")
 
 
 def inventory_apply_job(devices: DataFrame, requests: DataFrame, referenced: DataFrame,
@@ -302,7 +358,7 @@ def rescore_history(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: St
 
 
 __all__ = [
-    "transform_job", "ingest_job", "inventory_apply_job", "rollup_backfill", "anomaly_job",
+    "transform_job", "ingest_job", "rejected_files", "inventory_apply_job", "rollup_backfill", "anomaly_job",
     "alert_history_backfill", "store_alerts", "violation_alert_job", "deliver_alerts", "sent_alerts", "notification_run", "acknowledge_alerts", "quality_gate",
     "rescore_history", "staged_table", "raw_table", "device_daily_table", "fleet_daily_table",
     "alerts_table", "audit_table", "inventory_version",

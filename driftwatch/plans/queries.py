@@ -419,7 +419,7 @@ def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     devices = TB.devices(spark, folder)
-    ingested = LD.ingested_rows(LD.match_devices(TB.landed_configs(spark, folder), devices))
+    ingested = LD.file_decisions(TB.landed_configs(spark, folder), devices).filter(F.col("status") == "ingested")
     return LD.ingest_summary(ingested, devices)
 
 

@@ -4,8 +4,7 @@ A collector lands one file per collected config at
 ``.../run-<N>/<hostname>__<YYYYMMDD>T<HHMMSS>[.ffffff]Z.cfg``; hostname and collection
 time come only from the name. Files are read either from a table of
 (file_path, content) rows or straight from storage with ``wholetext`` and the
-``_metadata.file_path`` column. Ingested ids are a hash of the path, so a rerun or a
-replayed stream batch finds and skips what it already stored.
+``_metadata.file_path`` column. Everything here works on names; contents are not read.
 """
 
 from __future__ import annotations
@@ -17,9 +16,10 @@ from pyspark.sql import functions as F
 NAME_PATTERN = r"(?:^|/)run-([0-9]+)/([^/]+)__([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?)Z\.cfg$"
 SUPPORTED_VENDORS = ("cisco", "juniper")
 
-# Ingested ids live in [2^62, 2^63), above sequence-assigned ids.
-_ID_MASK = (1 << 62) - 1
-_ID_BASE = 1 << 62
+FOLDER_DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})/run-[0-9]+/[^/]+$"
+
+# Ids of ingested snapshots start here, above ids that other systems assigned.
+FIRST_ID = 1 << 62
 
 
 def read_landed_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -29,8 +29,9 @@ def read_landed_files(spark: SparkSession, pattern: str) -> DataFrame:
                     F.col("_metadata.file_modification_time").alias("landed_at")))
 
 
-def snapshot_id(path: Column) -> Column:
-    return (F.xxhash64(path).bitwiseAND(F.lit(_ID_MASK)) + F.lit(_ID_BASE)).cast("long")
+def folder_date(path: Column) -> Column:
+    """The date folder that a path lies in, as text; empty where it has none."""
+    return F.regexp_extract(path, FOLDER_DATE, 1)
 
 
 def parse_names(landed: DataFrame) -> DataFrame:
@@ -62,18 +63,13 @@ def match_devices(landed: DataFrame, devices: DataFrame) -> DataFrame:
     return j.withColumn("status", status)
 
 
-def ingested_rows(matched: DataFrame) -> DataFrame:
-    """Raw snapshot rows for the files that matched a supported device."""
-    return (matched.filter(F.col("status") == "ingested")
-            .select(snapshot_id(F.col("file_path")).alias("id"), F.col("_dev_id").alias("device_id"),
-                    F.col("_host").alias("hostname"), F.col("_dev_vendor").alias("vendor"),
-                    F.col("content").alias("raw_config"), F.col("_collected").alias("collected_at"),
-                    "pipeline_run"))
-
-
-def rejected_files(matched: DataFrame) -> DataFrame:
-    return (matched.filter(F.col("status") != "ingested")
-            .select("file_path", F.col("status").alias("reason"), "landed_at"))
+def file_decisions(landed: DataFrame, devices: DataFrame) -> DataFrame:
+    """One row per landed file: what its name says, the device it belongs to, and its status."""
+    matched = match_devices(landed.select("file_path", "landed_at"), devices)
+    return matched.select(
+        "file_path", "status", F.col("_dev_id").alias("device_id"), F.col("_host").alias("hostname"),
+        F.col("_dev_vendor").alias("vendor"), F.col("_collected").alias("collected_at"), "pipeline_run", "landed_at",
+        folder_date(F.col("file_path")).alias("folder_date"))
 
 
 def ingest_summary(ingested: DataFrame, devices: DataFrame) -> DataFrame:

@@ -99,11 +99,44 @@ def test_quality_gate_reports_then_fails(spark, sf_small):
     assert report["duplicates"].observed == 0 and report["score_range"].passed
 
 
+def test_rerun_of_the_transform_reads_no_text(spark, sf_small, monkeypatch):
+    raw, store = TB.raw_snapshots(spark, sf_small), Store(spark, fresh_work_dir(spark, "t-again"))
+    dispatch = ST.builtin_dispatch(q.catalog(spark, sf_small))
+    monkeypatch.setattr(J, "BROADCAST_IDS", 0)
+    J.transform_job(raw, dispatch, store)
+    n = J.staged_table(store).count()
+    monkeypatch.setattr(ST, "stage", lambda *_: pytest.fail("read texts again"))
+    J.transform_job(raw, dispatch, store)
+    assert J.staged_table(store).count() == n
+
+
 def test_ingest_rerun_adds_nothing(spark, sf_small):
     store = Store(spark, fresh_work_dir(spark, "ingest"))
     landed, devices = TB.landed_configs(spark, sf_small), TB.devices(spark, sf_small)
-    J.ingest_job(landed, devices, store)
+    some = landed.filter(F.crc32("file_path") % 3 == 0)
+    first = J.ingest_job(some, devices, store)
+    assert 0 < first == J.raw_table(store).count()
+    assert J.ingest_job(landed, devices, store) == J.raw_table(store).count() - first
     n = J.raw_table(store).count()
-    J.ingest_job(landed, devices, store)
-    assert J.raw_table(store).count() == n > 0
-    assert J.raw_table(store).select("id").distinct().count() == n
+    assert J.ingest_job(landed, devices, store) == 0
+    assert J.raw_table(store).count() == J.raw_table(store).select("id").distinct().count() == n
+    assert n + J.rejected_files(store).count() == landed.select("file_path").distinct().count()
+
+
+def test_ingest_resumes_with_the_ids_it_gave(spark, sf_small, monkeypatch):
+    store = Store(spark, fresh_work_dir(spark, "ingest-stop"))
+    landed, devices = TB.landed_configs(spark, sf_small), TB.devices(spark, sf_small)
+    write = store.append
+
+    def stop(df, name, *args):
+        if name == J.RAW:
+            raise RuntimeError("stopped")
+        write(df, name, *args)
+
+    monkeypatch.setattr(store, "append", stop)
+    with pytest.raises(RuntimeError):
+        J.ingest_job(landed, devices, store)
+    monkeypatch.setattr(store, "append", write)
+    given = store.read(J.LANDED_FILES, J.LANDED_FILES_SCHEMA).filter("id is not null").select("id").collect()
+    assert J.ingest_job(landed, devices, store) == len(given) > 0
+    assert sorted(J.raw_table(store).select("id").collect()) == sorted(given)
