@@ -1,10 +1,12 @@
-"""Main text of web pages: flat text blocks, judged by a decision tree on their own and their neighbours' features.
+"""Main text of web pages: flat text blocks, judged by a decision tree on word counts and link densities.
 
-A page is cut into blocks of text at every block-level tag. A block is described by its number
-of words and the share of them in links, by the same two figures of the blocks before and after
-it, by where it stands towards the page's article element, and by whether an element around it
-is named as site furniture (menu, advert, comments). A small decision tree, trained on the
-labelled table below, says which blocks are main text.
+A page is cut into blocks of text at every block-level tag. Parts that the markup itself sets apart
+from the article are no candidates: menus, footers, forms, adverts, comments, and
+what lies outside the article element of a page that has one. They still count as neighbours.
+Every other block is described by its number of words and the share of them in links, by the
+same two figures of the blocks before and after it, and by whether it is in an article
+element. A small decision tree, trained on the labelled table below, says which are main
+text: it drops lists of links, buttons and stray lines, and keeps headings and short paragraphs.
 
 A null or empty page has an empty text. Broken markup is read as far as it goes. Pages are
 judged one by one, so repeated rows and very long pages need nothing special.
@@ -32,101 +34,97 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 FURNITURE_TAGS = frozenset("nav footer aside form dialog menu".split())
-# Words in class, id and role that name site furniture.
+# Elements that hold the article, whatever they are called.
+WHOLE = frozenset("html body main article".split())
+# Names in class, id and role of site furniture. A compound name counts if all its parts do, or are neutral.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright dialog disqus footer login menu modal nav navbar navigation newsletter "
     "notice popup promo recommended related replies respond search share sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+NEUTRAL_NAMES = frozenset(
+    "area article bar block bottom box button buttons container content entry form item items left links list main page "
+    "panel post posts right section site slot top unit wrap wrapper".split()
+)
 
 # Labelled blocks. Words and percentage of words in links of the block before, the block itself and the block
-# after; place (1 in the article element, 0 on a page without one, -1 outside it); furniture; main text.
+# after; whether the block is in an article element; whether it is main text.
 LABELLED = """
-0 0 1 100 1 100 0 1 0
-1 100 1 100 1 100 -1 1 0
-1 100 1 100 8 0 -1 1 0
-1 100 12 0 9 0 -1 1 0
-4 100 40 0 60 0 0 1 0
-60 0 9 10 0 0 -1 1 0
-0 0 70 0 80 0 0 1 0
-70 0 80 0 50 0 0 1 0
-80 0 50 0 9 0 0 1 0
-50 0 12 0 65 0 0 1 0
-90 0 48 0 55 0 0 1 0
-48 0 55 0 0 0 0 1 0
-0 0 20 0 30 0 0 1 0
-20 0 60 0 75 0 1 1 0
-60 0 75 0 8 0 1 1 0
-75 0 8 0 40 5 1 1 0
-8 0 40 5 90 0 1 1 0
-80 0 35 0 20 0 1 1 0
-35 0 20 0 50 5 1 1 0
-20 0 90 0 12 0 0 1 0
-70 2 3 0 40 0 1 1 0
-9 0 8 0 60 0 1 0 1
-8 0 60 0 2 0 1 0 1
-60 0 2 0 75 0 1 0 1
-2 0 75 5 1 0 1 0 1
-75 0 1 0 1 0 1 0 1
-1 0 1 0 9 0 1 0 1
-40 0 30 60 50 0 1 0 1
-1 0 14 0 9 10 1 0 1
-50 0 5 0 4 100 1 0 1
-5 0 4 100 30 40 1 0 1
-4 100 30 40 2 50 1 0 1
-30 40 2 50 3 0 1 0 1
-2 50 3 0 6 100 1 0 1
-12 100 18 0 20 35 1 0 1
-12 0 3 0 0 0 1 0 1
-6 0 4 0 2 0 1 0 1
-2 0 2 0 1 0 1 0 1
-20 0 7 0 1 100 1 0 1
-9 0 1 0 0 0 1 0 1
-0 0 6 0 2 0 1 0 1
-1 100 7 0 3 100 1 0 1
-3 100 2 0 8 60 1 0 1
-0 0 5 0 1 100 -1 0 0
-5 0 45 0 9 0 -1 0 0
-9 0 33 0 60 0 -1 0 0
-60 0 28 5 12 0 -1 0 0
-28 5 12 0 41 0 -1 0 0
-12 0 41 0 25 0 -1 0 0
-41 0 25 0 22 0 -1 0 0
-25 0 22 0 90 0 -1 0 0
-22 0 90 0 17 0 -1 0 0
-1 100 25 40 9 0 -1 0 0
-80 0 30 0 0 0 -1 0 0
-0 0 3 0 2 100 0 0 0
-2 100 2 100 3 100 0 0 0
-3 100 4 80 7 0 0 0 0
-3 100 7 0 55 0 0 0 1
-7 0 55 0 48 4 0 0 1
-55 0 48 4 6 0 0 0 1
-48 4 6 0 70 0 0 0 1
-6 0 70 0 22 0 0 0 1
-70 0 22 0 3 100 0 0 1
-22 0 3 100 4 100 0 0 0
-3 100 30 90 5 50 0 0 0
-30 90 6 0 0 0 0 0 0
-4 100 9 0 2 100 0 0 0
-65 0 40 75 3 100 0 0 0
-4 100 24 0 3 0 0 0 1
-24 0 3 0 21 0 0 0 1
-3 0 21 0 3 0 0 0 1
-21 0 3 0 0 0 0 0 0
-2 100 5 0 2 100 0 0 0
-5 0 3 100 26 0 0 0 0
-2 100 26 0 16 0 0 0 1
-26 0 16 0 28 0 0 0 1
-16 0 28 0 35 10 0 0 1
-28 0 35 10 12 0 0 0 1
-35 10 12 0 44 0 0 0 1
-12 0 44 0 19 0 0 0 1
-44 0 19 0 5 0 0 0 1
-19 0 5 0 2 100 0 0 0
-0 0 38 0 0 0 0 0 1
-0 0 50 10 0 0 0 0 1
+9 0 8 0 60 0 1 1
+8 0 60 0 2 0 1 1
+60 0 2 0 75 0 1 1
+2 0 75 5 1 0 1 1
+75 0 1 0 1 0 1 1
+1 0 1 0 9 0 1 1
+40 0 30 60 50 0 1 1
+1 0 14 0 9 10 1 1
+50 0 5 0 4 100 1 1
+5 0 4 100 30 40 1 1
+4 100 30 40 2 50 1 1
+30 40 2 50 3 0 1 1
+2 50 3 0 6 100 1 1
+12 100 18 0 20 35 1 1
+12 0 3 0 0 0 1 1
+6 0 4 0 2 0 1 1
+2 0 2 0 1 0 1 1
+20 0 7 0 1 100 1 1
+9 0 1 0 0 0 1 1
+0 0 6 0 2 0 1 1
+1 100 7 0 3 100 1 1
+3 100 2 0 8 60 1 1
+0 0 3 0 2 100 0 0
+2 100 2 100 3 100 0 0
+3 100 4 80 7 0 0 0
+3 100 7 0 55 0 0 1
+7 0 55 0 48 4 0 1
+55 0 48 4 6 0 0 1
+48 4 6 0 70 0 0 1
+6 0 70 0 22 0 0 1
+70 0 22 0 3 100 0 1
+22 0 3 100 4 100 0 0
+3 100 30 90 5 50 0 0
+30 90 6 0 0 0 0 0
+4 100 9 0 2 100 0 0
+65 0 40 75 3 100 0 0
+4 100 24 0 3 0 0 1
+24 0 3 0 21 0 0 1
+3 0 21 0 3 0 0 1
+21 0 3 0 0 0 0 0
+2 100 5 0 2 100 0 0
+5 0 3 100 26 0 0 0
+2 100 26 0 16 0 0 1
+26 0 16 0 28 0 0 1
+16 0 28 0 35 10 0 1
+28 0 35 10 12 0 0 1
+35 10 12 0 44 0 0 1
+12 0 44 0 19 0 0 1
+44 0 19 0 5 0 0 1
+19 0 5 0 2 100 0 0
+0 0 38 0 0 0 0 1
+0 0 50 10 0 0 0 1
+60 0 3 100 4 100 1 0
+3 100 4 100 2 100 1 0
+4 100 2 100 70 0 1 0
+45 0 8 100 6 100 1 0
+6 100 9 100 5 100 1 0
+9 100 5 100 0 0 1 0
+1 100 1 100 30 0 1 0
+0 0 7 100 60 0 1 1
+30 0 6 100 45 0 1 1
+50 0 9 90 40 20 1 1
+12 0 4 100 15 0 1 1
+20 0 3 100 18 0 1 1
+9 0 5 100 21 0 1 1
+40 100 30 100 35 100 1 0
+3 100 5 100 28 100 1 0
+60 0 12 100 30 95 1 0
+3 100 5 100 80 0 0 0
+5 100 2 100 45 0 0 0
+2 100 14 100 60 0 0 0
+70 0 3 100 2 100 0 0
+55 0 12 100 9 100 0 0
+60 0 7 100 50 0 0 1
 """
 
 
@@ -160,6 +158,18 @@ def trained_tree():
     return fit_tree(table[:, :-1], table[:, -1])
 
 
+def names_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's tag or one of its names says that it isn't part of an article."""
+    if tag in WHOLE:
+        return False
+    for name in (n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()):
+        parts = [part for part in re.split(r"[-_0-9]+", name) if part]
+        known = [part in FURNITURE_NAMES for part in parts]
+        if any(known) and all(k or part in NEUTRAL_NAMES for k, part in zip(known, parts, strict=True)):
+            return True
+    return tag in FURNITURE_TAGS
+
+
 class BlockParser(HTMLParser):
     """Collects (text, words, percentage in links, in article, furniture) of each block of a page."""
 
@@ -198,11 +208,13 @@ class BlockParser(HTMLParser):
         if tag in VOID:
             return
         silent, link, article, furniture = self._state
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        furniture = furniture or tag in FURNITURE_TAGS or not named.isdisjoint(FURNITURE_NAMES)
-        if not article and (tag == "header" or "header" in named):
+        named = names_furniture(tag, attrs)
+        if named and tag in INLINE:
+            silent = True  # an advert inside a paragraph
+        furniture = furniture or named
+        if not article and (tag == "header" or ("class", "header") in attrs or ("id", "header") in attrs):
             furniture = True
-        article = article or tag in ("article", "main") or "main" in named
+        article = article or tag in ("article", "main") or ("role", "main") in attrs
         self._state = (silent or tag in SILENT, link or tag == "a", article, furniture)
         self._open.append((tag, *self._state))
         self._count[tag] += 1
@@ -236,8 +248,8 @@ def main_text(html: str | None) -> str:
     tree = trained_tree()
     kept = []
     for i, (text, _, _, article, furniture) in enumerate(blocks):
-        place = 1 if article else -int(has_article)
-        if judge(tree, (*around[i], *around[i + 1], *around[i + 2], place, furniture)):
+        candidate = not furniture and article == has_article
+        if candidate and judge(tree, (*around[i], *around[i + 1], *around[i + 2], article)):
             kept.append(text)
     return "\n".join(kept)
 

@@ -61,6 +61,33 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_pages_that_names_or_links_could_mislead():
+    """Made-up pages: names that only look like furniture, adverts inside a paragraph, lists of links."""
+    prose = "A paragraph that runs on for quite a few words, so that nobody could take it for a menu or a button."
+    for page in (
+        f'<body class="has-sidebar"><p>{prose}</p><p>{prose}</p></body>',
+        f'<div class="post no-ads"><p>{prose}</p><p>{prose}</p></div>',
+        f'<article id="share-2024"><p>{prose}</p><p>{prose}</p></article>',
+        f'<p>{prose[:40]}<span class="ad">Buy a <b>boat</b> now!</span>{prose[40:]}</p><p>{prose}</p>',
+        f'<ul><li><a>Home</a><li><a>World news</a><li><a>Weather for today</a></ul><p>{prose}</p><p>{prose}</p>',
+        f'<article><p>{prose}</p><ul><li><a>One more</a><li><a>Another one</a></ul><p>{prose}</p></article>',
+        f'<div class="site-nav">{prose}</div><div class="ad-slot-3">{prose}</div><p>{prose}</p><p>{prose}</p>',
+    ):
+        assert html_text.main_text(page) == f"{prose}\n{prose}", page
+    linked = f'<article><p>{prose}</p><p><a>Read the report</a></p><p>{prose}</p></article>'
+    assert html_text.main_text(linked) == f"{prose}\nRead the report\n{prose}"
+
+
+def test_tree_uses_the_densities_of_neighbors():
+    def features(tree):
+        return {tree[0]} | features(tree[2]) | features(tree[3]) if isinstance(tree, tuple) else set()
+
+    tree = html_text.trained_tree()
+    assert {2, 3} <= features(tree) and features(tree) & {1, 5}
+    table = [[float(v) for v in line.split()] for line in html_text.LABELLED.split("\n") if line]
+    assert all(html_text.judge(tree, row[:-1]) == bool(row[-1]) for row in table)
+
+
 def test_toxicity_of_unseen_texts(spark):
     """Made-up insults hidden in made-up prose."""
     draw = random.Random(1)
