@@ -64,10 +64,12 @@ def rollbacks(pushes: DataFrame, raw: DataFrame) -> DataFrame:
     seen = usable.select("device_id", F.col("collected_at").alias("at"), F.col("id").alias("tie"))
     seen = seen.withColumn("snapshot", F.struct("at", "tie"))
     found = totals_before(asked, seen, ["device_id"], "at", "tie", {"last": ("snapshot", "max")})
-    text = usable.select(F.col("id").alias("rollback_snapshot_id"), F.col("raw_config").alias("rollback_config"))
-    return (found.select("push_id", "device_id", "rule_id", F.col("at").alias("pushed_at"),
-                         F.col("last.tie").alias("rollback_snapshot_id"))
-            .join(text, "rollback_snapshot_id", "left").dropDuplicates(["push_id"])
+    wanted = found.select("push_id", "device_id", "rule_id", F.col("at").alias("pushed_at"),
+                          F.col("last.tie").alias("rollback_snapshot_id")).checkpoint(eager=True)
+    # Few snapshots are wanted: their ids pick them before any text is sent.
+    text = usable.select(F.col("id").alias("rollback_snapshot_id"), F.col("raw_config").alias("rollback_config")).join(
+        wanted.select("rollback_snapshot_id").distinct(), "rollback_snapshot_id", "left_semi")
+    return (wanted.join(text, "rollback_snapshot_id", "left").dropDuplicates(["push_id"])
             .select("push_id", "device_id", "rule_id", "pushed_at", "rollback_snapshot_id", "rollback_config"))
 
 

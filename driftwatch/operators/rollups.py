@@ -9,6 +9,7 @@ Parquet row-group statistics and date partitions prune.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,12 +63,18 @@ def device_daily(staging: DataFrame, start: dt.date | None = None, end: dt.date
                  before: dt.datetime | None = None) -> DataFrame:
     """One row per UTC date and device: avg and min score, total violations, latest names."""
     rows = restrict_dates(staging, start, end, before).filter(F.col("device_id").isNotNull())
-    latest = F.max(F.struct("collected_at", "raw_snapshot_id", "hostname", "vendor")).alias("_latest")
-    agg = (rows.groupBy(utc_date("collected_at").alias("report_date"), "device_id")
-           .agg(F.avg("score").alias("avg_score"), F.min("score").alias("min_score"),
-                F.sum("violation_count").cast("long").alias("violations"), latest))
-    return agg.select("report_date", "device_id", F.col("_latest.hostname").alias("hostname"),
-                      F.col("_latest.vendor").alias("vendor"), "avg_score", "min_score", "violations")
+    # Time, then id, as one number: a hash aggregate can keep the greatest of numbers, not of structs.
+    # Ids span less than 2 * 10^19.
+    order = F.unix_micros("collected_at").cast("decimal(17,0)") * F.lit(Decimal(2 * 10**19)) + F.col("raw_snapshot_id")
+    by_name = (rows.groupBy(utc_date("collected_at").alias("report_date"), "device_id", "hostname", "vendor")
+               .agg(F.sum("score").alias("total"), F.count("score").alias("n"), F.min("score").alias("least"),
+                    F.sum("violation_count").alias("violations"), F.max(order).alias("latest")))
+    # A device rarely has two names on one day, so few rows are left to choose from.
+    named = F.array_max(F.collect_list(F.struct("latest", "hostname", "vendor"))).alias("named")
+    agg = by_name.groupBy("report_date", "device_id").agg(
+        F.try_divide(F.sum("total"), F.sum("n")).alias("avg_score"), F.min("least").alias("min_score"),
+        F.sum("violations").cast("long").alias("violations"), named)
+    return agg.select("report_date", "device_id", "named.hostname", "named.vendor", "avg_score", "min_score", "violations")
 
 
 def fleet_daily(staging: DataFrame, start: dt.date | None = None, end: dt.date | None = None,

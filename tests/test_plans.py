@@ -41,6 +41,11 @@ def test_text_is_dropped_before_the_first_shuffle(spark, sf_small):
             assert "raw_config" not in line
 
 
+def test_daily_rollup_sorts_nothing(spark, sf_small):
+    p = plan(q.device_daily(spark, sf_small))
+    assert "SortAggregate" not in p and "Window" not in p
+
+
 def test_landing_parse_against_python(spark, sf_mid):
     pattern = re.compile(r"(?:^|/)run-([0-9]+)/([^/]+)__([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?)Z\.cfg$")
     devices = {r.hostname: r for r in TB.devices(spark, sf_mid).collect()}
