@@ -39,6 +39,7 @@ RECALL = 0.9999
 DEPTH = 4
 NODE = 512
 CUTS = 6
+SETS_IN_PACK = 4096
 SKETCHED = 0.5
 
 # What tells rows apart.
@@ -130,14 +131,25 @@ class _Joined:
         return pd.DataFrame({"u": ids[tied], "v": ids[self.of[tied]]})
 
 
-def _sketch_links(node: pd.DataFrame) -> pd.DataFrame:
-    chosen = np.stack(node["chosen"].to_numpy())
-    joined = _Joined(len(node))
-    for i in range(len(node) - 1):
-        later = np.flatnonzero(joined.of[i + 1 :] != joined.of[i]) + i + 1
-        if len(later):
-            joined.tie(i, later[(chosen[later] == chosen[i]).mean(axis=1) >= SKETCHED])
-    return joined.links(node["id"].to_numpy())
+def _sketch_links(pack: pd.DataFrame) -> pd.DataFrame:
+    """Links between documents with similar sketches, within each node of a pack of nodes."""
+    pack = pack.sort_values("run")
+    chosen, ids, run = np.stack(pack["chosen"].to_numpy()), pack["id"].to_numpy(), pack["run"].to_numpy()
+    first = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+    size = np.diff(np.append(first, len(run)))
+    pairs = first[size == 2]
+    pairs = pairs[(chosen[pairs] == chosen[pairs + 1]).mean(axis=1) >= SKETCHED]
+    found = [pd.DataFrame({"u": ids[pairs + 1], "v": ids[pairs]})]
+    for start, n in zip(first[size > 2], size[size > 2], strict=True):
+        node, joined = chosen[start : start + n], _Joined(n)
+        for i in range(n - 1):
+            later = np.flatnonzero(joined.of[i + 1 :] != joined.of[i]) + i + 1
+            if len(later):
+                joined.tie(i, later[(node[later] == node[i]).mean(axis=1) >= SKETCHED])
+        tied = np.flatnonzero(joined.of != np.arange(n))
+        if len(tied):
+            found.append(pd.DataFrame({"u": ids[start + tied], "v": ids[start + joined.of[tied]]}))
+    return pd.concat(found)
 
 
 def _set_links(percent: int):
@@ -213,7 +225,9 @@ def near_copy_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFram
         first.alias("row"), F.first("chosen").alias("chosen")
     ).withColumn("id", F.monotonically_increasing_id()).checkpoint()
     small, large = _tree_nodes(sets, trees)
-    candidates = component_roots(small.groupBy("run").applyInPandas(_sketch_links, "u long, v long").unionByName(large))
+    # Most nodes hold two or three documents, so many are handed over at once.
+    packed = small.groupBy(F.pmod("run", F.lit(ceil((sets.count() + 1) / SETS_IN_PACK))))
+    candidates = component_roots(packed.applyInPandas(_sketch_links, "u long, v long").unionByName(large))
     sizes = candidates.groupBy("root").count()
     members = candidates.join(sizes, "root").join(sets.select("id", "chosen"), "id").checkpoint()
     large = members.filter(F.col("count") > NODE).select(
