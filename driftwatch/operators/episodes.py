@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.functions.timecols import hours_between, ts_lit
+from driftwatch.functions.timecols import MICROS_PER_HOUR, hours_between, ts_lit
 from driftwatch.operators.sequence import with_neighbors, with_ordinal
 from driftwatch.operators.violations import explode_violations
 
@@ -36,17 +36,35 @@ def _with_rule_ids(staging: DataFrame) -> DataFrame:
                     F.transform("violations", lambda v: v["rule_id"]).alias("rule_ids")))
 
 
+def changes_from_previous(sequence: DataFrame) -> DataFrame:
+    """Per snapshot: the violations that its device's previous snapshot lacks, and the rules that only that one lists.
+
+    ``sequence`` has violations and rule_ids of each snapshot, and the previous one's id and rule_ids under
+    ``prev_``. All violations of a device's first snapshot are new.
+    """
+    before = F.coalesce("prev_rule_ids", F.array().cast("array<string>"))
+    return sequence.select(
+        "device_id", "raw_snapshot_id", "collected_at", F.col("prev_raw_snapshot_id").alias("previous_snapshot_id"),
+        F.filter("violations", lambda v: ~F.array_contains(before, v["rule_id"])).alias("opened"),
+        F.array_except(before, "rule_ids").alias("resolved"))
+
+
+def violation_changes(staging: DataFrame) -> DataFrame:
+    """:func:`changes_from_previous` over the whole history."""
+    return changes_from_previous(with_neighbors(
+        _with_rule_ids(staging), ["device_id"], ORDER, ["raw_snapshot_id", "rule_ids"], next_prefix=None))
+
+
+def alerts_of_changes(changes: DataFrame) -> DataFrame:
+    """A row per new violation of every snapshot that has a previous one."""
+    return (changes.filter(F.col("previous_snapshot_id").isNotNull())
+            .select("device_id", "raw_snapshot_id", "collected_at", "previous_snapshot_id", F.explode("opened").alias("_v"))
+            .select("device_id", "raw_snapshot_id", "_v.rule_id", "_v.severity", "collected_at", "previous_snapshot_id"))
+
+
 def new_violation_alerts(staging: DataFrame) -> DataFrame:
     """A row per rule in a snapshot that the device's previous snapshot did not list."""
-    snaps = with_neighbors(_with_rule_ids(staging), ["device_id"], ORDER,
-                           ["raw_snapshot_id", "rule_ids"], next_prefix=None)
-    fresh = F.filter("violations", lambda v: ~F.array_contains(F.col("prev_rule_ids"), v["rule_id"]))
-    return (snaps.filter(F.col("prev_raw_snapshot_id").isNotNull())
-            .select("device_id", "raw_snapshot_id", "collected_at", "prev_raw_snapshot_id",
-                    F.explode(fresh).alias("_v"))
-            .select("device_id", "raw_snapshot_id", F.col("_v.rule_id").alias("rule_id"),
-                    F.col("_v.severity").alias("severity"), "collected_at",
-                    F.col("prev_raw_snapshot_id").alias("previous_snapshot_id")))
+    return alerts_of_changes(violation_changes(staging))
 
 
 def episodes(staging: DataFrame, lengths: bool = False) -> DataFrame:
@@ -86,16 +104,33 @@ def episodes(staging: DataFrame, lengths: bool = False) -> DataFrame:
     return out if lengths else out.drop("snapshots")
 
 
+def repair_times(changes: DataFrame) -> DataFrame:
+    """Per rule: episodes, resolved and open counts, mean hours to resolution.
+
+    On a device, openings and resolutions of a rule take turns. So the hours of its resolved episodes add
+    up to the sum of all resolution times less that of all openings but one that is still open: no
+    opening needs to be matched with its resolution.
+    """
+    events = F.concat(F.transform("opened", lambda v: F.struct(v["rule_id"].alias("rule_id"), F.lit(True).alias("opens"))),
+                      F.transform("resolved", lambda r: F.struct(r.alias("rule_id"), F.lit(False).alias("opens"))))
+    time = F.unix_micros("collected_at").cast("decimal(17,0)").alias("time")
+    # A rule that one snapshot lists twice opens once.
+    event = changes.select("device_id", time, F.explode(F.array_distinct(events)).alias("e")).select("device_id", "time", "e.*")
+    per_device = event.groupBy("device_id", "rule_id").agg(
+        F.count_if("opens").alias("episodes"), F.count_if(~F.col("opens")).alias("resolved"),
+        F.sum(F.when(F.col("opens"), -F.col("time")).otherwise(F.col("time"))).alias("span"),
+        F.max(F.when(F.col("opens"), F.col("time"))).alias("last_opened"))
+    is_open = F.col("episodes") > F.col("resolved")
+    span = F.col("span") + F.when(is_open, F.col("last_opened")).otherwise(0)
+    return per_device.groupBy("rule_id").agg(
+        F.sum("episodes").alias("episodes"), F.sum("resolved").alias("resolved"),
+        F.count_if(is_open).alias("open_episodes"),
+        F.try_divide(F.sum(span).cast("double") / MICROS_PER_HOUR, F.sum("resolved")).alias("mean_hours"))
+
+
 def mttr_episodes(staging: DataFrame) -> DataFrame:
-    """Per rule: episodes, resolved and open counts, mean hours to resolution."""
-    ep = episodes(staging)
-    resolved = F.col("resolved_at").isNotNull()
-    return (ep.groupBy("rule_id")
-            .agg(F.count(F.lit(1)).alias("episodes"),
-                 F.count_if(resolved).cast("long").alias("resolved"),
-                 F.count_if(~resolved).cast("long").alias("open_episodes"),
-                 F.avg(F.when(resolved, hours_between(F.col("resolved_at"), F.col("opened_at"))))
-                 .alias("mean_hours")))
+    """:func:`repair_times` over the whole history."""
+    return repair_times(violation_changes(staging))
 
 
 def open_violation_backlog(staging: DataFrame, policy_rules: DataFrame, as_of: dt.datetime) -> DataFrame:

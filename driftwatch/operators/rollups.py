@@ -37,6 +37,19 @@ DEVICE_DAILY = T.StructType([
     T.StructField("min_score", T.DoubleType()),
     T.StructField("violations", T.LongType()),
 ])
+# What a day's snapshots of a device under one name add up to. Such rows of the same key can be merged.
+DAY_SUMS = T.StructType([
+    T.StructField("report_date", T.DateType()),
+    T.StructField("device_id", T.LongType()),
+    T.StructField("hostname", T.StringType()),
+    T.StructField("vendor", T.StringType()),
+    T.StructField("total", T.DoubleType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("least", T.DoubleType()),
+    T.StructField("greatest", T.DoubleType()),
+    T.StructField("violations", T.LongType()),
+    T.StructField("latest", T.DecimalType(38, 0)),
+])
 DEVICE_DAILY_COLUMNS = [f.name for f in DEVICE_DAILY.fields]
 FLEET_DAILY_COLUMNS = [f.name for f in FLEET_DAILY.fields]
 
@@ -59,24 +72,52 @@ def restrict_dates(staging: DataFrame, start: dt.date | None = None, end: dt.dat
     return staging if cond is None else staging.filter(cond)
 
 
-def device_daily(staging: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
-                 before: dt.datetime | None = None) -> DataFrame:
-    """One row per UTC date and device: avg and min score, total violations, latest names."""
-    rows = restrict_dates(staging, start, end, before).filter(F.col("device_id").isNotNull())
+def day_sums(staging: DataFrame) -> DataFrame:
+    """Score and violation sums of each UTC date, device and name, with the place of the latest snapshot."""
     # Time, then id, as one number: a hash aggregate can keep the greatest of numbers, not of structs.
     # Ids span less than 2 * 10^19.
     order = F.unix_micros("collected_at").cast("decimal(17,0)") * F.lit(Decimal(2 * 10**19)) + F.col("raw_snapshot_id")
-    by_name = (rows.groupBy(utc_date("collected_at").alias("report_date"), "device_id", "hostname", "vendor")
-               .agg(F.sum("score").alias("total"), F.count("score").alias("n"), F.min("score").alias("least"),
-                    F.sum("violation_count").alias("violations"), F.max(order).alias("latest")))
+    return (staging.groupBy(utc_date("collected_at").alias("report_date"), "device_id", "hostname", "vendor")
+            .agg(F.sum("score").alias("total"), F.count("score").alias("n"), F.min("score").alias("least"),
+                 F.max("score").alias("greatest"), F.sum("violation_count").alias("violations"),
+                 F.max(order).alias("latest")))
+
+
+def merge_day_sums(sums: DataFrame) -> DataFrame:
+    """One row per date, device and name from several."""
+    return sums.groupBy("report_date", "device_id", "hostname", "vendor").agg(
+        F.sum("total").alias("total"), F.sum("n").alias("n"), F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"), F.sum("violations").alias("violations"), F.max("latest").alias("latest"))
+
+
+def device_daily_of(sums: DataFrame) -> DataFrame:
+    """Device daily rows from day sums; a device with several names on a day gets its latest."""
     # A device rarely has two names on one day, so few rows are left to choose from.
     named = F.array_max(F.collect_list(F.struct("latest", "hostname", "vendor"))).alias("named")
-    agg = by_name.groupBy("report_date", "device_id").agg(
+    agg = sums.filter(F.col("device_id").isNotNull()).groupBy("report_date", "device_id").agg(
         F.try_divide(F.sum("total"), F.sum("n")).alias("avg_score"), F.min("least").alias("min_score"),
         F.sum("violations").cast("long").alias("violations"), named)
     return agg.select("report_date", "device_id", "named.hostname", "named.vendor", "avg_score", "min_score", "violations")
 
 
+def fleet_daily_of(sums: DataFrame) -> DataFrame:
+    """Fleet daily rows from day sums. Snapshots without a device count toward the scores, not toward devices."""
+    per_device = sums.groupBy("report_date", "vendor", "device_id").agg(
+        F.sum("total").alias("total"), F.sum("n").alias("n"), F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"), F.sum("violations").alias("violations"))
+    return per_device.groupBy("report_date", "vendor").agg(
+        F.try_divide(F.sum("total"), F.sum("n")).alias("avg_score"), F.min("least").alias("min_score"),
+        F.max("greatest").alias("max_score"), F.count("device_id").alias("device_count"),
+        F.sum("violations").alias("violation_count")).withColumn("created_at", F.current_timestamp())
+
+
+def device_daily(staging: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
+                 before: dt.datetime | None = None) -> DataFrame:
+    """One row per UTC date and device: avg and min score, total violations, latest names."""
+    rows = restrict_dates(staging, start, end, before).filter(F.col("device_id").isNotNull())
+    return device_daily_of(day_sums(rows))
+
+
 def fleet_daily(staging: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
                 before: dt.datetime | None = None, created_at: dt.datetime | None = None) -> DataFrame:
     """One row per UTC date and vendor: score statistics, distinct devices, total violations."""

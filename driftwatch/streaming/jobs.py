@@ -1,7 +1,7 @@
 """Streaming jobs: file-source streams with checkpointed progress and idempotent sinks.
 
 Each job reads files as they land (``readStream`` with an explicit schema) and writes
-through ``foreachBatch``. Every batch write is keyed (hashed ids, anti-joins, or a
+through ``foreachBatch``. Every batch write is keyed (anti-joins, batch numbers, or a
 rewrite of exactly the date partitions it touches), so a batch replayed after a crash
 or restart stores nothing twice, and the tables always equal the batch answer over
 the rows that have arrived.
@@ -9,10 +9,10 @@ the rows that have arrived.
 * :func:`ingest_stream`: landed files to raw snapshots.
 * :func:`scoring_stream`: raw snapshots to staging, null configurations to rejects.
 * :func:`rollup_stream`: staging to the device and fleet daily tables as days close
-  behind a one-day event-time watermark; days hit by late rows are recomputed; per
+  behind a one-day event-time watermark; late rows are added to their day's sums; per
   closed day, anomaly detection runs and its alerts are stored once.
 * :func:`live_compliance_stream`: each device's latest state (stateful aggregation).
-* :func:`new_violation_stream`: alerts for rules absent from the previous snapshot.
+* :func:`new_violation_stream`: violations that open and resolve, for alerts and repair times.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from driftwatch.functions import rules as R
-from driftwatch.functions.timecols import utc_date
+from driftwatch.functions.timecols import MICROS_PER_DAY, utc_date
 from driftwatch.operators import anomaly as AN
 from driftwatch.operators import episodes as EP
 from driftwatch.operators import rollups as RU
@@ -36,16 +36,22 @@ from driftwatch.operators.sequence import with_neighbors
 from driftwatch.plans import jobs as J
 from driftwatch.sources import tables as TB
 from driftwatch.sources.store import Store
+from driftwatch.streaming.state import BatchState
 
 ARRIVED = "stream_staged"
 WATERMARK = "stream_watermark"
 ALERT_RUNS = "stream_alert_runs"
 LIVE = "live_compliance"
 KPIS = "live_kpis"
-NEW_ALERTS = "new_violation_alerts"
-SEQ_STATE = "new_violation_state"
+DAY_SUMS = "stream_day_sums"
+SUMMED_IDS = "stream_summed_ids"
+CHANGES = "violation_changes"
+POSITIONS = "device_positions"
+DEVICE_DAYS = "device_days"
 
-WATERMARK_SCHEMA = T.StructType([T.StructField("max_event", T.TimestampType())])
+# The greatest collected_at so far, in microseconds.
+WATERMARK_SCHEMA = T.StructType().add("latest", "long").add("part", "integer")
+SUMMED_IDS_SCHEMA = T.StructType().add("raw_snapshot_id", "long").add("epoch", "long").add("collected_date", "date")
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -102,82 +108,59 @@ def scoring_stream(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: Sto
 
 # ---------------------------------------------------------------------- rollups
 
-def _append_arrived(store: Store, df: DataFrame) -> DataFrame:
-    """Store the batch's staged rows once each; return the rows that were new."""
-    dates = [r[0] for r in df.select(utc_date("collected_at")).distinct().collect()]
-    existing = store.read(ARRIVED, ST.STAGING_STORED)
-    if dates:
-        existing = existing.filter(F.col("collected_date").isin(dates))
-    fresh = ST.with_collected_date(ST.insert_new(existing, df.select(*ST.STAGING_COLUMNS)))
-    fresh = fresh.checkpoint(eager=True)
-    store.append(fresh, ARRIVED, ["collected_date"])
-    return fresh
-
-
 def rollup_stream(staging: DataFrame, store: Store, checkpoint: str, lateness_days: int = 1,
                   detect: bool = True, days: int = 7, threshold: float = 2.0, **trigger) -> StreamingQuery:
     """Daily tables for closed days, repaired for late rows, plus per-day anomaly runs.
 
-    The event-time watermark is the greatest ``collected_at`` seen minus ``lateness_days``;
-    a day is closed once the watermark passes its end. It is kept in a one-row state table
-    next to the outputs, so a restarted stream resumes from the same point. Each batch
-    (re)computes the days that just closed and the closed days its rows touched (late
-    rows), from every stored row of those days.
+    Each batch adds its snapshots to the sums of their day and device. The event-time watermark is
+    the greatest ``collected_at`` seen minus ``lateness_days``; a day is closed once the watermark
+    passes its end. Daily rows are then made from the sums, for the days that just closed and for
+    closed days with late rows, without reading their snapshots again. Rows without a time are left out.
     """
+    sums = BatchState(store, DAY_SUMS, RU.DAY_SUMS, "report_date")
+    marks = BatchState(store, WATERMARK, WATERMARK_SCHEMA, "part")
+
+    def closed(latest: int) -> dt.date:
+        return dt.date(1970, 1, 1) + dt.timedelta(days=latest // MICROS_PER_DAY - lateness_days - 1)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        _append_arrived(store, df)
-        old = store.read(WATERMARK, WATERMARK_SCHEMA).agg(F.max("max_event").alias("m"))
-        # Taken from the whole batch, not from its new rows: a batch that runs again after a
-        # stop has no new rows, but its days may still wait for their repair.
-        new = df.agg(F.max("collected_at").alias("b"), F.collect_set(utc_date("collected_at")).alias("touched"))
-        lag = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
-        # Two single-row aggregates side by side.
-        state = (old.crossJoin(new)
-                 .select(F.greatest("m", "b").alias("new_max"),
-                         F.date_sub(utc_date(F.col("m") - lag), 1).alias("old_closed"),
-                         F.date_sub(utc_date(F.greatest("m", "b") - lag), 1).alias("new_closed"),
-                         "touched")
-                 .first())
-        if state["new_max"] is None:
+        fresh = _first_seen(store, df.drop("violations"), epoch)
+        seen = fresh.agg(F.max(F.unix_micros("collected_at")).alias("latest"),
+                         F.collect_set("collected_date").alias("dates")).first()
+        if not seen["dates"]:
             return
-        new_closed = state["new_closed"]
-        start = state["old_closed"]
-        if start is None:
-            start = store.read(ARRIVED, ST.STAGING_STORED).agg(F.min("collected_date")).first()[0]
-        else:
-            start = start + dt.timedelta(days=1)
-        dates = {d for d in (state["touched"] or []) if d <= new_closed}
-        d = start
-        while d is not None and d <= new_closed:
-            dates.add(d)
-            d += dt.timedelta(days=1)
+        sums.replace(RU.merge_day_sums(sums.before(epoch, seen["dates"]).unionByName(RU.day_sums(fresh))), epoch)
+        old = marks.before(epoch).first()
+        latest = max(seen["latest"], old["latest"]) if old else seen["latest"]
+        day = closed(old["latest"]) + dt.timedelta(days=1) if old else min(seen["dates"])
+        dates = {d for d in seen["dates"] if d <= closed(latest)}
+        while day <= closed(latest):
+            dates.add(day)
+            day += dt.timedelta(days=1)
         if dates:
-            _recompute_days(store, sorted(dates))
+            daily = sums.before(epoch + 1, dates)
+            store.overwrite_partitions(RU.device_daily_of(daily), J.DEVICE_DAILY, ["report_date"])
+            store.overwrite_partitions(RU.fleet_daily_of(daily).select(*RU.FLEET_DAILY_COLUMNS), J.FLEET_DAILY, ["report_date"])
             if detect:
-                _recompute_alert_runs(store, sorted(dates), new_closed, days, threshold)
-        mark = store.spark.createDataFrame([(state["new_max"],)], WATERMARK_SCHEMA)
-        store.overwrite(mark, WATERMARK)
+                _recompute_alert_runs(store, sorted(dates), closed(latest), days, threshold)
+        marks.replace(store.spark.createDataFrame([(latest, 0)], WATERMARK_SCHEMA), epoch)
 
     return _start(staging, batch, checkpoint, **trigger)
 
 
-def _recompute_days(store: Store, dates: list[dt.date]) -> None:
-    """Rebuild the daily tables for the given (closed) dates from all arrived rows."""
-    rows = store.read(ARRIVED, ST.STAGING_STORED).filter(F.col("collected_date").isin(dates))
-    store.overwrite_partitions(RU.device_daily(rows), J.DEVICE_DAILY, ["report_date"])
-    # Fleet rows come from device-day sums and counts; snapshots without a device count
-    # toward the scores but not toward devices.
-    per_device = (rows.groupBy(utc_date("collected_at").alias("report_date"), "vendor", "device_id")
-                  .agg(F.sum("score").alias("_sum"), F.count(F.lit(1)).alias("_n"),
-                       F.min("score").alias("_min"), F.max("score").alias("_max"),
-                       F.sum("violation_count").alias("_viol")))
-    fleet = (per_device.groupBy("report_date", "vendor")
-             .agg((F.sum("_sum") / F.sum("_n")).alias("avg_score"), F.min("_min").alias("min_score"),
-                  F.max("_max").alias("max_score"), F.count("device_id").cast("long").alias("device_count"),
-                  F.sum("_viol").cast("long").alias("violation_count"))
-             .withColumn("created_at", F.current_timestamp()))
-    store.overwrite_partitions(fleet.select(*RU.FLEET_DAILY_COLUMNS), J.FLEET_DAILY, ["report_date"])
+def _first_seen(store: Store, rows: DataFrame, epoch: int) -> DataFrame:
+    """The batch's snapshots that no earlier batch had, each once, with their date.
+
+    Only the ids stored for the same dates are looked at.
+    """
+    rows = (ST.with_collected_date(rows.filter(F.col("collected_at").isNotNull()))
+            .dropDuplicates(["raw_snapshot_id"]).checkpoint(eager=True))
+    dates = [r[0] for r in rows.select("collected_date").distinct().collect()]
+    ids = store.read(SUMMED_IDS, SUMMED_IDS_SCHEMA).filter(F.col("collected_date").isin(dates) & (F.col("epoch") < epoch))
+    fresh = rows.join(ids.select("raw_snapshot_id"), "raw_snapshot_id", "left_anti").checkpoint(eager=True)
+    store.append(fresh.select("raw_snapshot_id", F.lit(epoch).cast("long").alias("epoch"), "collected_date"),
+                 SUMMED_IDS, ["collected_date"])
+    return fresh
 
 
 def _recompute_alert_runs(store: Store, dates: list[dt.date], closed: dt.date, days: int, threshold: float) -> None:
@@ -260,140 +243,108 @@ LIVE_STORED = T.StructType(LIVE_SCHEMA.fields + [T.StructField("bucket", T.Integ
 
 # ------------------------------------------------------------ new violations
 
-NEW_ALERT_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()),
-    T.StructField("raw_snapshot_id", T.LongType()),
-    T.StructField("rule_id", T.StringType()),
-    T.StructField("severity", T.StringType()),
-    T.StructField("collected_at", T.TimestampType()),
-    T.StructField("previous_snapshot_id", T.LongType()),
-    T.StructField("collected_date", T.DateType()),
-])
+# Each device's last snapshot.
+POSITION_SCHEMA = (T.StructType().add("device_id", "long").add("collected_at", "timestamp").add("raw_snapshot_id", "long")
+                   .add("rule_ids", T.ArrayType(T.StringType())).add("bucket", "integer"))
+POSITION_BUCKETS = 64
+DEVICE_DAYS_SCHEMA = T.StructType().add("device_id", "long").add("collected_date", "date")
+CHANGES_SCHEMA = (T.StructType().add("device_id", "long").add("raw_snapshot_id", "long").add("collected_at", "timestamp")
+                  .add("previous_snapshot_id", "long").add("opened", TB.VIOLATIONS)
+                  .add("resolved", T.ArrayType(T.StringType())).add("epoch", "long").add("collected_date", "date"))
 
 
-SEQ_STATE_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()),
-    T.StructField("collected_at", T.TimestampType()),
-    T.StructField("raw_snapshot_id", T.LongType()),
-    T.StructField("rule_ids", T.ArrayType(T.StringType())),
-    T.StructField("epoch", T.LongType()),
-])
-
-
-def _device_state(store: Store, epoch: int) -> DataFrame:
-    """Each device's last snapshot (time, id, rule ids) as of the end of the previous batch."""
-    state = store.read(SEQ_STATE, SEQ_STATE_SCHEMA).filter(F.col("epoch") < F.lit(epoch))
-    last = state.agg(F.max("epoch")).first()[0]
-    return state.filter(F.col("epoch") == F.lit(last if last is not None else -1)).drop("epoch")
-
-
-def _store_new_alerts(store: Store, alerts: DataFrame) -> None:
-    """Append alerts not stored yet, reading only the date partitions they fall in."""
-    alerts = alerts.withColumn("collected_date", utc_date("collected_at")).checkpoint(eager=True)
-    dates = [r[0] for r in alerts.select("collected_date").distinct().collect()]
-    if not dates:
-        return
-    stored = (store.read(NEW_ALERTS, NEW_ALERT_SCHEMA).filter(F.col("collected_date").isin(dates))
-              .select("raw_snapshot_id", "rule_id"))
-    new = alerts.join(stored, ["raw_snapshot_id", "rule_id"], "left_anti")
-    store.append(new.select(*[f.name for f in NEW_ALERT_SCHEMA.fields]), NEW_ALERTS, ["collected_date"])
-
-
-def _alerts_from_previous(seq: DataFrame) -> DataFrame:
-    fresh = F.filter("violations", lambda v: ~F.array_contains(F.col("prev_rule_ids"), v["rule_id"]))
-    return (seq.filter(F.col("prev_raw_snapshot_id").isNotNull())
-            .select("device_id", "raw_snapshot_id", "collected_at", "prev_raw_snapshot_id",
-                    F.explode(fresh).alias("_v"))
-            .select("device_id", "raw_snapshot_id", F.col("_v.rule_id").alias("rule_id"),
-                    F.col("_v.severity").alias("severity"), "collected_at",
-                    F.col("prev_raw_snapshot_id").alias("previous_snapshot_id")))
+def _append_arrived(store: Store, rows: DataFrame) -> None:
+    """Store the batch's staged rows, each once."""
+    dates = [r[0] for r in rows.select(utc_date("collected_at")).distinct().collect()]
+    existing = store.read(ARRIVED, ST.STAGING_STORED).filter(F.col("collected_date").isin(dates))
+    fresh = ST.with_collected_date(ST.insert_new(existing, rows.select(*ST.STAGING_COLUMNS)))
+    store.append(fresh.checkpoint(eager=True), ARRIVED, ["collected_date"])
 
 
 def new_violation_stream(staging: DataFrame, store: Store, checkpoint: str, **trigger) -> StreamingQuery:
-    """New-violation alerts, exact under late rows, with each device's last snapshot as state.
-
-    Per batch: rows are stored once; devices whose batch rows all come after their last
-    known snapshot (the usual case) get their alerts from that state row plus the batch
-    alone. Devices with a late row (at or before the state position; a replayed batch
-    looks the same) are recomputed from their stored history, and the alert partitions of
-    the affected dates are rewritten for them. The state is written per batch id, so a
-    replayed batch reads the state its first attempt read.
+    """Violations that open and resolve from snapshot to snapshot, exact under late rows.
+
+    Each device's last snapshot is kept as state. A device whose batch rows all come after it (the
+    usual case) needs that row and the batch alone. For a device with a late row, its stored snapshots
+    of the same day and of the nearest days before and after are read, and the changes of the late rows and of
+    the snapshots right after them are decided again. Changes are only ever appended; the last
+    decision on a snapshot counts (:func:`violation_changes_table`). Rows without a device or time are left out.
     """
+    positions = BatchState(store, POSITIONS, POSITION_SCHEMA, "bucket")
+    bucket = F.pmod(F.xxhash64("device_id"), F.lit(POSITION_BUCKETS)).cast("int")
 
     def batch(df: DataFrame, epoch: int) -> None:
-        rows = (df.filter(F.col("device_id").isNotNull()).select(*ST.STAGING_COLUMNS)
-                .dropDuplicates(["raw_snapshot_id"])
-                .withColumn("rule_ids", F.transform("violations", lambda v: v["rule_id"]))
+        rows = (df.filter(F.col("device_id").isNotNull() & F.col("collected_at").isNotNull())
+                .select(*ST.STAGING_COLUMNS).dropDuplicates(["raw_snapshot_id"])
+                .withColumns({"rule_ids": F.transform("violations", lambda v: v["rule_id"]), "bucket": bucket})
                 .checkpoint(eager=True))
-        if rows.isEmpty():
+        buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
+        if not buckets:
             return
-        _append_arrived(store, rows.drop("rule_ids"))
-        state = _device_state(store, epoch)
-        pos = state.select("device_id", F.col("collected_at").alias("_s_at"),
-                           F.col("raw_snapshot_id").alias("_s_id"))
-        behind = (F.col("collected_at") < F.col("_s_at")) | (
-            (F.col("collected_at") == F.col("_s_at")) & (F.col("raw_snapshot_id") <= F.col("_s_id")))
-        late = rows.join(pos, "device_id").filter(behind).select("device_id").distinct().checkpoint(eager=True)
-
-        # Devices in order: previous snapshot is the state row or an earlier batch row.
+        _append_arrived(store, rows)
+        last = positions.before(epoch, buckets)
+        known = last.select("device_id", F.struct("collected_at", "raw_snapshot_id").alias("known"))
+        placed = rows.select("device_id", "collected_at", "raw_snapshot_id").join(known, "device_id", "left")
+        late = (placed.filter(F.struct("collected_at", "raw_snapshot_id") <= F.col("known"))
+                .select("device_id").distinct().checkpoint(eager=True))
+        day = utc_date("collected_at")
+        new_days = placed.filter(~day.eqNullSafe(utc_date("known.collected_at")))
+        store.append(new_days.select("device_id", day.alias("collected_date")).distinct(), DEVICE_DAYS)
+
         on_time = rows.join(late, "device_id", "left_anti")
-        anchors = (state.join(on_time.select("device_id").distinct(), "device_id", "left_semi")
-                   .select("device_id", "collected_at", "raw_snapshot_id", "rule_ids",
-                           F.lit(None).cast(TB.VIOLATIONS).alias("violations"), F.lit(True).alias("_anchor")))
-        seq_in = on_time.select("device_id", "collected_at", "raw_snapshot_id", "rule_ids", "violations",
-                                F.lit(False).alias("_anchor")).unionByName(anchors)
-        seq = with_neighbors(seq_in, ["device_id"], EP.ORDER, ["raw_snapshot_id", "rule_ids"],
-                             next_prefix=None)
-        _store_new_alerts(store, _alerts_from_previous(seq.filter(~F.col("_anchor"))))
-
-        # Devices with late rows: recompute their alerts on the dates that may have changed.
+        before = last.join(on_time, "device_id", "left_semi").drop("bucket")
+        sequence = with_neighbors(
+            on_time.select(*before.columns, "violations").unionByName(before, allowMissingColumns=True),
+            ["device_id"], EP.ORDER, ["raw_snapshot_id", "rule_ids"], next_prefix=None)
+        # The state rows themselves have no violations and were decided before.
+        changes = EP.changes_from_previous(sequence.filter(F.col("violations").isNotNull()))
+        changes = changes.filter((F.size("opened") > 0) | (F.size("resolved") > 0))
         if not late.isEmpty():
-            _repair_late_devices(store, rows.join(late, "device_id", "left_semi"), late)
+            changes = changes.unionByName(_changes_around(store, rows.join(late, "device_id", "left_semi")))
+        changes = changes.withColumns({"epoch": F.lit(epoch).cast("long"), "collected_date": day})
+        store.append(changes.select(*CHANGES_SCHEMA.names), CHANGES, ["collected_date"])
 
-        merged = (state.unionByName(rows.select("device_id", "collected_at", "raw_snapshot_id", "rule_ids"))
-                  .groupBy("device_id")
-                  .agg(F.max(F.struct("collected_at", "raw_snapshot_id", "rule_ids")).alias("_l"))
-                  .select("device_id", "_l.collected_at", "_l.raw_snapshot_id", "_l.rule_ids",
-                          F.lit(epoch).cast("long").alias("epoch")))
-        store.overwrite_partitions(merged, SEQ_STATE, ["epoch"])
+        newest = F.max(F.struct("collected_at", "raw_snapshot_id", "rule_ids")).alias("newest")
+        merged = last.unionByName(rows.select(*last.columns)).groupBy("device_id", "bucket").agg(newest)
+        positions.replace(merged.select("device_id", "newest.*", "bucket"), epoch)
 
     return _start(staging, batch, checkpoint, **trigger)
 
 
-def _repair_late_devices(store: Store, late_rows: DataFrame, devices: DataFrame) -> None:
-    """Recompute the alerts of late rows and of the snapshots right after them."""
-    history = store.read(ARRIVED, ST.STAGING_STORED).join(devices, "device_id", "left_semi")
-    seq = with_neighbors(history.select("device_id", "raw_snapshot_id", "collected_at", "collected_date"),
-                         ["device_id"], EP.ORDER, ["raw_snapshot_id", "collected_date"])
-    ids = late_rows.select("raw_snapshot_id")
-    successors = (seq.join(ids, "raw_snapshot_id", "left_semi")
-                  .select(F.col("next_raw_snapshot_id").alias("raw_snapshot_id"))
-                  .filter(F.col("raw_snapshot_id").isNotNull()))
-    redo = ids.unionByName(successors).distinct()
-    dates = [r[0] for r in seq.join(redo, "raw_snapshot_id", "left_semi").select("collected_date").distinct().collect()]
-    # Rewrite whole date partitions: every alert of these devices dated there is recomputed,
-    # and the stored alerts of other devices in them are kept.
-    scope = history.filter(F.col("collected_date").isin(dates)).select("raw_snapshot_id")
-    alerts = (EP.new_violation_alerts(history).join(scope, "raw_snapshot_id", "left_semi")
-              .withColumn("collected_date", utc_date("collected_at")))
-    kept = (_new_alerts(store).filter(F.col("collected_date").isin(dates))
-            .join(devices, "device_id", "left_anti"))
-    out = kept.unionByName(alerts.select(*[f.name for f in NEW_ALERT_SCHEMA.fields]))
-    # A row without a device keeps each date's partition, so dates left without alerts lose the old ones.
-    empty = store.spark.createDataFrame([(d,) for d in dates], "collected_date date")
-    store.overwrite_partitions(out.unionByName(empty, allowMissingColumns=True), NEW_ALERTS, ["collected_date"])
-
-
-def _new_alerts(store: Store) -> DataFrame:
-    return store.read(NEW_ALERTS, NEW_ALERT_SCHEMA).filter(F.col("device_id").isNotNull())
+def _changes_around(store: Store, late_rows: DataFrame) -> DataFrame:
+    """Changes of the late rows and of the snapshots right after them, from the days around them."""
+    touched = late_rows.select("device_id", utc_date("collected_at").alias("collected_date")).distinct()
+    in_order = Window.partitionBy("device_id").orderBy("collected_date")
+    days = store.read(DEVICE_DAYS, DEVICE_DAYS_SCHEMA).join(touched, "device_id", "left_semi").distinct()
+    around = days.withColumn("near", F.array(F.lag("collected_date").over(in_order), "collected_date",
+                                             F.lead("collected_date").over(in_order)))
+    around = (around.join(touched, ["device_id", "collected_date"], "left_semi")
+              .select("device_id", F.explode("near").alias("collected_date"))
+              .filter(F.col("collected_date").isNotNull()).distinct().checkpoint(eager=True))
+    dates = [r[0] for r in around.select("collected_date").distinct().collect()]
+    snapshots = (store.read(ARRIVED, ST.STAGING_STORED).filter(F.col("collected_date").isin(dates))
+                 .join(around, ["device_id", "collected_date"], "left_semi")
+                 .join(late_rows.select("raw_snapshot_id", F.lit(True).alias("late")), "raw_snapshot_id", "left")
+                 .select("device_id", "raw_snapshot_id", "collected_at", "violations", "late",
+                         F.transform("violations", lambda v: v["rule_id"]).alias("rule_ids")))
+    sequence = with_neighbors(snapshots, ["device_id"], EP.ORDER, ["raw_snapshot_id", "rule_ids", "late"], next_prefix=None)
+    return EP.changes_from_previous(sequence.filter("late or prev_late"))
+
+
+def violation_changes_table(store: Store) -> DataFrame:
+    """Per snapshot with a change: what opened and what resolved, by the last decision on it."""
+    rows = store.read(CHANGES, CHANGES_SCHEMA)
+    kept = F.struct(*[c for c in CHANGES_SCHEMA.names if c not in ("epoch", "collected_date")])
+    return rows.groupBy("raw_snapshot_id").agg(F.max_by(kept, "epoch").alias("kept")).select("kept.*")
 
 
 def new_violation_table(store: Store) -> DataFrame:
-    return _new_alerts(store).drop("collected_date")
+    return EP.alerts_of_changes(violation_changes_table(store))
 
 
-def staged_rows(store: Store) -> DataFrame:
-    return store.read(ARRIVED, ST.STAGING_STORED).select(*ST.STAGING_COLUMNS)
+def repair_time_table(store: Store) -> DataFrame:
+    """Mean time to repair per rule, from the stored changes alone."""
+    return EP.repair_times(violation_changes_table(store))
 
 
 def raw_rows(store: Store) -> DataFrame:
@@ -406,6 +357,6 @@ def live_table(store: Store) -> DataFrame:
 
 __all__ = [
     "file_stream", "ingest_stream", "scoring_stream", "rollup_stream", "live_compliance_stream",
-    "new_violation_stream", "stream_alerts", "stream_device_daily", "new_violation_table",
-    "staged_rows", "raw_rows", "live_table",
+    "new_violation_stream", "stream_alerts", "stream_device_daily", "violation_changes_table",
+    "new_violation_table", "repair_time_table", "raw_rows", "live_table",
 ]
