@@ -4,8 +4,8 @@ Each device's latest configuration becomes a set of lines. Identical sets are me
 first (one representative per distinct set), so a fleet built from one template costs
 one signature, not one per device. Signatures are ``bands * rows`` minimum line hashes;
 sets sharing any band become candidates, and every candidate's exact Jaccard index is
-computed from the line sets. With 16 bands of 6 rows a pair at Jaccard 0.9 is a
-candidate with probability above 0.9999; at 0.5, about 0.22. The per-device and
+computed from the line sets. With 12 bands of 10 rows a pair at Jaccard 0.9 is a
+candidate with probability 0.994; at 0.7, 0.29, so most pairs that only share a template are never compared. The per-device and
 per-set tables are checkpointed, so the function runs two jobs when called.
 """
 
@@ -30,7 +30,7 @@ def latest_line_sets(raw: DataFrame) -> DataFrame:
             .select("device_id", "vendor", F.array_sort(config_lines(F.col("raw_config"))).alias("lines")))
 
 
-def similar_pairs(raw: DataFrame, threshold: float = 0.9, bands: int = 16, rows: int = 6) -> DataFrame:
+def similar_pairs(raw: DataFrame, threshold: float = 0.9, bands: int = 12, rows: int = 10) -> DataFrame:
     """Same-vendor device pairs (device_a < device_b) whose latest line sets have Jaccard >= threshold."""
     # Both are read several times below; each is materialised once (one row per device,
     # one per distinct line set), so the config text is scanned and split once.
