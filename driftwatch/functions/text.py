@@ -6,10 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def all_lines(text: Column) -> Column:
+    """Every line, with repeats and empty ones: split at line feeds, one trailing carriage return removed.
+
+    There is an empty line more at the end.
+    """
+    return F.split(F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n", -1)
+
+
 def config_lines(text: Column) -> Column:
-    """Distinct non-empty lines: split at line feeds, one trailing carriage return removed.
+    """Distinct non-empty lines of :func:`all_lines`.
 
     Lines otherwise compare exactly (case and spaces matter).
     """
-    lines = F.transform(F.split(text, "\n", -1), lambda l: F.regexp_replace(l, r"\r\z", ""))
-    return F.array_distinct(F.filter(lines, lambda l: l != F.lit("")))
+    return F.array_remove(F.array_distinct(all_lines(text)), "")

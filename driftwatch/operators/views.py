@@ -18,6 +18,22 @@ def compliance_results(staging: DataFrame) -> DataFrame:
         F.col("collected_at").alias("evaluated_at"))
 
 
+# Up to this many ids are sent to every task; more are joined by a shuffle.
+MAX_SENT_IDS = 2_000_000
+
+
+def rows_of_ids(rows: DataFrame, ids: DataFrame, others: bool = False) -> DataFrame:
+    """The rows whose ``id`` is among ``ids`` (or, with ``others``, is not); a null id equals a null id.
+
+    The ids are counted first, so give them checkpointed. Up to ``MAX_SENT_IDS`` of them go to
+    the rows, and wide rows stay where they are.
+    """
+    wanted = ids.select(F.col("id").alias("_id"))
+    if ids.count() <= MAX_SENT_IDS:
+        wanted = F.broadcast(wanted)
+    return rows.join(wanted, F.col("id").eqNullSafe(F.col("_id")), "left_anti" if others else "left_semi")
+
+
 def snapshots(raw: DataFrame) -> DataFrame:
     """One listing row per distinct raw id, triggered by the scheduler."""
     return (raw.select("id", "device_id", F.col("raw_config").alias("config"), "collected_at",
