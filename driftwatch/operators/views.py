@@ -34,11 +34,22 @@ def rows_of_ids(rows: DataFrame, ids: DataFrame, others: bool = False) -> DataFr
     return rows.join(wanted, F.col("id").eqNullSafe(F.col("_id")), "left_anti" if others else "left_semi")
 
 
+def once_per_id(rows: DataFrame) -> DataFrame:
+    """One row per ``id``, for wide rows of which few repeat an id.
+
+    Repeated ids are found on the id column alone, and only their rows are shuffled.
+    """
+    repeated = rows.groupBy("id").count().filter("count > 1").select("id").checkpoint(eager=True)
+    if repeated.count() > MAX_SENT_IDS:
+        return rows.dropDuplicates(["id"])
+    copies = rows_of_ids(rows, repeated).dropDuplicates(["id"])
+    return rows_of_ids(rows, repeated, others=True).unionByName(copies)
+
+
 def snapshots(raw: DataFrame) -> DataFrame:
     """One listing row per distinct raw id, triggered by the scheduler."""
-    return (raw.select("id", "device_id", F.col("raw_config").alias("config"), "collected_at",
-                       F.lit("scheduler").alias("triggered_by"))
-            .dropDuplicates(["id"]))
+    return once_per_id(raw.select("id", "device_id", F.col("raw_config").alias("config"), "collected_at",
+                                  F.lit("scheduler").alias("triggered_by")))
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:

@@ -3,7 +3,10 @@
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from driftwatch.operators import similarity as SIM
+from driftwatch.operators import views as V
 from driftwatch.sources.tables import RAW_SNAPSHOTS
 
 START = dt.datetime(2025, 1, 30, tzinfo=dt.timezone.utc)
@@ -31,3 +34,13 @@ def test_compared_pairs_are_not_shuffled_with_their_lines(spark, capsys):
     assert carried and not [x for x in carried if {"key_a", "key_b"} <= x and x & {"la", "lb", "lines"}]
     got = {(r.device_a, r.device_b): r.jaccard for r in pairs.collect()}
     assert got == {(a, b): 40 / 42 for a in range(12) for b in range(a + 1, 12)}
+
+
+def test_listing_moves_only_rows_that_repeat_an_id(spark):
+    texts = [(i, i % 3, i, f"text {i}") for i in range(40)] + [(7, 1, 7, "text 7"), (None, 1, 0, None), (None, 1, 0, None)]
+    raw = raw_rows(spark, texts).repartition(5).checkpoint()
+    place = F.spark_partition_id().alias("place")
+    before = {r.id: r.place for r in raw.select("id", place).collect()}
+    after = V.snapshots(raw).select("id", place).collect()
+    assert sorted(r.id for r in after if r.id is not None) == list(range(40)) and len(after) == 41
+    assert all(r.place == before[r.id] for r in after if r.id not in (7, None))
