@@ -12,11 +12,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.functions.text import config_lines
+from driftwatch.functions.text import all_lines
 from driftwatch.functions.timecols import hours_between, ts_lit, utc_date
 from driftwatch.operators.sequence import with_neighbors
 from driftwatch.operators.views import latest_per_key, recent_snapshots
-from driftwatch.sources.tables import spread_for_cpu
+
+# A device with more snapshots than this in a bucket has them cut into time slices: a task sorts whole texts.
+HOT_TEXTS = 100_000
 
 
 def diff_snapshots(raw: DataFrame) -> DataFrame:
@@ -30,18 +32,21 @@ def config_diff(raw: DataFrame) -> DataFrame:
     """Lines added and removed against the device's previous snapshot (by time, then id).
 
     Lines are compared as sets, so reordering, repeats and moves between blocks are not
-    seen. Each snapshot's line set crosses one shuffle, bucketed by device and day.
+    seen. Each snapshot's text crosses one shuffle, bucketed by device and four weeks, and is
+    split into lines only after it: text takes less room than its lines as an array.
     """
-    snaps = spread_for_cpu(diff_snapshots(raw)).select("id", "device_id", "collected_at",
-                                                       config_lines(F.col("raw_config")).alias("lines"))
-    n = with_neighbors(snaps, ["device_id"], ["collected_at", "id"], ["id", "lines"],
-                       next_prefix=None, drop_repeats_of="id", materialize=False)
-    added = F.array_sort(F.array_except("lines", "prev_lines"))
-    removed = F.array_sort(F.array_except("prev_lines", "lines"))
-    return (n.filter(F.col("prev_id").isNotNull())
-            .select("device_id", F.col("id").alias("raw_snapshot_id"),
-                    F.col("prev_id").alias("previous_snapshot_id"), "collected_at",
-                    added.alias("added"), removed.alias("removed"))
+    n = with_neighbors(diff_snapshots(raw), ["device_id"], ["collected_at", "id"], ["id", "raw_config"], next_prefix=None,
+                       drop_repeats_of="id", materialize=False, hot_rows=HOT_TEXTS, bucket_days=28)
+    split = (n.filter(F.col("prev_id").isNotNull())
+             .select("device_id", F.col("id").alias("raw_snapshot_id"),
+                     F.col("prev_id").alias("previous_snapshot_id"), "collected_at",
+                     all_lines(F.col("raw_config")).alias("lines"), all_lines(F.col("prev_raw_config")).alias("before")))
+
+    def only_in(one: str, other: str) -> Column:
+        return F.array_sort(F.array_remove(F.array_except(one, other), ""))
+
+    return (split.select("device_id", "raw_snapshot_id", "previous_snapshot_id", "collected_at",
+                         only_in("lines", "before").alias("added"), only_in("before", "lines").alias("removed"))
             .withColumn("changed", (F.size("added") > 0) | (F.size("removed") > 0)))
 
 

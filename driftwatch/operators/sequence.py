@@ -33,15 +33,16 @@ _SLICES = 1_000_000
 MAX_HOT_DAYS = 100_000
 
 
-def _day_slices(df: DataFrame, keys: list[str], ts: str, hot_rows: int) -> tuple[Column, DataFrame | None]:
+def _day_slices(df: DataFrame, keys: list[str], ts: str, hot_rows: int, micros: int) -> tuple[Column, DataFrame | None]:
     """The UTC day number of ``ts``, and the (key, day) pairs with more than ``hot_rows`` rows
-    with the number of time slices to cut each into (None when no day is hot).
+    with the number of time slices to cut each into (None when no day is hot). A "day" here
+    lasts ``micros`` microseconds.
 
     The count is one partially aggregated pass over key and time columns. At most
     ``MAX_HOT_DAYS`` hot pairs are brought to the driver and broadcast; beyond that the
     pairs stay distributed and are joined by a shuffle.
     """
-    day = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("long")
+    day = F.floor(F.unix_micros(ts) / F.lit(micros)).cast("long")
     hot = (df.groupBy(*keys, day.alias("_day")).count()
            .filter(F.col("count") > hot_rows)
            .select(*keys, "_day", F.least(F.ceil(F.col("count") / F.lit(hot_rows)), F.lit(_SLICES - 1))
@@ -55,20 +56,21 @@ def _day_slices(df: DataFrame, keys: list[str], ts: str, hot_rows: int) -> tuple
 
 
 def _with_buckets(df: DataFrame, keys: list[str], ts: str, bucket: Column | None, materialize: bool,
-                  hot_rows: int) -> DataFrame:
-    """Add ``_bkt``: the given bucket, or UTC days with hot (key, day) pairs sliced."""
+                  hot_rows: int, days: int = 1) -> DataFrame:
+    """Add ``_bkt``: the given bucket, or spans of UTC days with hot (key, span) pairs sliced."""
     if bucket is not None:
         return df.withColumn("_bkt", bucket)
     if materialize:
         # The input is read twice (hot-day count, then the window): materialise it once.
         df = df.checkpoint(eager=True)
-    day, hot = _day_slices(df, keys, ts, hot_rows)
+    micros = days * MICROS_PER_DAY
+    day, hot = _day_slices(df, keys, ts, hot_rows, micros)
     base = df.withColumn("_day", day)
     if hot is None:
         return base.withColumn("_bkt", F.col("_day") * F.lit(_SLICES)).drop("_day")
     base = base.join(hot, [*keys, "_day"], "left")
-    offset = F.unix_micros(ts) - F.col("_day") * F.lit(MICROS_PER_DAY)
-    piece = F.coalesce(F.floor(offset * F.col("_parts") / F.lit(MICROS_PER_DAY)), F.lit(0))
+    offset = F.unix_micros(ts) - F.col("_day") * F.lit(micros)
+    piece = F.coalesce(F.floor(offset * F.col("_parts") / F.lit(micros)), F.lit(0))
     return base.withColumn("_bkt", F.col("_day") * F.lit(_SLICES) + piece).drop("_day", "_parts")
 
 
@@ -96,7 +98,7 @@ def with_ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
                    bucket: Column | None = None, prev_prefix: str | None = "prev_",
                    next_prefix: str | None = "next_", drop_repeats_of: str | None = None,
-                   materialize: bool = True, hot_rows: int = HOT_ROWS) -> DataFrame:
+                   materialize: bool = True, hot_rows: int = HOT_ROWS, bucket_days: int = 1) -> DataFrame:
     """Add ``<prev_prefix><c>`` and ``<next_prefix><c>`` for each ``c`` in ``carry``.
 
     ``order`` must be a total order within a key, ascending, and ``bucket`` non-decreasing
@@ -105,12 +107,13 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], car
     values are exact copies of one row (same key and order); all but one are dropped inside
     the same window partitions, so removing them costs no shuffle of its own.
     ``materialize=False`` skips the checkpoint of the windowed rows (for wide carried
-    columns whose input is cheap to recompute).
+    columns whose input is cheap to recompute). The carried columns of each bucket's first and
+    last row are shuffled again, so wide ones want longer buckets (``bucket_days``) with fewer ``hot_rows``.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     want_prev, want_next = prev_prefix is not None, next_prefix is not None
     w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
-    base = _with_buckets(df, keys, order[0], bucket, materialize, hot_rows)
+    base = _with_buckets(df, keys, order[0], bucket, materialize, hot_rows, bucket_days)
     if drop_repeats_of is not None:
         same = F.lag(drop_repeats_of).over(w) == F.col(drop_repeats_of)
         base = base.withColumn("_repeat", F.coalesce(same, F.lit(False))).filter(~F.col("_repeat")).drop("_repeat")

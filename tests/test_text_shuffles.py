@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from driftwatch.operators import changes as CH
 from driftwatch.operators import similarity as SIM
 from driftwatch.operators import views as V
 from driftwatch.sources.tables import RAW_SNAPSHOTS
@@ -44,3 +45,16 @@ def test_listing_moves_only_rows_that_repeat_an_id(spark):
     after = V.snapshots(raw).select("id", place).collect()
     assert sorted(r.id for r in after if r.id is not None) == list(range(40)) and len(after) == 41
     assert all(r.place == before[r.id] for r in after if r.id not in (7, None))
+
+
+def test_diffs_shuffle_text_not_lines_and_see_across_buckets(spark, capsys, monkeypatch):
+    # Every nine hours over 60 days: several buckets of four weeks, and slices when few rows make a bucket hot.
+    texts = [(i, i % 2, 9 * i, f"a\r\n{i // 2}\n\nb\r\r\nz") for i in range(160)]
+    raw = raw_rows(spark, [*texts, texts[5]])
+    want = {(i, i - 2, (str(i // 2),), (str(i // 2 - 1),)) for i in range(2, 160)}
+    for hot_texts in (CH.HOT_TEXTS, 10):
+        monkeypatch.setattr(CH, "HOT_TEXTS", hot_texts)
+        diffs = CH.config_diff(raw)
+        got = [(r.raw_snapshot_id, r.previous_snapshot_id, tuple(r.added), tuple(r.removed)) for r in diffs.collect()]
+        assert len(got) == len(want) and set(got) == want
+    assert not [x for x in shuffled_columns(diffs, capsys) if "lines" in x]
