@@ -254,11 +254,12 @@ CHANGES_SCHEMA = (T.StructType().add("device_id", "long").add("raw_snapshot_id",
 
 
 def _append_arrived(store: Store, rows: DataFrame) -> None:
-    """Store the batch's staged rows, each once."""
+    """Store those of the batch's staged rows (one per snapshot) that are not stored yet."""
     dates = [r[0] for r in rows.select(utc_date("collected_at")).distinct().collect()]
     existing = store.read(ARRIVED, ST.STAGING_STORED).filter(F.col("collected_date").isin(dates))
-    fresh = ST.with_collected_date(ST.insert_new(existing, rows.select(*ST.STAGING_COLUMNS)))
-    store.append(fresh.checkpoint(eager=True), ARRIVED, ["collected_date"])
+    fresh = rows.select(*ST.STAGING_COLUMNS).join(existing.select("raw_snapshot_id"), "raw_snapshot_id", "left_anti")
+    # The files to compare with are listed before the new ones are written.
+    store.append(ST.with_collected_date(fresh).select(*ST.STAGING_STORED.names), ARRIVED, ["collected_date"])
 
 
 def new_violation_stream(staging: DataFrame, store: Store, checkpoint: str, **trigger) -> StreamingQuery:
@@ -293,9 +294,10 @@ def new_violation_stream(staging: DataFrame, store: Store, checkpoint: str, **tr
 
         on_time = rows.join(late, "device_id", "left_anti")
         before = last.join(on_time, "device_id", "left_semi").drop("bucket")
+        # The batch's rows are stored already, so the sequence is not stored again on its way to the changes.
         sequence = with_neighbors(
             on_time.select(*before.columns, "violations").unionByName(before, allowMissingColumns=True),
-            ["device_id"], EP.ORDER, ["raw_snapshot_id", "rule_ids"], next_prefix=None)
+            ["device_id"], EP.ORDER, ["raw_snapshot_id", "rule_ids"], next_prefix=None, materialize=False, bucket_days=7)
         # The state rows themselves have no violations and were decided before.
         changes = EP.changes_from_previous(sequence.filter(F.col("violations").isNotNull()))
         changes = changes.filter((F.size("opened") > 0) | (F.size("resolved") > 0))

@@ -119,3 +119,17 @@ def test_state_keeps_two_copies_of_a_bucket(spark):
     assert rows_of(state.before(6)) == [(4, 0), (7, 1)]
     assert rows_of(state.before(4)) == [(3, 0)]
     assert store.read("state", state.stored).count() == 3
+
+
+def test_a_batch_checkpoints_its_violations_once(spark, snapshots, monkeypatch):
+    kind, held = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def counted(df, *args, **options):
+        held.append("violations" in df.columns)
+        return checkpoint(df, *args, **options)
+
+    monkeypatch.setattr(kind, "checkpoint", counted)
+    # In order of time, so that no device has a late row.
+    run(spark, sorted(snapshots, key=lambda r: (r[7], r[0])), SJ.new_violation_stream, [])
+    assert sum(held) == BATCHES
