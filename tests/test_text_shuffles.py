@@ -58,3 +58,13 @@ def test_diffs_shuffle_text_not_lines_and_see_across_buckets(spark, capsys, monk
         got = [(r.raw_snapshot_id, r.previous_snapshot_id, tuple(r.added), tuple(r.removed)) for r in diffs.collect()]
         assert len(got) == len(want) and set(got) == want
     assert not [x for x in shuffled_columns(diffs, capsys) if "lines" in x]
+
+
+def test_change_log_shuffles_text_not_lines(spark, capsys):
+    # Two devices every nine hours; the text changes with every second snapshot of a device.
+    raw = raw_rows(spark, [(i, i % 2, 9 * i, f"a\nb {i // 4}") for i in range(80)])
+    log = CH.config_change_log(raw)
+    totals = log.groupBy("device_id").agg(*[F.sum(c) for c in log.columns[2:]]).orderBy("device_id").collect()
+    assert [tuple(r) for r in totals] == [(0, 40, 19, 19, 19), (1, 40, 19, 19, 19)]
+    carried = shuffled_columns(log, capsys)
+    assert carried and not [x for x in carried if "lines" in x]
