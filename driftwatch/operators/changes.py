@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.functions.text import all_lines
+from driftwatch.functions.text import packed_line_diff, packer, text_sample
 from driftwatch.functions.timecols import hours_between, ts_lit, utc_date
 from driftwatch.operators.sequence import with_neighbors
 from driftwatch.operators.views import latest_per_key, recent_snapshots
@@ -32,21 +32,19 @@ def config_diff(raw: DataFrame) -> DataFrame:
     """Lines added and removed against the device's previous snapshot (by time, then id).
 
     Lines are compared as sets, so reordering, repeats and moves between blocks are not
-    seen. Each snapshot's text crosses one shuffle, bucketed by device and four weeks, and is
-    split into lines only after it: text takes less room than its lines as an array.
+    seen. Each snapshot's text crosses one shuffle, bucketed by device and four weeks. It is packed
+    before: a scan of well-compressed files reads far more text than a task can hold, and would
+    write it to disk twice.
     """
-    n = with_neighbors(diff_snapshots(raw), ["device_id"], ["collected_at", "id"], ["id", "raw_config"], next_prefix=None,
+    snaps = diff_snapshots(raw)
+    sample = text_sample(snaps, "raw_config")
+    packed = snaps.select("id", "device_id", "collected_at", packer(sample)(F.col("raw_config")).alias("packed"))
+    n = with_neighbors(packed, ["device_id"], ["collected_at", "id"], ["id", "packed"], next_prefix=None,
                        drop_repeats_of="id", materialize=False, hot_rows=HOT_TEXTS, bucket_days=28)
-    split = (n.filter(F.col("prev_id").isNotNull())
-             .select("device_id", F.col("id").alias("raw_snapshot_id"),
-                     F.col("prev_id").alias("previous_snapshot_id"), "collected_at",
-                     all_lines(F.col("raw_config")).alias("lines"), all_lines(F.col("prev_raw_config")).alias("before")))
-
-    def only_in(one: str, other: str) -> Column:
-        return F.array_sort(F.array_remove(F.array_except(one, other), ""))
-
-    return (split.select("device_id", "raw_snapshot_id", "previous_snapshot_id", "collected_at",
-                         only_in("lines", "before").alias("added"), only_in("before", "lines").alias("removed"))
+    return (n.filter(F.col("prev_id").isNotNull())
+            .select("device_id", F.col("id").alias("raw_snapshot_id"), F.col("prev_id").alias("previous_snapshot_id"),
+                    "collected_at", packed_line_diff(sample)(F.col("packed"), F.col("prev_packed")).alias("diff"))
+            .select("device_id", "raw_snapshot_id", "previous_snapshot_id", "collected_at", "diff.added", "diff.removed")
             .withColumn("changed", (F.size("added") > 0) | (F.size("removed") > 0)))
 
 

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from driftwatch.functions.text import packer, text_sample
 from driftwatch.operators import changes as CH
 from driftwatch.operators import similarity as SIM
 from driftwatch.operators import views as V
@@ -68,3 +69,29 @@ def test_change_log_shuffles_text_not_lines(spark, capsys):
     assert [tuple(r) for r in totals] == [(0, 40, 19, 19, 19), (1, 40, 19, 19, 19)]
     carried = shuffled_columns(log, capsys)
     assert carried and not [x for x in carried if "lines" in x]
+
+
+def test_diffs_shuffle_packed_text(spark, capsys):
+    # Made-up configurations that share most lines.
+    texts = ["\n".join([*(f"interface {i} with description {i * 7919}" for i in range(60)), f"saved {n}"]) for n in range(40)]
+    raw = raw_rows(spark, [(i, i % 2, i, text) for i, text in enumerate(texts)])
+    for query in (CH.config_diff, CH.config_change_log):
+        carried = shuffled_columns(query(raw), capsys)
+        assert carried and not [x for x in carried if "raw_config" in x]
+    sizes = raw.select(F.length(packer(text_sample(raw, "raw_config"))(F.col("raw_config"))).alias("n")).collect()
+    assert 10 * sum(r.n for r in sizes) < sum(map(len, texts))
+
+
+def test_packed_texts_differ_by_the_same_lines(spark):
+    # Made-up texts: line ends, repeats, order by code point, one longer than any sample, one unlike the rest.
+    texts = ["", "a\r\nb\n\n", "b\na\r", "a\r\r\n b\nb ", "\uffff\n\U0001f600\né\nz\nz", "\r\n\r\n",
+             "\n".join(str(i * i) for i in range(20_000)), "7\n" * 50_000, "é\nA\na"]
+
+    def lines(text):
+        return {line.removesuffix("\r") for line in text.split("\n")} - {""}
+
+    want = [(i, sorted(lines(b) - lines(a)), sorted(lines(a) - lines(b))) for i, (a, b) in enumerate(zip(texts, texts[1:]), 1)]
+    diffs = CH.config_diff(raw_rows(spark, [(i, 1, i, text) for i, text in enumerate(texts)])).orderBy("raw_snapshot_id").collect()
+    assert [(r.raw_snapshot_id, r.added, r.removed) for r in diffs] == want
+    assert [r.changed for r in diffs] == [bool(a or b) for _, a, b in want]
+    assert CH.config_diff(raw_rows(spark, [])).collect() == []
