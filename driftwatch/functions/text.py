config_change_log: count snapshots in the pass that compares them

Symptom: The change log read every snapshot a second time, and removed repeated ids a second time, just to count the snapshots per device and day.
Evidence: On 812,176 snapshots it read 2,440,624 rows and shuffled 217 MB in 8 exchanges; the second count was joined to the diffs by device and day.
Fix: config_diff can keep a device's first snapshot, so the log takes its counts and its changed lines from the same rows in one aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1181 -> 1085 s, shuffle 2.18 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.79 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 5754 -> 5740 s, shuffle 13.09 -> 11.97 GB, spill 0.00 -> 0.00 GB, read 25.15 -> 16.72 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 705 -> 219 MB; with hot keys, at 1 GB of input CPU 1307 -> 1172 s, shuffle 2.19 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.79 GB, longest task 49 -> 40 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -57,7 +57,7 @@ def packed_line_diff(sample: bytes) -> Callable[[Column, Column], Column]:
     """Compare two texts that :func:`packer` packed with the same sample: a struct of the distinct non-empty
     lines only in the first (``added``) and only in the second (``removed``), sorted by code point.
 
-    Lines are those of :func:`all_lines`.
+    Lines are those of :func:`all_lines`. Without a second text, the struct is null.
     """
     both = pa.struct([("added", pa.list_(pa.binary())), ("removed", pa.list_(pa.binary()))])
 
@@ -70,8 +70,13 @@ def packed_line_diff(sample: bytes) -> Callable[[Column, Column], Column]:
             text = start.copy().decompress(packed)
             return set((text + b"\n").replace(b"\r\n", b"\n").split(b"\n")) - {b""}
 
+        def compared(now: bytes, before: bytes | None) -> dict[str, list[bytes]] | None:
+            if before is None:
+                return None
+            old, new = lines(before), lines(now)
+            return {"added": sorted(new - old), "removed": sorted(old - new)}
+
         for now, before in batches:
-            pairs = ((lines(b), lines(n)) for n, b in zip(now.to_pylist(), before.to_pylist()))
-            yield pa.array([{"added": sorted(n - b), "removed": sorted(b - n)} for b, n in pairs], both)
+            yield pa.array(map(compared, now.to_pylist(), before.to_pylist()), both)
 
     return lambda now, before: diff(now, before).cast("struct<added: array<string>, removed: array<string>>")

@@ -28,9 +28,10 @@ def diff_snapshots(raw: DataFrame) -> DataFrame:
             .select("id", "device_id", "collected_at", "raw_config"))
 
 
-def config_diff(raw: DataFrame) -> DataFrame:
+def config_diff(raw: DataFrame, with_first: bool = False) -> DataFrame:
     """Lines added and removed against the device's previous snapshot (by time, then id).
 
+    A device's first snapshot gives no row or, ``with_first``, one that has only its own columns.
     Lines are compared as sets, so reordering, repeats and moves between blocks are not
     seen. Each snapshot's text crosses one shuffle, bucketed by device and four weeks. It is packed
     before: a scan of well-compressed files reads far more text than a task can hold, and would
@@ -41,7 +42,7 @@ def config_diff(raw: DataFrame) -> DataFrame:
     packed = snaps.select("id", "device_id", "collected_at", packer(sample)(F.col("raw_config")).alias("packed"))
     n = with_neighbors(packed, ["device_id"], ["collected_at", "id"], ["id", "packed"], next_prefix=None,
                        drop_repeats_of="id", materialize=False, hot_rows=HOT_TEXTS, bucket_days=28)
-    return (n.filter(F.col("prev_id").isNotNull())
+    return ((n if with_first else n.filter(F.col("prev_id").isNotNull()))
             .select("device_id", F.col("id").alias("raw_snapshot_id"), F.col("prev_id").alias("previous_snapshot_id"),
                     "collected_at", packed_line_diff(sample)(F.col("packed"), F.col("prev_packed")).alias("diff"))
             .select("device_id", "raw_snapshot_id", "previous_snapshot_id", "collected_at", "diff.added", "diff.removed")
@@ -50,18 +51,16 @@ def config_diff(raw: DataFrame) -> DataFrame:
 
 def config_change_log(raw: DataFrame) -> DataFrame:
     """Per device and UTC day: snapshots, snapshots that changed, lines added and removed."""
-    snaps = (diff_snapshots(raw).select("id", "device_id", "collected_at").dropDuplicates(["id"])
-             .groupBy("device_id", utc_date("collected_at").alias("report_date"))
-             .agg(F.count(F.lit(1)).alias("snapshots")))
-    diffs = (config_diff(raw).groupBy("device_id", utc_date("collected_at").alias("report_date"))
-             .agg(F.count_if("changed").cast("long").alias("changes"),
-                  F.sum(F.size("added")).cast("long").alias("lines_added"),
-                  F.sum(F.size("removed")).cast("long").alias("lines_removed")))
-    return (snaps.join(diffs, ["device_id", "report_date"], "left")
-            .select("device_id", "report_date", F.col("snapshots").cast("long"),
-                    F.coalesce("changes", F.lit(0)).cast("long").alias("changes"),
-                    F.coalesce("lines_added", F.lit(0)).cast("long").alias("lines_added"),
-                    F.coalesce("lines_removed", F.lit(0)).cast("long").alias("lines_removed")))
+    # A snapshot without a time counts for its device, but no change can be dated by it.
+    compared = F.col("previous_snapshot_id").isNotNull() & F.col("collected_at").isNotNull()
+
+    def total(lines: str) -> Column:
+        return F.coalesce(F.sum(F.when(compared, F.size(lines))), F.lit(0)).cast("long").alias(f"lines_{lines}")
+
+    return (config_diff(raw, with_first=True).groupBy("device_id", utc_date("collected_at").alias("report_date"))
+            .agg(F.count(F.lit(1)).cast("long").alias("snapshots"),
+                 F.count_if(compared & F.col("changed")).cast("long").alias("changes"),
+                 total("added"), total("removed")))
 
 
 def diff_report(raw: DataFrame) -> DataFrame:

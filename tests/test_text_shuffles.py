@@ -71,6 +71,21 @@ def test_change_log_shuffles_text_not_lines(spark, capsys):
     assert carried and not [x for x in carried if "lines" in x]
 
 
+def test_change_log_reads_snapshots_once_for_counts_and_changes(spark, tmp_path):
+    # Made-up rows: a first snapshot alone, a copy, a day without a change, and rows without a time, a device or a text.
+    texts = [(1, 1, 0, "a\nb"), (2, 1, 2, "a\nc\nd"), (2, 1, 2, "a\nc\nd"), (3, 1, 30, "d\nc\na"), (4, 2, 5, "x"),
+             (5, None, 6, "x"), (6, 2, 7, None), (7, 3, 8, ""), (8, 3, 8, "y"), (9, 4, 0, "p"), (10, 4, 0, "q")]
+    at = F.when(F.col("device_id") == 4, None).otherwise(F.col("collected_at"))
+    raw_rows(spark, texts).withColumn("collected_at", at).write.parquet(f"{tmp_path}/raw")
+    log = CH.config_change_log(spark.read.schema(RAW_SNAPSHOTS).parquet(f"{tmp_path}/raw"))
+    day = START.date()
+    assert sorted(map(tuple, log.collect())) == [
+        (1, day, 2, 1, 2, 1), (1, day + dt.timedelta(days=1), 1, 0, 0, 0), (2, day, 1, 0, 0, 0), (3, day, 2, 1, 1, 0),
+        (4, None, 2, 0, 0, 0)]
+    ran = log._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 1 and "Final Plan" in ran
+
+
 def test_diffs_shuffle_packed_text(spark, capsys):
     # Made-up configurations that share most lines.
     texts = ["\n".join([*(f"interface {i} with description {i * 7919}" for i in range(60)), f"saved {n}"]) for n in range(40)]
