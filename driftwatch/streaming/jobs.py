streaming_snapshot_scoring: read each batch of configurations once

Symptom: Every batch of the scoring stream read its files three times with all texts: for the dates, for the scores and for the rejected rows.
Evidence: A batch's DataFrame in foreachBatch is a plain scan without column pruning, so even the list of dates read every text. On 812,176 snapshots in four batches the query read 7,824,837 rows.
Fix: One pass flags the batch's rows and drops their text. These narrow rows are checkpointed and give dates, staging and rejects; the two later checkpoints of the rows to store are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1090 -> 1176 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 18.12 -> 10.16 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 199 -> 201 MB; at 6 GB of input CPU 4468 -> 4361 s, shuffle 3.57 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 108.30 -> 60.41 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 470 -> 705 MB; with hot keys, at 1 GB of input CPU 1064 -> 1006 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 10.13 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 199 -> 201 MB.

@@ -89,19 +89,21 @@ def ingest_stream(landed: DataFrame, devices: DataFrame, store: Store, checkpoin
 
 def scoring_stream(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: Store, checkpoint: str,
                    **trigger) -> StreamingQuery:
-    """Raw snapshots to staging (first row per id wins) and null configurations to rejects."""
+    """Raw snapshots to staging (first row per id wins) and null configurations to rejects.
+
+    Each use of a batch reads its files again, with all columns. So a batch is read once, to flag its rows.
+    """
 
     def batch(df: DataFrame, epoch: int) -> None:
-        dates = [r[0] for r in df.select(utc_date("collected_at")).distinct().collect()]
+        rows = ST.flag_rows(df, dispatch).checkpoint(eager=True)
+        dates = [r[0] for r in rows.select(utc_date("collected_at")).distinct().collect()]
         existing = store.read(J.STAGING, ST.STAGING_STORED)
         if dates:
             existing = existing.filter(F.col("collected_date").isin(dates))
-        fresh = ST.insert_new(existing, ST.stage(df, dispatch))
-        fresh = ST.with_collected_date(fresh).checkpoint(eager=True)
-        store.append(fresh, J.STAGING, ["collected_date"])
+        fresh = ST.insert_new(existing, ST.stage(rows, dispatch))
+        store.append(ST.with_collected_date(fresh), J.STAGING, ["collected_date"])
         old = store.read(J.REJECTS, ST.REJECTS).select("raw_snapshot_id")
-        rej = ST.rejects(df).join(old, "raw_snapshot_id", "left_anti").checkpoint(eager=True)
-        store.append(rej, J.REJECTS)
+        store.append(ST.rejects(rows).join(old, "raw_snapshot_id", "left_anti"), J.REJECTS)
 
     return _start(raw, batch, checkpoint, **trigger)
 

@@ -13,8 +13,10 @@ from driftwatch.operators import episodes as EP
 from driftwatch.operators import rollups as RU
 from driftwatch.operators import staging as ST
 from driftwatch.plans import jobs as J
+from driftwatch.plans import queries as q
 from driftwatch.session import fresh_work_dir
 from driftwatch.sources.store import Store
+from driftwatch.sources.tables import RAW_SNAPSHOTS
 from driftwatch.streaming import jobs as SJ
 from driftwatch.streaming.state import BatchState
 
@@ -133,3 +135,35 @@ def test_a_batch_checkpoints_its_violations_once(spark, snapshots, monkeypatch):
     # In order of time, so that no device has a late row.
     run(spark, sorted(snapshots, key=lambda r: (r[7], r[0])), SJ.new_violation_stream, [])
     assert sum(held) == BATCHES
+
+
+def test_scoring_reads_each_batch_once(spark, sf_small):
+    # Made-up snapshots: a copy in the same batch and one in a later batch, and rows without a text, a device or a vendor rule set.
+    texts = ["ip ssh version 2", "transport input telnet", None, "", "set system login", None]
+    rows = [(i, i % 3 or None, f"host-{i % 3}", ["cisco", "juniper", "other"][i % 3], texts[i % 6], START + dt.timedelta(hours=i), "1")
+            for i in range(30)]
+    parts = [rows[:20] + rows[:5], rows[15:] + rows[25:28]]
+    dispatch = ST.builtin_dispatch(q.catalog(spark, sf_small))
+    work, read = fresh_work_dir(spark, "scoring"), spark.sparkContext.accumulator(0)
+    store = StoppingStore(spark, work + "/store", [(2, False), (3, True)])
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    for part in parts:
+        spark.createDataFrame(part, RAW_SNAPSHOTS).coalesce(1).write.mode("append").parquet(work + "/source")
+        for _ in range(3):
+            stream = SJ.file_stream(spark, work + "/source", RAW_SNAPSHOTS).mapInArrow(counted, RAW_SNAPSHOTS)
+            before = read.value
+            try:
+                SJ.scoring_stream(stream, dispatch, store, work + "/checkpoint").awaitTermination()
+                break
+            except StreamingQueryException as stopped:
+                assert "stopped" in str(stopped)
+        assert read.value - before == len(part)
+    assert not store.stops
+    raw = spark.createDataFrame(rows, RAW_SNAPSHOTS)
+    assert rows_of(J.staged_table(store).drop("processed_at")) == rows_of(ST.stage(raw, dispatch).drop("processed_at"))
+    assert rows_of(store.read(J.REJECTS, ST.REJECTS)) == rows_of(ST.rejects(raw))
