custom_rule_evaluation: read and test each configuration once for both jobs

Symptom: Staging with the built-in rules and rescoring with the enabled ones each read all configurations and searched them for mostly the same patterns; finding rows without a text read them a third time.
Evidence: On 812,176 snapshots the query read 4,051,141 rows, and the two text passes took 44 of its 68 JVM CPU seconds.
Fix: One pass keeps the ids of the rules that fire instead of the text. Staging, rejects and rescoring all take these checkpointed rows; the scoring stream uses them too, in place of its rule flags.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1056 -> 717 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 1.52 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 4654 -> 3293 s, shuffle 6.06 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 27.35 -> 9.18 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1032 -> 772 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 1.52 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -37,6 +37,9 @@ CHECK_KINDS = ("require_all", "forbid_any")
 # Vendors that have their own rule set; every other vendor is checked with the fallback set.
 FALLBACK_VENDOR = "juniper"
 
+# The column of :func:`fired_rules`; rows that have it need no text.
+FIRED = "fired_rules"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -213,7 +216,8 @@ class CompiledRules:
                 out = F.when(self.vendor == F.lit(v), build(group)).otherwise(out)
         return out
 
-    def flag(self, df: DataFrame) -> DataFrame:
+    def applies(self) -> dict[str, Column]:
+        """Per rule, whether a row's vendor is checked with it."""
         own = [v for v in self.dispatch if v != self.fallback_vendor]
         is_fallback = F.lit(True)
         for v in own:
@@ -223,8 +227,15 @@ class CompiledRules:
             cond = is_fallback if v == self.fallback_vendor else self.vendor.eqNullSafe(F.lit(v))
             for r in group:
                 applies[r.rule_id] = cond if r.rule_id not in applies else (applies[r.rule_id] | cond)
+        return applies
+
+    def flag(self, df: DataFrame) -> DataFrame:
+        def fires(rid: str) -> Column:
+            return F.array_contains(FIRED, rid) if FIRED in df.columns else self.rs.fires(self.rules[rid])
+
+        applies = self.applies()
         flagged = df.select("*", *[
-            F.when(applies[rid], self.rs.fires(self.rules[rid])).otherwise(F.lit(False)).alias(name)
+            F.when(applies[rid], fires(rid)).otherwise(F.lit(False)).alias(name)
             for rid, name in self.flags.items()])
         return flagged.select(
             "*",
@@ -237,6 +248,22 @@ class CompiledRules:
         return df.select(*keep, violations.alias("violations"))
 
 
+def fired_rules(*dispatches: dict[str, list[Rule]], text_col: str = "raw_config") -> Column:
+    """Ids of the rules that fire on a row's text, each tested once; null without a text.
+
+    Tested are the rules that any of the dispatches, made from one catalog, has for the row's vendor.
+    """
+    rules: dict[str, Rule] = {}
+    applies: dict[str, Column] = {}
+    for compiled in map(CompiledRules, dispatches):
+        rules |= compiled.rules
+        for rid, cond in compiled.applies().items():
+            applies[rid] = applies[rid] | cond if rid in applies else cond
+    tests = RuleSet(list(rules.values()), text_col)
+    ids = F.array(*[F.when(applies[rid] & tests.fires(rule), F.lit(rid)) for rid, rule in rules.items()])
+    return F.when(F.col(text_col).isNotNull(), F.array_compact(ids.cast("array<string>"))).alias(FIRED)
+
+
 def evaluate(df: DataFrame, rules: Sequence[Rule], vendor_col: str = "vendor",
              text_col: str = "raw_config", fallback_vendor: str = FALLBACK_VENDOR,
              dispatch: dict[str, list[Rule]] | None = None) -> DataFrame:

@@ -68,14 +68,14 @@ def score_rows(raw: DataFrame, dispatch: dict[str, list[R.Rule]]) -> DataFrame:
 RAW_COLUMNS = ["id", "device_id", "hostname", "vendor", "raw_config", "collected_at"]
 
 
-def flag_rows(raw: DataFrame, dispatch: dict[str, list[R.Rule]]) -> DataFrame:
-    """Raw rows with their rule flags in place of their text, and ``has_config``.
+def rows_with_fired_rules(raw: DataFrame, *dispatches: dict[str, list[R.Rule]]) -> DataFrame:
+    """Raw rows with the ids of the rules that fire in place of their text.
 
-    Both :func:`stage` (with the same rules) and :func:`rejects` take these rows like raw ones. Checkpointed,
-    they spare a second read of the text.
+    :func:`stage`, with any of these dispatches, and :func:`rejects` take these rows like raw ones. Checkpoint
+    them where texts would be read more than once.
     """
-    flagged = R.CompiledRules(dispatch).flag(spread_for_cpu(raw.select(*RAW_COLUMNS)))
-    return flagged.withColumn("has_config", F.col("raw_config").isNotNull()).drop("raw_config")
+    rows = spread_for_cpu(raw.select(*RAW_COLUMNS))
+    return rows.select(*[c for c in RAW_COLUMNS if c != "raw_config"], R.fired_rules(*dispatches))
 
 
 def stage(raw: DataFrame, dispatch: dict[str, list[R.Rule]], processed_at=None) -> DataFrame:
@@ -86,11 +86,11 @@ def stage(raw: DataFrame, dispatch: dict[str, list[R.Rule]], processed_at=None)
     and the violation lists are built after that shuffle.
     """
     compiled = R.CompiledRules(dispatch)
-    if "has_config" in raw.columns:
-        flagged = raw.filter("has_config").drop("has_config")
+    if R.FIRED in raw.columns:
+        rows = raw.filter(F.col(R.FIRED).isNotNull())
     else:
-        text = spread_for_cpu(raw.select(*RAW_COLUMNS).filter(F.col("raw_config").isNotNull()))
-        flagged = compiled.flag(text).drop("raw_config")
+        rows = spread_for_cpu(raw.select(*RAW_COLUMNS).filter(F.col("raw_config").isNotNull()))
+    flagged = compiled.flag(rows).drop("raw_config", R.FIRED)
     dedup = compiled.finish(flagged.distinct())
     processed = F.current_timestamp() if processed_at is None else processed_at
     return dedup.select(
@@ -102,7 +102,7 @@ def stage(raw: DataFrame, dispatch: dict[str, list[R.Rule]], processed_at=None)
 
 def rejects(raw: DataFrame) -> DataFrame:
     """Raw rows that cannot be scored, with a reason, one per raw id."""
-    return (raw.filter(~F.col("has_config") if "has_config" in raw.columns else F.col("raw_config").isNull())
+    return (raw.filter(F.col(R.FIRED if R.FIRED in raw.columns else "raw_config").isNull())
             .select(F.col("id").alias("raw_snapshot_id"), "device_id", "hostname", "collected_at",
                     F.lit("null_config").alias("reason"))
             .dropDuplicates(["raw_snapshot_id"]))

@@ -119,11 +119,16 @@ def rule_hit_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_rule_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage with the built-in rules, then rescore that history with every enabled rule of the catalog."""
+    """Stage with the built-in rules, then rescore that history with every enabled rule of the catalog.
+
+    Both jobs need the same texts, which are read once and tested for the rules of both.
+    """
     store = Store(spark, fresh_work_dir(spark, "rescored"))
     raw, rules = TB.raw_snapshots(spark, folder), catalog(spark, folder)
-    J.transform_job(raw, ST.builtin_dispatch(rules), store)
-    J.rescore_history(raw, ST.enabled_dispatch(rules), store)
+    builtin, enabled = ST.builtin_dispatch(rules), ST.enabled_dispatch(rules)
+    tested = ST.rows_with_fired_rules(raw, builtin, enabled).checkpoint(eager=True)
+    J.transform_job(tested, builtin, store)
+    J.rescore_history(tested, enabled, store)
     return J.staged_table(store).select("raw_snapshot_id", "vendor",
                          F.transform("violations", lambda v: v["rule_id"]).alias("rule_ids"), "score")
 

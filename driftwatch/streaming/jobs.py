@@ -91,11 +91,11 @@ def scoring_stream(raw: DataFrame, dispatch: dict[str, list[R.Rule]], store: Sto
                    **trigger) -> StreamingQuery:
     """Raw snapshots to staging (first row per id wins) and null configurations to rejects.
 
-    Each use of a batch reads its files again, with all columns. So a batch is read once, to flag its rows.
+    Each use of a batch reads its files again, with all columns. So a batch is read once, to test its texts.
     """
 
     def batch(df: DataFrame, epoch: int) -> None:
-        rows = ST.flag_rows(df, dispatch).checkpoint(eager=True)
+        rows = ST.rows_with_fired_rules(df, dispatch).checkpoint(eager=True)
         dates = [r[0] for r in rows.select(utc_date("collected_at")).distinct().collect()]
         existing = store.read(J.STAGING, ST.STAGING_STORED)
         if dates:

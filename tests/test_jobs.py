@@ -110,6 +110,22 @@ def test_rerun_of_the_transform_reads_no_text(spark, sf_small, monkeypatch):
     assert J.staged_table(store).count() == n
 
 
+def test_rescoring_after_staging_reads_snapshots_once(spark, sf_small, monkeypatch):
+    raw, read = TB.raw_snapshots(spark, sf_small), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    monkeypatch.setattr(q.TB, "raw_snapshots", lambda *_: raw.mapInArrow(counted, TB.RAW_SNAPSHOTS))
+    got = q.custom_rule_evaluation(spark, sf_small)
+    assert read.value == raw.count()
+    want = ST.stage(raw, ST.enabled_dispatch(q.catalog(spark, sf_small)))
+    want = want.select("raw_snapshot_id", "vendor", F.col("violations.rule_id"), "score")
+    assert rows(got) == rows(want)
+
+
 def test_ingest_rerun_adds_nothing(spark, sf_small):
     store = Store(spark, fresh_work_dir(spark, "ingest"))
     landed, devices = TB.landed_configs(spark, sf_small), TB.devices(spark, sf_small)

@@ -109,3 +109,23 @@ def test_rule_hit_matrix_ignores_vendor(spark, catalog):
     df = spark.createDataFrame([(1, "juniper", text)], "id bigint, vendor string, raw_config string")
     hits = df.select(*R.hit_columns(R.builtin_rules(catalog))).first().asDict()
     assert all(hits[rule.lower().replace("-", "_")] for rule in forbidden) and hits["jnr_001"]
+
+
+def test_rules_tested_before_staging_give_the_same_rows(spark, catalog):
+    added = R.custom_rule("SITE-1", "arista", "low", "made up for this test", lambda text: text.contains("x"))
+    # Made-up texts for every kind of vendor, a copy, and rows without a text, a vendor or a device.
+    pairs = [(v, t) for v in ("cisco", "juniper", "arista", None) for t in (passing(catalog, "cisco"), passing(catalog, "juniper"), "x", "", None)]
+    rows = [(i, i or None, f"h{i}", v, t, None, "1") for i, (v, t) in enumerate([*pairs, pairs[2]])]
+    raw = spark.createDataFrame([*rows, rows[0], rows[4]], TB.RAW_SNAPSHOTS)
+    dispatches = [ST.builtin_dispatch(catalog), ST.enabled_dispatch([*catalog, added]), {R.FALLBACK_VENDOR: []}]
+    tested = ST.rows_with_fired_rules(raw, *dispatches).checkpoint()
+    assert "raw_config" not in tested.columns
+
+    def found(df):
+        return sorted(map(tuple, df.drop("processed_at").collect()), key=repr)
+
+    for dispatch in dispatches:
+        assert found(ST.stage(tested, dispatch)) == found(ST.stage(raw, dispatch))
+    assert found(ST.rejects(tested)) == found(ST.rejects(raw)) != []
+    none = ST.rows_with_fired_rules(raw, dispatches[2])
+    assert found(ST.stage(none, dispatches[2])) == found(ST.stage(raw, dispatches[2]))
